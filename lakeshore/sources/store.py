@@ -39,7 +39,7 @@ AUDIT_SCHEMA = StructType.fromDDL(
     "rows_valid bigint, rows_rejected bigint")
 LEDGER_SCHEMA = StructType.fromDDL(
     "source_name string, file_path string, file_size bigint, modified_at timestamp, "
-    "row_count bigint, run_id string, loaded_at timestamp")
+    "row_count bigint, run_id string, loaded_at timestamp, last_ingestion_time timestamp")
 CATALOG_SCHEMA = StructType.fromDDL(
     "table_name string, snapshot_path string, run_id string, committed_at timestamp")
 
@@ -62,11 +62,15 @@ def from_micros(micros: int | None) -> dt.datetime | None:
     return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)
 
 
-def read_optional(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_optional(spark: SparkSession, path: str, schema: StructType,
+                  recursive: bool = False) -> DataFrame:
     """The Parquet data at ``path`` with ``schema``, or no rows if nothing has
-    been written there yet."""
+    been written there yet.  ``recursive`` also reads nested folders."""
     try:
-        return spark.read.schema(schema).parquet(path)
+        reader = spark.read.schema(schema)
+        if recursive:
+            reader = reader.option("recursiveFileLookup", "true")
+        return reader.parquet(path)
     except AnalysisException:
         return spark.createDataFrame([], schema)
 
@@ -92,7 +96,8 @@ class AppendLog:
 
     def read(self) -> DataFrame:
         parts = [conform(self.spark.read.parquet(p), self.schema) for p in self.seeds]
-        parts.append(read_optional(self.spark, self.path, self.schema))
+        parts.append(conform(read_optional(self.spark, self.path, self.schema,
+                                           recursive=True), self.schema))
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
@@ -101,6 +106,11 @@ class AppendLog:
     def append(self, df: DataFrame) -> None:
         conform(df, self.schema).write.mode("append").parquet(self.path)
 
+    def put(self, df: DataFrame, batch: str) -> None:
+        """Write the rows of one named batch, replacing an earlier write of
+        the same batch, so a replayed batch is recorded once."""
+        conform(df, self.schema).write.mode("overwrite").parquet(f"{self.path}/{batch}")
+
     def append_rows(self, rows: Sequence[dict]) -> None:
         """Append a few driver-side records (one per run), such as audit
         events."""
