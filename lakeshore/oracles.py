@@ -1,9 +1,246 @@
 """DuckDB SQL stating what some jobs return, used as independent checks.
 
 Keys are job names; each statement runs over the input tables registered as
-DuckDB views under their own names.
+DuckDB views under their own names (``bronze_sales``, ``watermark_control``,
+...), with the DuckDB time zone set to UTC.  The statements are written from
+the rules each job documents, not from the Spark plans, and they differ from
+Spark where the two engines differ: DuckDB has no ``initcap``, parses more
+date forms, and casts decimal text to integers, so those spots are guarded
+with explicit patterns.
 """
 
 from __future__ import annotations
 
-ORACLE_SQL: dict[str, str] = {}
+
+def _mark(source: str) -> str:
+    """The stored mark of ``source``: newest control row, NULL or none as
+    1900-01-01."""
+    return f"""(SELECT coalesce(
+        (SELECT last_watermark_value FROM watermark_control WHERE source_name = '{source}'
+         ORDER BY updated_at DESC, run_id DESC LIMIT 1),
+        TIMESTAMPTZ '1900-01-01 00:00:00+00'))"""
+
+
+FULL_MARK = "TIMESTAMPTZ '1900-01-01 00:00:00+00'"
+
+# Whole-integer text (outer white space allowed) as epoch milliseconds,
+# NULL outside years 1 to 9999.
+_INT_TEXT = r"regexp_matches({c}, '^\s*[+-]?[0-9]+\s*$')"
+_EPOCH = (f"CASE WHEN {_INT_TEXT} THEN CASE WHEN TRY_CAST(trim({{c}}) AS BIGINT) "
+          "BETWEEN -62135596800000 AND 253402300799999 "
+          "THEN make_timestamptz(TRY_CAST(trim({c}) AS BIGINT) * 1000) END")
+
+
+def _initcap(x: str) -> str:
+    return (f"array_to_string(list_transform(string_split(lower({x}), ' '), "
+            "lambda w: upper(w[1:1]) || w[2:]), ' ')")
+
+
+def _trim(c: str) -> str:
+    return f"trim({c}, ' ')"
+
+
+SALES_CLEANSE = f"""
+    {_trim('order_id')} AS order_id,
+    {_trim('customer_id')} AS customer_id,
+    {_trim('product_id')} AS product_id,
+    {_trim('store_id')} AS store_id,
+    CASE WHEN isfinite(TRY_CAST(replace(order_amount, ',', '') AS DOUBLE))
+         THEN TRY_CAST(replace(order_amount, ',', '') AS DOUBLE) END AS order_amount,
+    lower({_trim('sales_channel')}) AS sales_channel,
+    {_EPOCH.format(c='order_timestamp')}
+         WHEN regexp_matches({_trim('order_timestamp')},
+              '^[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}([ T][0-9]{{1,2}}:[0-9]{{2}}(:[0-9]{{2}}(\\.[0-9]+)?)?(Z|[+-][0-9]{{2}}:?[0-9]{{2}})?)?$')
+         THEN TRY_CAST({_trim('order_timestamp')} AS TIMESTAMPTZ) END AS order_timestamp,
+    channel_type, ingestion_time, ingest_seq, source_file"""
+
+SALES_VALID = """order_id IS NOT NULL AND customer_id IS NOT NULL AND product_id IS NOT NULL
+    AND store_id IS NOT NULL AND coalesce(order_amount > 0, false)
+    AND order_timestamp IS NOT NULL"""
+
+CUSTOMERS_CLEANSE = f"""
+    {_trim('customer_id')} AS customer_id,
+    {_initcap(_trim('full_name'))} AS full_name,
+    lower({_trim('email_address')}) AS email_address,
+    {_initcap(_trim("regexp_replace(city, '[0-9]', '', 'g')"))} AS city,
+    CASE WHEN upper({_trim('province')}) = 'ONTARIO' THEN 'ON'
+         WHEN upper({_trim('province')}) = '??' THEN NULL
+         ELSE upper({_trim('province')}) END AS province,
+    coalesce(
+      CASE WHEN regexp_matches({_trim('registration_date')}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$')
+           THEN TRY_CAST({_trim('registration_date')} AS DATE) END,
+      CASE WHEN regexp_matches({_trim('registration_date')}, '^[0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}}$')
+           THEN TRY_CAST(replace({_trim('registration_date')}, '/', '-') AS DATE) END)
+      AS registration_date,
+    CASE WHEN is_loyalty_member IN ('1', 'true', 'Y', 'y') THEN true
+         WHEN is_loyalty_member IN ('0', 'false', 'N', 'n') THEN false END AS is_loyalty_member,
+    ingestion_time, ingest_seq, source_file"""
+
+CUSTOMERS_VALID = """customer_id IS NOT NULL AND full_name IS NOT NULL
+    AND coalesce(regexp_matches(email_address, '^[A-Za-z0-9+_.-]+@[A-Za-z0-9.-]+$'), false)
+    AND registration_date IS NOT NULL"""
+
+PRODUCTS_CLEANSE = f"""
+    {_trim('product_id')} AS product_id,
+    {_trim('product_name')} AS product_name,
+    {_trim('product_category')} AS product_category,
+    {_trim('brand')} AS brand,
+    CASE WHEN regexp_matches(replace(unit_price, 'CAD ', ''), '^[0-9.]+$')
+         THEN TRY_CAST(replace(unit_price, 'CAD ', '') AS DOUBLE) END AS unit_price,
+    CASE WHEN TRY_CAST(trim(is_active_flag) AS DOUBLE) = 1 THEN true
+         WHEN TRY_CAST(trim(is_active_flag) AS DOUBLE) = 0 THEN false END AS is_active_flag,
+    ingestion_time, ingest_seq, source_file"""
+
+PRODUCTS_VALID = """product_id IS NOT NULL AND product_name IS NOT NULL
+    AND unit_price IS NOT NULL AND is_active_flag IS NOT NULL"""
+
+STORES_CLEANSE = f"""
+    {_trim('store_id')} AS store_id,
+    {_trim('store_name')} AS store_name,
+    lower({_trim('store_type')}) AS store_type,
+    {_trim('city')} AS city,
+    {_trim('province')} AS province,
+    {_trim('store_manager_name')} AS store_manager_name,
+    ingestion_time, ingest_seq, source_file"""
+
+STORES_VALID = "store_id IS NOT NULL AND store_name IS NOT NULL AND store_type IS NOT NULL"
+
+INVENTORY_CLEANSE = f"""
+    {_trim('product_id')} AS product_id,
+    {_trim('store_id')} AS store_id,
+    {_trim('inventory_id')} AS inventory_id,
+    CASE WHEN {_INT_TEXT.format(c='available_quantity')}
+         THEN TRY_CAST(trim(available_quantity) AS INTEGER) END AS available_quantity,
+    lower({_trim('inventory_status')}) AS inventory_status,
+    {_EPOCH.format(c='last_restock_date')}
+         WHEN regexp_matches({_trim('last_restock_date')}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$')
+         THEN TRY_CAST({_trim('last_restock_date')} AS DATE)::TIMESTAMPTZ END AS last_restock_date,
+    ingestion_time, ingest_seq, source_file"""
+
+INVENTORY_VALID = """inventory_id IS NOT NULL AND product_id IS NOT NULL AND store_id IS NOT NULL
+    AND coalesce(available_quantity >= 0, false)"""
+
+_ENTITIES = {
+    "sales": ("bronze_sales", ["order_id"], SALES_CLEANSE, SALES_VALID),
+    "customers": ("bronze_customers", ["customer_id"], CUSTOMERS_CLEANSE, CUSTOMERS_VALID),
+    "products": ("bronze_products", ["product_id"], PRODUCTS_CLEANSE, PRODUCTS_VALID),
+    "stores": ("bronze_stores", ["store_id"], STORES_CLEANSE, STORES_VALID),
+    "inventory": ("bronze_inventory", ["product_id", "store_id"], INVENTORY_CLEANSE,
+                  INVENTORY_VALID),
+}
+
+
+def judged_sql(source: str, mark: str | None = None) -> str:
+    """Cleansed newest versions of the increment, with ``_valid``; NULL-key
+    rows kept as they occur."""
+    table, keys, cleanse, valid = _ENTITIES[source]
+    mark = mark or _mark(source)
+    trimmed = ", ".join(f"trim({k}, ' ') AS {k}" for k in keys)
+    part = ", ".join(keys)
+    nonnull = " AND ".join(f"{k} IS NOT NULL" for k in keys)
+    return f"""
+    WITH inc AS (
+      SELECT * REPLACE ({trimmed}) FROM {table} WHERE ingestion_time > {mark}),
+    latest AS (
+      SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY {part}
+                                     ORDER BY ingestion_time DESC, ingest_seq DESC) AS _rn
+        FROM inc WHERE {nonnull}) WHERE _rn = 1
+      UNION ALL BY NAME
+      SELECT *, 1 AS _rn FROM inc WHERE NOT ({nonnull})),
+    cleansed AS (SELECT {cleanse} FROM latest)
+    SELECT *, ({valid}) AS _valid FROM cleansed"""
+
+
+def silver_sql(source: str, mark: str | None = None) -> str:
+    return f"SELECT * EXCLUDE (_valid) FROM ({judged_sql(source, mark)}) WHERE _valid"
+
+
+SILVER_SALES_SQL = silver_sql("sales")
+SILVER_CUSTOMERS_SQL = silver_sql("customers")
+SILVER_PRODUCTS_SQL = silver_sql("products")
+SILVER_STORES_SQL = silver_sql("stores")
+SILVER_INVENTORY_SQL = silver_sql("inventory")
+
+FACT_SQL = f"""SELECT order_id, customer_id, product_id, store_id, order_timestamp,
+    order_amount, channel_type, sales_channel FROM ({silver_sql('sales', FULL_MARK)})"""
+
+DIM_CUSTOMER_SQL = f"""SELECT customer_id, full_name, email_address, city, province,
+    registration_date, is_loyalty_member FROM ({silver_sql('customers', FULL_MARK)})"""
+DIM_PRODUCT_SQL = f"""SELECT product_id, product_name, product_category, unit_price, brand,
+    is_active_flag FROM ({silver_sql('products', FULL_MARK)})"""
+DIM_STORE_SQL = f"""SELECT store_id, store_name, store_type, city, province,
+    store_manager_name FROM ({silver_sql('stores', FULL_MARK)})"""
+
+REVENUE = "CAST(sum(CAST(order_amount AS DECIMAL(18,2))) AS DECIMAL(18,2))"
+
+YEARLY_SALES_SQL = f"""
+SELECT CAST(year(order_timestamp) AS INTEGER) AS year, {REVENUE} AS revenue,
+       count(*) AS order_count
+FROM ({FACT_SQL}) GROUP BY 1"""
+
+SALES_BY_PROVINCE_SQL = f"""
+WITH j AS (
+  SELECT f.order_amount,
+         CASE WHEN upper(trim(s.province, ' ')) = 'ONTARIO' THEN 'ON'
+              WHEN upper(trim(s.province, ' ')) = '??' THEN NULL
+              ELSE upper(trim(s.province, ' ')) END AS province
+  FROM ({FACT_SQL}) f LEFT JOIN ({DIM_STORE_SQL}) s USING (store_id)),
+g AS (SELECT province, {REVENUE} AS revenue, count(*) AS order_count FROM j GROUP BY 1)
+SELECT province, revenue, order_count,
+       CAST(revenue AS DOUBLE) / CAST(sum(revenue) OVER () AS DOUBLE) AS revenue_share FROM g"""
+
+TOP_CUSTOMERS_SQL = f"""
+WITH g AS (SELECT customer_id, {REVENUE} AS revenue, count(*) AS order_count
+           FROM ({FACT_SQL}) GROUP BY 1),
+r AS (SELECT *, CAST(row_number() OVER (ORDER BY revenue DESC, customer_id ASC) AS INTEGER)
+      AS rank FROM g)
+SELECT r.rank, r.customer_id, d.full_name, r.revenue, r.order_count
+FROM r LEFT JOIN ({DIM_CUSTOMER_SQL}) d USING (customer_id) WHERE r.rank <= 10"""
+
+TOP_STORES_SQL = f"""
+WITH g AS (SELECT store_id, {REVENUE} AS revenue, count(*) AS order_count
+           FROM ({FACT_SQL}) GROUP BY 1),
+r AS (SELECT *, CAST(row_number() OVER (ORDER BY revenue DESC, store_id ASC) AS INTEGER)
+      AS rank FROM g)
+SELECT r.rank, r.store_id, d.store_name, r.revenue, r.order_count
+FROM r LEFT JOIN ({DIM_STORE_SQL}) d USING (store_id) WHERE r.rank <= 10"""
+
+SALES_BY_CHANNEL_SQL = f"""
+SELECT sales_channel, {REVENUE} AS revenue, count(*) AS order_count,
+       CAST(round({REVENUE} / count(*), 2) AS DECIMAL(18,2)) AS avg_order_amount
+FROM ({FACT_SQL}) GROUP BY 1"""
+
+MONTHLY_SALES_BY_STORE_SQL = f"""
+SELECT store_id, CAST(date_trunc('month', order_timestamp) AS DATE) AS month,
+       {REVENUE} AS revenue, count(*) AS order_count,
+       count(DISTINCT customer_id) AS distinct_customers
+FROM ({FACT_SQL}) GROUP BY 1, 2"""
+
+CURRENT_WATERMARKS_SQL = """
+SELECT source_name, pipeline_name, last_watermark_value, run_id, updated_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY source_name
+                               ORDER BY updated_at DESC, run_id DESC) AS rn
+  FROM watermark_control) WHERE rn = 1"""
+
+SALES_INCREMENT_SQL = f"SELECT * FROM bronze_sales WHERE ingestion_time > {_mark('sales')}"
+
+ORACLE_SQL: dict[str, str] = {
+    "silver_sales": SILVER_SALES_SQL,
+    "silver_customers": SILVER_CUSTOMERS_SQL,
+    "silver_products": SILVER_PRODUCTS_SQL,
+    "silver_stores": SILVER_STORES_SQL,
+    "silver_inventory": SILVER_INVENTORY_SQL,
+    "fact_sales": FACT_SQL,
+    "dim_customer": DIM_CUSTOMER_SQL,
+    "dim_product": DIM_PRODUCT_SQL,
+    "dim_store": DIM_STORE_SQL,
+    "yearly_sales": YEARLY_SALES_SQL,
+    "sales_by_province": SALES_BY_PROVINCE_SQL,
+    "top_customers": TOP_CUSTOMERS_SQL,
+    "top_stores": TOP_STORES_SQL,
+    "sales_by_channel": SALES_BY_CHANNEL_SQL,
+    "monthly_sales_by_store": MONTHLY_SALES_BY_STORE_SQL,
+    "current_watermarks": CURRENT_WATERMARKS_SQL,
+    "sales_increment": SALES_INCREMENT_SQL,
+}

@@ -28,19 +28,35 @@ from dataclasses import dataclass, field
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    BooleanType, DataType, DateType, DoubleType, IntegerType, LongType, StringType, StructField,
+    StructType, TimestampType)
 
-CONTROL_SCHEMA = StructType.fromDDL(
+_TYPES: dict[str, DataType] = {
+    "string": StringType(), "timestamp": TimestampType(), "bigint": LongType(),
+    "int": IntegerType(), "double": DoubleType(), "boolean": BooleanType(), "date": DateType()}
+
+
+def flat_schema(ddl: str) -> StructType:
+    """A flat schema from ``"name type, ..."`` without needing a session."""
+    fields = []
+    for part in ddl.split(","):
+        name, kind = part.split()
+        fields.append(StructField(name, _TYPES[kind], True))
+    return StructType(fields)
+
+
+CONTROL_SCHEMA = flat_schema(
     "source_name string, pipeline_name string, last_watermark_value timestamp, "
     "run_id string, updated_at timestamp")
-AUDIT_SCHEMA = StructType.fromDDL(
+AUDIT_SCHEMA = flat_schema(
     "run_id string, pipeline_name string, source_name string, activity_name string, "
     "status string, error_message string, event_time timestamp, rows_read bigint, "
     "rows_valid bigint, rows_rejected bigint")
-LEDGER_SCHEMA = StructType.fromDDL(
+LEDGER_SCHEMA = flat_schema(
     "source_name string, file_path string, file_size bigint, modified_at timestamp, "
     "row_count bigint, run_id string, loaded_at timestamp, last_ingestion_time timestamp")
-CATALOG_SCHEMA = StructType.fromDDL(
+CATALOG_SCHEMA = flat_schema(
     "table_name string, snapshot_path string, run_id string, committed_at timestamp")
 
 
