@@ -57,7 +57,7 @@ def keep_latest(
     """The newest row per key: greatest ``order_by``, ties broken by the other
     columns, so the choice never depends on row order.
 
-    Implemented as a grouped ``max`` over a struct led by the ordering columns.
+    Implemented as a grouped ``max_by`` ordered by the ordering columns.
     Unlike a window, the aggregation combines map-side, so a key holding a
     large share of the rows is reduced inside every map task before the
     shuffle, and no task ever has to sort one key's whole history.
@@ -69,7 +69,10 @@ def keep_latest(
     keys = list(keys)
     cols = df.columns
     rest = [c for c in cols if c not in order_by]
-    latest = F.max(F.struct(*[F.col(c) for c in [*order_by, *rest]])).alias("_latest")
+    # Ties on ``order_by`` fall to a hash of the other columns: deterministic,
+    # and much cheaper to compare than the whole row.
+    ordering = F.struct(*[F.col(c) for c in order_by], F.xxhash64(*[F.col(c) for c in rest]))
+    latest = F.max_by(F.struct(*[F.col(c) for c in cols]), ordering).alias("_latest")
     n = F.count(F.lit(1)).alias("_n")
     if not keep_null_keys:
         out = (df.where(~any_null(keys))
@@ -77,13 +80,16 @@ def keep_latest(
                .select(*[F.col(f"_latest.{c}").alias(c) for c in cols],
                        F.col("_n").alias(VERSIONS)))
     else:
-        # NULL-key rows are grouped by their whole content, which only merges
-        # exact copies; the count then restores every occurrence.
+        # NULL-key rows are grouped by two hashes of their whole content
+        # (96 bits), which merges only exact copies; the count then restores
+        # every occurrence.  Rows with a key get NULL hashes and group by key.
         null_key = any_null(keys)
-        whole_row = F.when(null_key, F.struct(*[F.col(c) for c in cols])).alias("_row")
-        grouped = (df.groupBy(*[F.col(k) for k in keys], whole_row)
+        every = [F.col(c) for c in cols]
+        grouped = (df.groupBy(*[F.col(k) for k in keys],
+                              F.when(null_key, F.xxhash64(*every)).alias("_h1"),
+                              F.when(null_key, F.hash(*every)).alias("_h2"))
                    .agg(latest, n))
-        is_null_group = F.col("_row").isNotNull()
+        is_null_group = F.col("_h1").isNotNull()
         out = (grouped
                .withColumn("_rep", F.explode(
                    F.when(is_null_group, F.sequence(F.lit(1), F.col("_n")))

@@ -27,7 +27,8 @@ from lakeshore.operators.incremental import keep_latest, mark_literal, since_wat
 from lakeshore.operators.merge import upsert
 from lakeshore.plans.entities import EntitySpec
 from lakeshore.plans.silver import judge, rejected_rows, trim_keys, valid_rows
-from lakeshore.sources.store import CONTROL_SCHEMA, Lakehouse, from_micros, new_run_id, utc_now
+from lakeshore.sources.store import (
+    CONTROL_SCHEMA, Lakehouse, from_micros, local_rows, new_run_id, utc_now)
 
 BATCH = "_batch_end"
 
@@ -84,5 +85,5 @@ def run_catch_up(lake: Lakehouse, spec: EntitySpec, bronze: DataFrame,
     rows = [(spec.source_name, spec.pipeline_name, from_micros(r.m), new_run_id(),
              base + dt.timedelta(milliseconds=i)) for i, r in enumerate(ends)]
     if rows:
-        lake.control.append(lake.spark.createDataFrame(rows, CONTROL_SCHEMA))
+        lake.control.append(local_rows(lake.spark, rows, CONTROL_SCHEMA))
     return lake.read_table(name)

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeshore.operators.incremental import DEFAULT_WATERMARK, keep_latest
-from lakeshore.sources.store import CONTROL_SCHEMA, from_micros, new_run_id, utc_now
+from lakeshore.sources.store import (
+    CONTROL_SCHEMA, flat_schema, from_micros, local_rows, new_run_id, utc_now)
 
 CONTROL_ORDER = ("updated_at", "run_id")
 
@@ -29,8 +30,8 @@ def current_marks(control: DataFrame) -> DataFrame:
 def effective_marks(control: DataFrame, sources: list[str]) -> DataFrame:
     """``source_name, current_mark`` for each of ``sources``, defaulted to
     1900-01-01 when the source has no row or a NULL mark."""
-    spark = control.sparkSession
-    wanted = spark.createDataFrame([(s,) for s in sources], "source_name string")
+    wanted = local_rows(control.sparkSession, [(s,) for s in sources],
+                        flat_schema("source_name string"))
     marks = current_marks(control).select("source_name", "last_watermark_value")
     return (wanted.join(marks, "source_name", "left")
             .select("source_name",
@@ -41,7 +42,8 @@ def effective_marks(control: DataFrame, sources: list[str]) -> DataFrame:
 def current_mark(control: DataFrame, source: str) -> dt.datetime:
     """The mark a load of ``source`` starts from, as a driver-side value (it
     becomes a literal filter that Parquet can push down)."""
-    rows = (current_marks(control.where(F.col("source_name") == source))
+    rows = (control.where(F.col("source_name") == source)
+            .orderBy(F.col("updated_at").desc(), F.col("run_id").desc()).limit(1)
             .select(F.unix_micros("last_watermark_value")).collect())
     mark = from_micros(rows[0][0]) if rows else None
     return DEFAULT_WATERMARK if mark is None else mark
@@ -59,4 +61,4 @@ def next_control_rows(control: DataFrame, marks: Mapping[str, dt.datetime],
     run_ids = run_ids or {}
     rows = [(s, f"load_{s}_silver", m, run_ids.get(s) or new_run_id(), now)
             for s, m in marks.items()]
-    return control.sparkSession.createDataFrame(rows, CONTROL_SCHEMA)
+    return local_rows(control.sparkSession, rows, CONTROL_SCHEMA)

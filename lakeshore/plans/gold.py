@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.operators.merge import upsert_columns
 from lakeshore.plans.entities import CUSTOMERS, PRODUCTS, STORES, EntitySpec
-from lakeshore.sources.store import Lakehouse
+from lakeshore.sources.store import Lakehouse, flat_schema, local_rows
 
 FACT_COLUMNS = ("order_id", "customer_id", "product_id", "store_id", "order_timestamp",
                 "order_amount")
@@ -92,8 +92,8 @@ def orphan_sales(fact: DataFrame, dim_customer: DataFrame, dim_product: DataFram
 
 def empty_dimension(lake: Lakehouse, name: str) -> DataFrame:
     spec = DIMENSION_SPECS[name]
-    schema = ", ".join(f"{c} {t}" for c, t in _dim_types(spec))
-    return lake.spark.createDataFrame([], schema)
+    schema = flat_schema(", ".join(f"{c} {t}" for c, t in _dim_types(spec)))
+    return local_rows(lake.spark, [], schema)
 
 
 def _dim_types(spec: EntitySpec) -> list[tuple[str, str]]:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeshore.functions.cleansers import money, standardize_code
+from lakeshore.session import materialize
 from lakeshore.operators.ranking import count_below
 from lakeshore.plans.gold import lookup, with_presence
 
@@ -186,6 +187,7 @@ def rfm_customer_segments(fact: DataFrame) -> DataFrame:
            .withColumn("recency_days",
                        F.datediff(F.lit(as_of), F.col("_last")).cast("int"))
            .drop("_last"))
+    per = materialize(per, "rfm-measures")
     n = per.count()
     per = count_below(per, "recency_days", "_lr", descending=True)
     per = count_below(per, "frequency", "_lf")

@@ -22,7 +22,7 @@ from lakeshore.plans.entities import ALL_SPECS, CUSTOMERS, INVENTORY, PRODUCTS,
 from lakeshore.plans.silver import (
     SilverLoad, cleansed_rows, full_silver, judged_increment, silver_table, valid_rows)
 from lakeshore.sources.landing import land_bronze
-from lakeshore.sources.store import Lakehouse, read_optional
+from lakeshore.sources.store import Lakehouse, flat_schema, local_rows
 from lakeshore.sources.tables import TableSet
 
 
@@ -92,10 +92,9 @@ def metadata_driven_load(spark: SparkSession, tables_dir: str) -> DataFrame:
             continue
         rows.append((spec.source_name, load.mark, c.rows_read, c.rows_after_dedup,
                      c.rows_valid, c.rows_rejected, c.new_mark))
-    return spark.createDataFrame(rows, "source_name string, previous_mark timestamp, "
-                                       "rows_read bigint, rows_after_dedup bigint, "
-                                       "rows_valid bigint, rows_rejected bigint, "
-                                       "new_mark timestamp")
+    return local_rows(spark, rows, flat_schema(
+        "source_name string, previous_mark timestamp, rows_read bigint, rows_after_dedup bigint, "
+        "rows_valid bigint, rows_rejected bigint, new_mark timestamp"))
 
 
 def advance_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -35,6 +35,16 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once to the shared folder and read it back, for an
+    intermediate several later actions use: they then read these rows
+    instead of recomputing them, and the lineage back to the sources is cut
+    (a lost executor costs a re-read, not a recomputation)."""
+    path = run_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def run_folder(spark: SparkSession, label: str) -> str:
     """A new folder for one run's tables, under the shared folder."""
     return f"{shared_folder(spark)}/lakeshore/{label}-{uuid.uuid4().hex[:12]}"

@@ -78,6 +78,17 @@ def from_micros(micros: int | None) -> dt.datetime | None:
     return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)
 
 
+def local_rows(spark: SparkSession, rows: Sequence[Sequence], schema: StructType) -> DataFrame:
+    """A DataFrame of a few driver-side records (audit events, control rows),
+    built from literals inside the JVM, so no Python worker is involved."""
+    if not rows:
+        return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name)
+                                       for f in schema.fields])
+    structs = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name)
+                          for v, f in zip(row, schema.fields)]) for row in rows]
+    return spark.range(1).select(F.inline(F.array(*structs)))
+
+
 def read_optional(spark: SparkSession, path: str, schema: StructType,
                   recursive: bool = False) -> DataFrame:
     """The Parquet data at ``path`` with ``schema``, or no rows if nothing has
@@ -88,7 +99,7 @@ def read_optional(spark: SparkSession, path: str, schema: StructType,
             reader = reader.option("recursiveFileLookup", "true")
         return reader.parquet(path)
     except AnalysisException:
-        return spark.createDataFrame([], schema)
+        return local_rows(spark, [], schema)
 
 
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
@@ -130,9 +141,8 @@ class AppendLog:
     def append_rows(self, rows: Sequence[dict]) -> None:
         """Append a few driver-side records (one per run), such as audit
         events."""
-        df = self.spark.createDataFrame(
-            [tuple(r.get(f.name) for f in self.schema.fields) for r in rows], self.schema)
-        self.append(df)
+        self.append(local_rows(self.spark, [tuple(r.get(f.name) for f in self.schema.fields)
+                                            for r in rows], self.schema))
 
 
 class Lakehouse:
@@ -154,13 +164,20 @@ class Lakehouse:
         self.ledger = AppendLog(spark, f"{self.root}/ledger", LEDGER_SCHEMA,
                                 [ledger_seed] if ledger_seed else [])
         self.catalog = AppendLog(spark, f"{self.root}/_catalog", CATALOG_SCHEMA)
+        # Snapshots this object committed or looked up; it is the tables'
+        # only writer, so the pointer log need not be read again.
+        self._current: dict[str, str] = {}
 
     # -- snapshot tables -------------------------------------------------
     def snapshot_path(self, name: str) -> str | None:
         """Folder of the current snapshot of ``name``, or None."""
+        if name in self._current:
+            return self._current[name]
         latest = (self.catalog.read().where(F.col("table_name") == name)
                   .orderBy(F.col("committed_at").desc(), F.col("snapshot_path").desc())
                   .select("snapshot_path").limit(1).collect())
+        if latest:
+            self._current[name] = latest[0][0]
         return latest[0][0] if latest else None
 
     def read_table(self, name: str) -> DataFrame | None:
@@ -174,6 +191,7 @@ class Lakehouse:
         df.write.parquet(path)
         self.catalog.append_rows([{"table_name": name, "snapshot_path": path,
                                    "run_id": run_id, "committed_at": now}])
+        self._current[name] = path
         return path
 
     def ensure_table(self, name: str, like: DataFrame) -> DataFrame:
