@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.functions.rules import EMAIL_PATTERN, REASONS
 from lakeshore.operators.incremental import any_null, keep_latest, since_watermark
+from lakeshore.operators.setops import rejected_by_difference
 from lakeshore.plans.entities import (
     CUSTOMERS, LANDING_COLUMNS, PRODUCTS, SALES, SPECS, EntitySpec)
 from lakeshore.plans.silver import (
@@ -66,7 +67,7 @@ def customer_rejects_by_difference(bronze_customers: DataFrame,
     filtered = cleansed.where(F.col("email_address").rlike(EMAIL_PATTERN)
                               & F.col("registration_date").isNotNull())
     valid = filtered.where(F.col("customer_id").isNotNull() & F.col("full_name").isNotNull())
-    return filtered.subtract(valid)
+    return rejected_by_difference(filtered, valid)
 
 
 def latest_versions(bronze: DataFrame, spec: EntitySpec) -> DataFrame:
