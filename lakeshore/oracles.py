@@ -174,6 +174,14 @@ DIM_STORE_SQL = f"""SELECT store_id, store_name, store_type, city, province,
 
 REVENUE = "CAST(sum(CAST(order_amount AS DECIMAL(18,2))) AS DECIMAL(18,2))"
 
+
+def money_ratio(num: str, den: str) -> str:
+    """``num / den`` rounded half up to cents, exactly: in integer cents, since
+    DuckDB divides decimals in floating point (67.615 would round down)."""
+    cents = f"CAST(({num}) * 100 AS HUGEINT)"
+    return (f"CAST(CAST(sign({cents}) * ((2 * abs({cents}) + ({den})) // (2 * ({den}))) "
+            f"AS DECIMAL(18,0)) * 0.01 AS DECIMAL(18,2))")
+
 YEARLY_SALES_SQL = f"""
 SELECT CAST(year(order_timestamp) AS INTEGER) AS year, {REVENUE} AS revenue,
        count(*) AS order_count
@@ -208,7 +216,7 @@ FROM r LEFT JOIN ({DIM_STORE_SQL}) d USING (store_id) WHERE r.rank <= 10"""
 
 SALES_BY_CHANNEL_SQL = f"""
 SELECT sales_channel, {REVENUE} AS revenue, count(*) AS order_count,
-       CAST(round({REVENUE} / count(*), 2) AS DECIMAL(18,2)) AS avg_order_amount
+       {money_ratio(REVENUE, 'count(*)')} AS avg_order_amount
 FROM ({FACT_SQL}) GROUP BY 1"""
 
 MONTHLY_SALES_BY_STORE_SQL = f"""
@@ -225,6 +233,399 @@ SELECT source_name, pipeline_name, last_watermark_value, run_id, updated_at FROM
 
 SALES_INCREMENT_SQL = f"SELECT * FROM bronze_sales WHERE ingestion_time > {_mark('sales')}"
 
+
+def cleanse_sql(source: str) -> str:
+    """Every bronze row cleansed, no dedup or judging."""
+    table, _, cleanse, _ = _ENTITIES[source]
+    return f"SELECT {cleanse} FROM {table}"
+
+
+CUSTOMER_CLEANSE_SQL = cleanse_sql("customers")
+PRODUCT_CLEANSE_SQL = cleanse_sql("products")
+STORE_CLEANSE_SQL = cleanse_sql("stores")
+SALES_CLEANSE_SQL = cleanse_sql("sales")
+INVENTORY_CLEANSE_SQL = f"""SELECT inventory_id, product_id, store_id, available_quantity,
+    inventory_status, last_restock_date, ingestion_time, ingest_seq, source_file
+    FROM ({cleanse_sql('inventory')})"""
+
+LATEST_ORDER_VERSIONS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT * REPLACE (trim(order_id, ' ') AS order_id),
+         row_number() OVER (PARTITION BY trim(order_id, ' ')
+                            ORDER BY ingestion_time DESC, ingest_seq DESC) AS rn
+  FROM bronze_sales WHERE order_id IS NOT NULL) WHERE rn = 1"""
+
+LATEST_INVENTORY_POSITIONS_SQL = """
+SELECT product_id, store_id, inventory_id, available_quantity, inventory_status,
+       last_restock_date, ingestion_time, ingest_seq, source_file FROM (
+  SELECT * REPLACE (trim(product_id, ' ') AS product_id, trim(store_id, ' ') AS store_id),
+         row_number() OVER (PARTITION BY trim(product_id, ' '), trim(store_id, ' ')
+                            ORDER BY ingestion_time DESC, ingest_seq DESC) AS rn
+  FROM bronze_inventory WHERE product_id IS NOT NULL AND store_id IS NOT NULL) WHERE rn = 1"""
+
+SALES_REASONS = """list_filter([
+    CASE WHEN order_id IS NULL THEN 'order_id' END,
+    CASE WHEN customer_id IS NULL THEN 'customer_id' END,
+    CASE WHEN product_id IS NULL THEN 'product_id' END,
+    CASE WHEN store_id IS NULL THEN 'store_id' END,
+    CASE WHEN NOT coalesce(order_amount > 0, false) THEN 'order_amount' END,
+    CASE WHEN order_timestamp IS NULL THEN 'order_timestamp' END], lambda x: x IS NOT NULL)"""
+
+
+def _with_raw(source: str, raw: list[str], mark: str | None = None) -> str:
+    """The judged newest versions with some raw columns kept as raw_<name>."""
+    table, keys, cleanse, valid = _ENTITIES[source]
+    mark = mark or _mark(source)
+    trimmed = ", ".join(f"trim({k}, ' ') AS {k}" for k in keys)
+    part = ", ".join(keys)
+    nonnull = " AND ".join(f"{k} IS NOT NULL" for k in keys)
+    raws = ", ".join(f"{c} AS raw_{c}" for c in raw)
+    return f"""
+    WITH inc AS (
+      SELECT * REPLACE ({trimmed}) FROM {table} WHERE ingestion_time > {mark}),
+    latest AS (
+      SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY {part}
+                                     ORDER BY ingestion_time DESC, ingest_seq DESC) AS _rn
+        FROM inc WHERE {nonnull}) WHERE _rn = 1
+      UNION ALL BY NAME
+      SELECT *, 1 AS _rn FROM inc WHERE NOT ({nonnull})),
+    cleansed AS (SELECT {cleanse}, {raws} FROM latest)
+    SELECT *, ({valid}) AS _valid FROM cleansed"""
+
+
+SALES_REJECT_REASONS_SQL = f"""
+SELECT order_id, ingest_seq, {SALES_REASONS} AS reject_reasons, raw_order_amount,
+       raw_order_timestamp
+FROM ({_with_raw('sales', ['order_amount', 'order_timestamp'])}) WHERE NOT _valid"""
+
+HIDDEN_VALID_VERSIONS_SQL = f"""
+WITH v AS (
+  SELECT *, {SALES_REASONS} AS reasons, len({SALES_REASONS}) = 0 AS ok FROM (
+    SELECT {SALES_CLEANSE} FROM bronze_sales WHERE ingestion_time > {_mark('sales')})
+  WHERE order_id IS NOT NULL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY order_id
+                               ORDER BY ingestion_time DESC, ingest_seq DESC) AS rn FROM v),
+newest AS (SELECT order_id, ingest_seq, reasons FROM ranked WHERE rn = 1 AND NOT ok),
+valid AS (
+  SELECT order_id, ingest_seq FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_id
+                                 ORDER BY ingestion_time DESC, ingest_seq DESC) AS vn
+    FROM ranked WHERE ok) WHERE vn = 1)
+SELECT n.order_id, n.ingest_seq AS newest_ingest_seq, n.reasons AS newest_reasons,
+       v.ingest_seq AS latest_valid_ingest_seq
+FROM newest n JOIN valid v USING (order_id)"""
+
+CUSTOMER_REASONS = """list_filter([
+    CASE WHEN customer_id IS NULL THEN 'customer_id' END,
+    CASE WHEN full_name IS NULL THEN 'full_name' END,
+    CASE WHEN NOT coalesce(regexp_matches(email_address, '^[A-Za-z0-9+_.-]+@[A-Za-z0-9.-]+$'),
+                           false) THEN 'email_address' END,
+    CASE WHEN registration_date IS NULL THEN 'registration_date' END], lambda x: x IS NOT NULL)"""
+
+EMAIL_REJECTS_SQL = f"""
+SELECT customer_id, ingest_seq, raw_email_address, email_address
+FROM ({_with_raw('customers', ['email_address'], FULL_MARK)})
+WHERE {CUSTOMER_REASONS} = ['email_address']"""
+
+CUSTOMER_REJECTS_BY_DIFFERENCE_SQL = f"""
+WITH c AS (
+  SELECT * EXCLUDE (_valid) FROM ({judged_sql('customers')})
+  WHERE coalesce(regexp_matches(email_address, '^[A-Za-z0-9+_.-]+@[A-Za-z0-9.-]+$'), false)
+    AND registration_date IS NOT NULL)
+SELECT * FROM c EXCEPT
+SELECT * FROM c WHERE customer_id IS NOT NULL AND full_name IS NOT NULL"""
+
+UPSERT_SALES_SQL = f"""
+WITH t AS ({silver_sql('sales', FULL_MARK).replace('FROM bronze_sales WHERE ingestion_time > ' + FULL_MARK,
+                                                      'FROM bronze_sales WHERE ingestion_time <= ' + _mark('sales'))}),
+s AS ({silver_sql('sales')})
+SELECT * FROM t WHERE order_id NOT IN (SELECT order_id FROM s)
+UNION ALL SELECT * FROM s"""
+
+UPSERT_INVENTORY_SQL = f"""
+WITH t AS ({silver_sql('inventory', FULL_MARK).replace('FROM bronze_inventory WHERE ingestion_time > ' + FULL_MARK,
+                                                          'FROM bronze_inventory WHERE ingestion_time <= ' + _mark('inventory'))}),
+s AS ({silver_sql('inventory')})
+SELECT t.* FROM t ANTI JOIN s USING (product_id, store_id)
+UNION ALL SELECT * FROM s"""
+
+UPSERT_DIM_COLUMNS_SQL = f"""
+WITH t AS ({silver_sql('customers', FULL_MARK).replace('FROM bronze_customers WHERE ingestion_time > ' + FULL_MARK,
+                                                          'FROM bronze_customers WHERE ingestion_time <= ' + _mark('customers'))}),
+s AS ({silver_sql('customers')})
+SELECT customer_id, full_name, email_address, city, province, registration_date,
+       is_loyalty_member FROM s
+UNION ALL
+SELECT customer_id, full_name, email_address, city, province, registration_date,
+       is_loyalty_member FROM t WHERE customer_id NOT IN (SELECT customer_id FROM s)"""
+
+ENRICHED_FACT_SALES_SQL = f"""
+SELECT f.order_id, f.customer_id, f.product_id, f.store_id, f.order_timestamp,
+       f.order_amount, c.full_name, c.province AS customer_province, p.product_category,
+       p.brand, s.store_name, s.store_type, s.province AS store_province
+FROM ({FACT_SQL}) f
+LEFT JOIN ({DIM_CUSTOMER_SQL}) c USING (customer_id)
+LEFT JOIN ({DIM_PRODUCT_SQL}) p USING (product_id)
+LEFT JOIN ({DIM_STORE_SQL}) s USING (store_id)"""
+
+ORPHAN_SALES_SQL = f"""
+SELECT * FROM (
+  SELECT order_id, customer_id, product_id, store_id,
+         customer_id NOT IN (SELECT customer_id FROM ({DIM_CUSTOMER_SQL})) AS missing_customer,
+         product_id NOT IN (SELECT product_id FROM ({DIM_PRODUCT_SQL})) AS missing_product,
+         store_id NOT IN (SELECT store_id FROM ({DIM_STORE_SQL})) AS missing_store
+  FROM ({FACT_SQL}))
+WHERE missing_customer OR missing_product OR missing_store"""
+
+SALES_BY_CUSTOMER_PROVINCE_SQL = f"""
+WITH g AS (
+  SELECT c.province, {REVENUE} AS revenue, count(*) AS order_count
+  FROM ({FACT_SQL}) f LEFT JOIN ({DIM_CUSTOMER_SQL}) c USING (customer_id) GROUP BY 1)
+SELECT province, revenue, order_count,
+       CAST(revenue AS DOUBLE) / CAST(sum(revenue) OVER () AS DOUBLE) AS revenue_share FROM g"""
+
+REVENUE_BY_CATEGORY_BRAND_SQL = f"""
+SELECT p.product_category, p.brand, {REVENUE} AS revenue, count(*) AS order_count,
+       count(DISTINCT f.product_id) AS distinct_products
+FROM ({FACT_SQL}) f LEFT JOIN ({DIM_PRODUCT_SQL}) p USING (product_id) GROUP BY 1, 2"""
+
+LOYALTY_REVENUE_SPLIT_SQL = f"""
+WITH g AS (
+  SELECT c.is_loyalty_member, count(DISTINCT f.customer_id) AS buyers, {REVENUE} AS revenue,
+         count(*) AS order_count
+  FROM ({FACT_SQL}) f LEFT JOIN ({DIM_CUSTOMER_SQL}) c USING (customer_id) GROUP BY 1)
+SELECT is_loyalty_member, buyers, revenue, order_count,
+       CAST(revenue AS DOUBLE) / CAST(sum(revenue) OVER () AS DOUBLE) AS revenue_share FROM g"""
+
+CUSTOMER_LIFETIME_VALUE_SQL = f"""
+SELECT customer_id, min(order_timestamp) AS first_order_at, max(order_timestamp) AS last_order_at,
+       count(*) AS order_count, {REVENUE} AS revenue,
+       {money_ratio(REVENUE, 'count(*)')} AS avg_order_value,
+       CAST(date_diff('day', CAST(min(order_timestamp) AS DATE),
+                      CAST(max(order_timestamp) AS DATE)) AS INTEGER) AS active_days
+FROM ({FACT_SQL}) WHERE customer_id IS NOT NULL GROUP BY 1"""
+
+NEW_CUSTOMERS_BY_MONTH_SQL = f"""
+SELECT CAST(date_trunc('month', registration_date) AS DATE) AS month,
+       count(*) AS new_customers, count(*) FILTER (WHERE is_loyalty_member) AS loyalty_members,
+       count(*) FILTER (WHERE is_loyalty_member IS NULL) AS unknown_loyalty
+FROM ({DIM_CUSTOMER_SQL}) GROUP BY 1"""
+
+REPEAT_CUSTOMER_RATE_SQL = f"""
+WITH b AS (SELECT CAST(year(order_timestamp) AS INTEGER) AS year, customer_id, count(*) AS n
+           FROM ({FACT_SQL}) WHERE customer_id IS NOT NULL GROUP BY 1, 2)
+SELECT year, count(*) AS buyers, count(*) FILTER (WHERE n >= 2) AS repeat_buyers,
+       CAST(count(*) FILTER (WHERE n >= 2) AS DOUBLE) / count(*) AS repeat_rate
+FROM b GROUP BY 1"""
+
+STORE_TYPE_PERFORMANCE_SQL = f"""
+SELECT s.store_type, count(DISTINCT f.store_id) AS stores, {REVENUE} AS revenue,
+       count(*) AS order_count,
+       {money_ratio(REVENUE, 'count(DISTINCT f.store_id)')} AS revenue_per_store
+FROM ({FACT_SQL}) f LEFT JOIN ({DIM_STORE_SQL}) s USING (store_id) GROUP BY 1"""
+
+CUSTOMER_PROFILE_SQL = f"""
+WITH f AS ({FACT_SQL}),
+t AS (SELECT customer_id, count(*) AS order_count, {REVENUE} AS revenue,
+             max(order_timestamp) AS last_order_at FROM f GROUP BY 1),
+ps AS (SELECT customer_id, store_id, count(*) AS n FROM f WHERE store_id IS NOT NULL GROUP BY 1, 2),
+fav AS (SELECT customer_id, store_id AS top_store_id FROM (
+          SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY n DESC, store_id) AS rn
+          FROM ps) WHERE rn = 1)
+SELECT d.customer_id, d.full_name, d.email_address, d.province, d.is_loyalty_member,
+       coalesce(t.order_count, 0) AS order_count,
+       coalesce(t.revenue, CAST(0 AS DECIMAL(18,2))) AS revenue, t.last_order_at, fav.top_store_id
+FROM ({DIM_CUSTOMER_SQL}) d LEFT JOIN t USING (customer_id) LEFT JOIN fav USING (customer_id)"""
+
+RFM_CUSTOMER_SEGMENTS_SQL = f"""
+WITH f AS (SELECT * FROM ({FACT_SQL}) WHERE customer_id IS NOT NULL),
+a AS (SELECT max(CAST(order_timestamp AS DATE)) AS as_of FROM f),
+c AS (SELECT customer_id,
+             CAST(date_diff('day', max(CAST(order_timestamp AS DATE)), (SELECT as_of FROM a))
+                  AS INTEGER) AS recency_days,
+             count(*) AS frequency, {REVENUE} AS monetary FROM f GROUP BY 1),
+n AS (SELECT count(*) AS n FROM c)
+SELECT customer_id, recency_days, frequency, monetary,
+       CAST(1 + floor(5 * (rank() OVER (ORDER BY recency_days DESC) - 1) / (SELECT n FROM n)) AS INTEGER) AS r_score,
+       CAST(1 + floor(5 * (rank() OVER (ORDER BY frequency) - 1) / (SELECT n FROM n)) AS INTEGER) AS f_score,
+       CAST(1 + floor(5 * (rank() OVER (ORDER BY monetary) - 1) / (SELECT n FROM n)) AS INTEGER) AS m_score
+FROM c"""
+
+FULL_INVENTORY_SQL = silver_sql("inventory", FULL_MARK)
+
+STOCK_POSITION_BY_STORE_SQL = f"""
+SELECT store_id, count(*) AS products, CAST(sum(available_quantity) AS BIGINT) AS total_quantity,
+       count(*) FILTER (WHERE available_quantity = 0) AS out_of_stock_products,
+       max(last_restock_date) AS last_restock_at
+FROM ({FULL_INVENTORY_SQL}) GROUP BY 1"""
+
+LOW_STOCK_ALERTS_SQL = f"""
+SELECT i.product_id, i.store_id, i.available_quantity, i.inventory_status, i.last_restock_date,
+       p.product_name, s.store_name
+FROM ({FULL_INVENTORY_SQL}) i LEFT JOIN ({DIM_PRODUCT_SQL}) p USING (product_id)
+LEFT JOIN ({DIM_STORE_SQL}) s USING (store_id)
+WHERE i.available_quantity < 10"""
+
+INVENTORY_ORPHANS_SQL = f"""
+SELECT * FROM (
+  SELECT product_id, store_id, inventory_id, available_quantity,
+         product_id NOT IN (SELECT product_id FROM ({DIM_PRODUCT_SQL})) AS missing_product,
+         store_id NOT IN (SELECT store_id FROM ({DIM_STORE_SQL})) AS missing_store
+  FROM ({FULL_INVENTORY_SQL})) WHERE missing_product OR missing_store"""
+
+SALES_WITHOUT_INVENTORY_SQL = f"""
+SELECT product_id, store_id, count(*) AS order_count, {REVENUE} AS revenue,
+       max(order_timestamp) AS last_order_at
+FROM ({FACT_SQL}) f
+WHERE NOT EXISTS (SELECT 1 FROM ({FULL_INVENTORY_SQL}) i
+                  WHERE i.product_id = f.product_id AND i.store_id = f.store_id)
+GROUP BY 1, 2"""
+
+INVENTORY_STATUS_CONFLICTS_SQL = f"""
+SELECT product_id, store_id, available_quantity, inventory_status, ingestion_time
+FROM ({FULL_INVENTORY_SQL})
+WHERE (inventory_status = 'out_of_stock' AND available_quantity > 0)
+   OR (inventory_status IN ('in_stock', 'low') AND available_quantity = 0)"""
+
+RUN_SUMMARY_SQL = """
+WITH e AS (SELECT DISTINCT * FROM run_audit)
+SELECT run_id, max(source_name) AS source_name, max(pipeline_name) AS pipeline_name,
+       min(event_time) FILTER (WHERE lower(status) = 'started') AS started_at,
+       max(event_time) FILTER (WHERE lower(status) IN ('success', 'failed')) AS ended_at,
+       CAST(epoch_us(max(event_time) FILTER (WHERE lower(status) IN ('success', 'failed')))
+            - epoch_us(min(event_time) FILTER (WHERE lower(status) = 'started')) AS DOUBLE) / 1e6
+         AS duration_seconds,
+       CASE WHEN bool_or(lower(status) = 'success') THEN 'success'
+            WHEN bool_or(lower(status) = 'failed') THEN 'failed' ELSE 'unfinished' END
+         AS final_status,
+       max(rows_read) FILTER (WHERE lower(status) = 'success') AS rows_read,
+       max(rows_valid) FILTER (WHERE lower(status) = 'success') AS rows_valid,
+       max(rows_rejected) FILTER (WHERE lower(status) = 'success') AS rows_rejected
+FROM e GROUP BY run_id"""
+
+FAILED_RUNS_SQL = """
+WITH e AS (SELECT DISTINCT * FROM run_audit),
+f AS (SELECT run_id, max(source_name) AS source_name, max(pipeline_name) AS pipeline_name,
+             max(event_time) AS failed_at, arg_max(error_message, event_time) AS error_message
+      FROM e WHERE lower(status) = 'failed' GROUP BY run_id)
+SELECT f.*, (SELECT min(s.event_time) FROM e s WHERE lower(s.status) = 'success'
+             AND s.source_name = f.source_name AND s.event_time > f.failed_at) AS next_success_at
+FROM f"""
+
+_FEEDS = (("customers", "bronze_customers", ["customer_id"]),
+          ("products", "bronze_products", ["product_id"]),
+          ("stores", "bronze_stores", ["store_id"]),
+          ("sales", "bronze_sales", ["order_id"]),
+          ("inventory", "bronze_inventory", ["product_id", "store_id"]))
+
+LANDED_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS source_name, source_file, ingestion_time FROM {table}"
+    for name, table, _ in _FEEDS)
+
+TRACK_FILES_SQL = f"""
+SELECT source_name, source_file AS file_path, count(*) AS row_count,
+       min(ingestion_time) AS first_ingestion_time, max(ingestion_time) AS last_ingestion_time
+FROM ({LANDED_SQL}) l
+WHERE NOT EXISTS (SELECT 1 FROM file_ledger g
+                  WHERE g.source_name = l.source_name AND g.file_path = l.source_file)
+GROUP BY 1, 2"""
+
+FILE_ROW_RECONCILIATION_SQL = f"""
+WITH g AS (SELECT DISTINCT source_name, file_path, row_count, run_id FROM file_ledger),
+a AS (SELECT source_name, source_file AS file_path, count(*) AS n FROM ({LANDED_SQL}) GROUP BY 1, 2)
+SELECT g.source_name, g.file_path, g.row_count AS recorded_rows,
+       coalesce(a.n, 0) AS actual_rows, g.run_id
+FROM g LEFT JOIN a USING (source_name, file_path) WHERE g.row_count <> coalesce(a.n, 0)"""
+
+_MARKS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS source_name, {_mark(name)} AS current_mark" for name, _, _ in _FEEDS)
+
+LATE_ROWS_SKIPPED_SQL = f"""
+SELECT l.source_name, count(*) AS late_rows, count(DISTINCT l.source_file) AS late_files,
+       min(l.ingestion_time) AS oldest_ingestion_time, max(l.ingestion_time) AS newest_ingestion_time
+FROM ({LANDED_SQL}) l JOIN ({_MARKS_SQL}) m USING (source_name)
+WHERE l.ingestion_time <= m.current_mark
+  AND NOT EXISTS (SELECT 1 FROM file_ledger g
+                  WHERE g.source_name = l.source_name AND g.file_path = l.source_file)
+GROUP BY 1"""
+
+WATERMARK_LAG_SQL = f"""
+SELECT l.source_name, m.current_mark, max(l.ingestion_time) AS newest_ingestion_time,
+       count(*) FILTER (WHERE l.ingestion_time > m.current_mark) AS waiting_rows,
+       greatest(CAST(epoch_us(max(l.ingestion_time)) - epoch_us(m.current_mark) AS DOUBLE) / 3.6e9,
+                0.0) AS lag_hours
+FROM ({LANDED_SQL}) l JOIN ({_MARKS_SQL}) m USING (source_name) GROUP BY 1, 2"""
+
+
+def _keys_sql(keys: list[str]) -> tuple[str, str]:
+    trimmed = [f"trim({k}, ' ')" for k in keys]
+    key = trimmed[0] if len(keys) == 1 else f"{trimmed[0]} || '|' || {trimmed[1]}"
+    null = " OR ".join(f"{k} IS NULL" for k in keys)
+    return key, null
+
+
+LANDING_VOLUME_BY_DAY_SQL = " UNION ALL ".join(
+    f"""SELECT '{name}' AS source_name, CAST(ingestion_time AS DATE) AS landing_date,
+        count(*) AS landed_rows,
+        count(DISTINCT CASE WHEN NOT ({_keys_sql(keys)[1]}) THEN {_keys_sql(keys)[0]} END)
+          AS distinct_keys,
+        count(DISTINCT source_file) AS files,
+        count(*) FILTER (WHERE {_keys_sql(keys)[1]}) AS null_key_rows
+        FROM {table} GROUP BY 1, 2""" for name, table, keys in _FEEDS)
+
+DUPLICATE_VERSIONS_REPORT_SQL = " UNION ALL ".join(
+    f"""SELECT '{name}' AS source_name, (SELECT count(*) FROM {table}) AS total_rows,
+        (SELECT count(*) - count(DISTINCT ingest_seq) FROM {table}) AS repeated_rows,
+        count(*) AS distinct_keys, count(*) FILTER (WHERE v >= 2) AS multi_version_keys,
+        coalesce(max(v), 0) AS max_versions
+        FROM (SELECT {_keys_sql(keys)[0]} AS k, count(DISTINCT ingest_seq) AS v FROM {table}
+              WHERE NOT ({_keys_sql(keys)[1]}) GROUP BY 1)""" for name, table, keys in _FEEDS)
+
+KEY_WHITESPACE_COLLISIONS_SQL = " UNION ALL ".join(
+    f"""SELECT '{name}' AS source_name, {_keys_sql(keys)[0]} AS key_value,
+        count(DISTINCT ({', '.join(keys)})) AS raw_forms, count(*) AS key_rows
+        FROM {table} WHERE NOT ({_keys_sql(keys)[1]}) GROUP BY 2
+        HAVING count(DISTINCT ({', '.join(keys)})) >= 2""" for name, table, keys in _FEEDS)
+
+PROVINCE_CODE_AUDIT_SQL = """
+SELECT province AS raw_province,
+       CASE WHEN upper(trim(province, ' ')) = 'ONTARIO' THEN 'ON'
+            WHEN upper(trim(province, ' ')) = '??' THEN NULL
+            ELSE upper(trim(province, ' ')) END AS cleansed_province,
+       count(*) AS row_count
+FROM bronze_customers GROUP BY province"""
+
+PRICE_CHANGE_HISTORY_SQL = f"""
+WITH p AS (SELECT DISTINCT product_id, ingestion_time, ingest_seq, unit_price
+           FROM ({PRODUCT_CLEANSE_SQL}) WHERE product_id IS NOT NULL AND unit_price IS NOT NULL),
+l AS (SELECT *, lag(unit_price) OVER (PARTITION BY product_id
+                                      ORDER BY ingestion_time, ingest_seq) AS old_price FROM p)
+SELECT product_id, ingestion_time AS changed_at, ingest_seq, old_price, unit_price AS new_price,
+       CASE WHEN old_price <> 0 THEN (unit_price - old_price) / old_price * 100 END AS change_pct
+FROM l WHERE old_price IS NOT NULL AND old_price <> unit_price"""
+
+MULTI_BATCH_CATCH_UP_SQL = f"""
+WITH inc AS (
+  SELECT * REPLACE (trim(order_id, ' ') AS order_id),
+         CASE WHEN date_trunc('day', ingestion_time) = ingestion_time
+              THEN date_trunc('day', ingestion_time)
+              ELSE date_trunc('day', ingestion_time) + INTERVAL 1 DAY END AS batch_end
+  FROM bronze_sales WHERE ingestion_time > {_mark('sales')}),
+winners AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_id, batch_end
+                                 ORDER BY ingestion_time DESC, ingest_seq DESC) AS rn
+    FROM inc WHERE order_id IS NOT NULL) WHERE rn = 1),
+judged AS (SELECT {SALES_CLEANSE} FROM winners),
+valid AS (SELECT * FROM judged WHERE {SALES_VALID})
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY order_id
+                               ORDER BY ingestion_time DESC, ingest_seq DESC) AS rn
+  FROM valid) WHERE rn = 1"""
+
+
 ORACLE_SQL: dict[str, str] = {
     "silver_sales": SILVER_SALES_SQL,
     "silver_customers": SILVER_CUSTOMERS_SQL,
@@ -243,4 +644,46 @@ ORACLE_SQL: dict[str, str] = {
     "monthly_sales_by_store": MONTHLY_SALES_BY_STORE_SQL,
     "current_watermarks": CURRENT_WATERMARKS_SQL,
     "sales_increment": SALES_INCREMENT_SQL,
+    "customer_cleanse": CUSTOMER_CLEANSE_SQL,
+    "product_cleanse": PRODUCT_CLEANSE_SQL,
+    "store_cleanse": STORE_CLEANSE_SQL,
+    "sales_cleanse": SALES_CLEANSE_SQL,
+    "inventory_cleanse": INVENTORY_CLEANSE_SQL,
+    "latest_order_versions": LATEST_ORDER_VERSIONS_SQL,
+    "latest_inventory_positions": LATEST_INVENTORY_POSITIONS_SQL,
+    "sales_reject_reasons": SALES_REJECT_REASONS_SQL,
+    "hidden_valid_versions": HIDDEN_VALID_VERSIONS_SQL,
+    "email_rejects": EMAIL_REJECTS_SQL,
+    "customer_rejects_by_difference": CUSTOMER_REJECTS_BY_DIFFERENCE_SQL,
+    "upsert_sales": UPSERT_SALES_SQL,
+    "upsert_inventory": UPSERT_INVENTORY_SQL,
+    "upsert_dim_columns": UPSERT_DIM_COLUMNS_SQL,
+    "enriched_fact_sales": ENRICHED_FACT_SALES_SQL,
+    "orphan_sales": ORPHAN_SALES_SQL,
+    "sales_by_customer_province": SALES_BY_CUSTOMER_PROVINCE_SQL,
+    "revenue_by_category_brand": REVENUE_BY_CATEGORY_BRAND_SQL,
+    "loyalty_revenue_split": LOYALTY_REVENUE_SPLIT_SQL,
+    "customer_lifetime_value": CUSTOMER_LIFETIME_VALUE_SQL,
+    "new_customers_by_month": NEW_CUSTOMERS_BY_MONTH_SQL,
+    "repeat_customer_rate": REPEAT_CUSTOMER_RATE_SQL,
+    "store_type_performance": STORE_TYPE_PERFORMANCE_SQL,
+    "customer_profile": CUSTOMER_PROFILE_SQL,
+    "rfm_customer_segments": RFM_CUSTOMER_SEGMENTS_SQL,
+    "stock_position_by_store": STOCK_POSITION_BY_STORE_SQL,
+    "low_stock_alerts": LOW_STOCK_ALERTS_SQL,
+    "inventory_orphans": INVENTORY_ORPHANS_SQL,
+    "sales_without_inventory": SALES_WITHOUT_INVENTORY_SQL,
+    "inventory_status_conflicts": INVENTORY_STATUS_CONFLICTS_SQL,
+    "run_summary": RUN_SUMMARY_SQL,
+    "failed_runs": FAILED_RUNS_SQL,
+    "track_files": TRACK_FILES_SQL,
+    "file_row_reconciliation": FILE_ROW_RECONCILIATION_SQL,
+    "late_rows_skipped": LATE_ROWS_SKIPPED_SQL,
+    "watermark_lag": WATERMARK_LAG_SQL,
+    "landing_volume_by_day": LANDING_VOLUME_BY_DAY_SQL,
+    "duplicate_versions_report": DUPLICATE_VERSIONS_REPORT_SQL,
+    "key_whitespace_collisions": KEY_WHITESPACE_COLLISIONS_SQL,
+    "province_code_audit": PROVINCE_CODE_AUDIT_SQL,
+    "price_change_history": PRICE_CHANGE_HISTORY_SQL,
+    "multi_batch_catch_up": MULTI_BATCH_CATCH_UP_SQL,
 }
