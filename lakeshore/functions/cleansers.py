@@ -10,6 +10,8 @@ conversion goes through a ``try_*`` form that yields NULL instead of failing.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,10 +36,32 @@ REGISTRATION_DATE_FORMATS = ("yyyy-MM-dd", "yyyy/MM/dd")
 PRICE_PREFIX = "CAD "
 
 
+# Text a cast to an integer type can accept: optional outer white space
+# (code points up to U+0020, which the cast trims), a sign and ASCII digits.
+# Casting only text that matches skips the cost of failed conversions, which
+# raise and catch an error per row; a value that matches and still does not
+# fit the type is NULL from the cast itself.
+INTEGER_TEXT = r"^[\x00-\x20]*[+-]?[0-9]+[\x00-\x20]*$"
+
+
 def _c(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _integer(text: Column, kind: str) -> Column:
+    return F.when(text.rlike(INTEGER_TEXT), text.try_cast(kind))
+
+
+def _date(text: Column, fmt: str) -> Column:
+    """``try_to_date`` for an all-numeric pattern such as ``yyyy-MM-dd``,
+    attempted only on text made of digits and that pattern's separators (any
+    text the pattern can parse has that shape), for the same reason as
+    :data:`INTEGER_TEXT`."""
+    sep = "".join(sorted({ch for ch in fmt if not ch.isalpha()}))
+    shape = rf"^[+-]?[0-9{re.escape(sep)}]+$"
+    return F.when(text.rlike(shape), F.try_to_date(text, fmt))
+
+
 def trim_text(c: Column | str) -> Column:
     """Strip outer spaces (U+0020 only; tabs are kept)."""
     return F.trim(_c(c).cast("string"))
@@ -82,7 +106,7 @@ def standardize_code(
 def to_date_any(c: Column | str, formats: tuple[str, ...] = REGISTRATION_DATE_FORMATS) -> Column:
     """Trim and parse with each strict pattern in turn; NULL if none fits."""
     text = trim_text(c)
-    return F.coalesce(*[F.try_to_date(text, f) for f in formats])
+    return F.coalesce(*[_date(text, f) for f in formats])
 
 
 def flag_from_tokens(
@@ -129,11 +153,11 @@ def price_from_text(c: Column | str, prefix: str = PRICE_PREFIX) -> Column:
 def int_or_null(c: Column | str) -> Column:
     """32-bit integer (outer white space ignored); NULL for decimals, exponents,
     words and out-of-range values."""
-    return _c(c).cast("string").try_cast("int")
+    return _integer(_c(c).cast("string"), "int")
 
 
 def _epoch_or(text: Column, otherwise: Column) -> Column:
-    millis = text.try_cast("bigint")
+    millis = _integer(text, "bigint")
     in_range = millis.between(MIN_EPOCH_MILLIS, MAX_EPOCH_MILLIS)
     return (F.when(millis.isNotNull(), F.when(in_range, F.timestamp_millis(millis)))
             .otherwise(otherwise))
@@ -152,7 +176,7 @@ def epoch_or_date(c: Column | str, fmt: str = "yyyy-MM-dd") -> Column:
     1 to 9999), else the trimmed text parsed strictly with ``fmt`` at midnight
     UTC, else NULL.  Returns a timestamp."""
     text = _c(c).cast("string")
-    return _epoch_or(text, F.try_to_date(F.trim(text), fmt).cast("timestamp"))
+    return _epoch_or(text, _date(F.trim(text), fmt).cast("timestamp"))
 
 
 def money(c: Column | str) -> Column:

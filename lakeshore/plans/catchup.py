@@ -72,9 +72,7 @@ def run_catch_up(lake: Lakehouse, spec: EntitySpec, bronze: DataFrame,
     lake.commit_table(name, result if target is None else upsert(target, result, spec.keys))
     rejected = rejected_rows(
         judged.withColumn("batch_id", batch_ids(spec, mark)).drop(BATCH), spec)
-    (rejected
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(lake.quarantine_path(spec.source_name)))
+    lake.write_quarantine_batches(spec.source_name, rejected, spec.keys)
     ends = (judged.groupBy(BATCH).agg(F.unix_micros(F.max("ingestion_time")).alias("m"))
             .orderBy(BATCH).collect())
     # One control row per day batch (as many as there are days), stamped in

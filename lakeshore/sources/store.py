@@ -222,6 +222,16 @@ class Lakehouse:
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(self.quarantine_path(source)))
 
+    def write_quarantine_batches(self, source: str, rejected: DataFrame,
+                                 keys: Sequence[str]) -> None:
+        """Replace the quarantine partitions of every ``batch_id`` present in
+        ``rejected``.  Rows are range-partitioned by batch and key first, so
+        each task writes a run of whole small batches (few files) while a
+        very large batch is split across several tasks."""
+        (rejected.repartitionByRange("batch_id", *keys)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(self.quarantine_path(source)))
+
     def read_quarantine(self, source: str, schema: StructType | None = None) -> DataFrame:
         """All batches of a source's quarantine.  With ``schema`` (which must
         include ``batch_id``), a quarantine never written to reads as empty."""
