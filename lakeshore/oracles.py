@@ -626,6 +626,44 @@ SELECT * EXCLUDE (rn) FROM (
   FROM valid) WHERE rn = 1"""
 
 
+_REASONS = {
+    "sales": SALES_REASONS,
+    "customers": CUSTOMER_REASONS,
+    "products": """list_filter([
+        CASE WHEN product_id IS NULL THEN 'product_id' END,
+        CASE WHEN product_name IS NULL THEN 'product_name' END,
+        CASE WHEN unit_price IS NULL THEN 'unit_price' END,
+        CASE WHEN is_active_flag IS NULL THEN 'is_active_flag' END], lambda x: x IS NOT NULL)""",
+    "stores": """list_filter([
+        CASE WHEN store_id IS NULL THEN 'store_id' END,
+        CASE WHEN store_name IS NULL THEN 'store_name' END,
+        CASE WHEN store_type IS NULL THEN 'store_type' END], lambda x: x IS NOT NULL)""",
+    "inventory": """list_filter([
+        CASE WHEN inventory_id IS NULL THEN 'inventory_id' END,
+        CASE WHEN product_id IS NULL THEN 'product_id' END,
+        CASE WHEN store_id IS NULL THEN 'store_id' END,
+        CASE WHEN NOT coalesce(available_quantity >= 0, false) THEN 'available_quantity' END],
+        lambda x: x IS NOT NULL)""",
+}
+
+_JUDGED_REASONS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS source_name, {_REASONS[name]} AS reasons FROM ({judged_sql(name)})"
+    for name, _, _ in _FEEDS)
+
+REJECT_REASON_SUMMARY_SQL = f"""
+WITH j AS ({_JUDGED_REASONS_SQL}),
+t AS (SELECT source_name, count(*) AS judged_rows FROM j GROUP BY 1),
+r AS (SELECT source_name, unnest(reasons) AS rule_name FROM j)
+SELECT r.source_name, r.rule_name, count(*) AS rejected_rows, t.judged_rows,
+       CAST(count(*) AS DOUBLE) / t.judged_rows AS reject_share
+FROM r JOIN t USING (source_name) GROUP BY r.source_name, r.rule_name, t.judged_rows"""
+
+DAILY_SALES_SQL = f"""
+SELECT CAST(order_timestamp AS DATE) AS order_date, {REVENUE} AS revenue,
+       count(*) AS order_count, count(DISTINCT customer_id) AS buyers
+FROM ({FACT_SQL}) GROUP BY 1"""
+
+
 ORACLE_SQL: dict[str, str] = {
     "silver_sales": SILVER_SALES_SQL,
     "silver_customers": SILVER_CUSTOMERS_SQL,
@@ -686,4 +724,6 @@ ORACLE_SQL: dict[str, str] = {
     "province_code_audit": PROVINCE_CODE_AUDIT_SQL,
     "price_change_history": PRICE_CHANGE_HISTORY_SQL,
     "multi_batch_catch_up": MULTI_BATCH_CATCH_UP_SQL,
+    "reject_reason_summary": REJECT_REASON_SUMMARY_SQL,
+    "daily_sales": DAILY_SALES_SQL,
 }

@@ -70,6 +70,25 @@ def customer_rejects_by_difference(bronze_customers: DataFrame,
     return rejected_by_difference(filtered, valid)
 
 
+def reject_reason_summary(feeds: Mapping[str, DataFrame],
+                          marks: Mapping[str, dt.datetime | None]) -> DataFrame:
+    """How many of each load's judged rows fail each rule, per source, for
+    the next load from the stored marks.  A row failing two rules counts
+    for both."""
+    parts = [judged_increment(since_watermark(df, marks.get(name)), SPECS[name])
+             .select(F.lit(name).alias("source_name"), REASONS)
+             for name, df in feeds.items()]
+    judged = _union(parts)
+    totals = judged.groupBy("source_name").agg(F.count(F.lit(1)).alias("judged_rows"))
+    per_rule = (judged.select("source_name", F.explode(REASONS).alias("rule_name"))
+                .groupBy("source_name", "rule_name").agg(F.count(F.lit(1)).alias("rejected_rows")))
+    # One row per source on the right: a bounded broadcast.
+    return (per_rule.join(F.broadcast(totals), "source_name")
+            .select("source_name", "rule_name", "rejected_rows", "judged_rows",
+                    (F.col("rejected_rows") / F.col("judged_rows")).cast("double")
+                    .alias("reject_share")))
+
+
 def latest_versions(bronze: DataFrame, spec: EntitySpec) -> DataFrame:
     """The newest landed row of every non-NULL trimmed key, raw values kept
     (keys first, trimmed)."""

@@ -44,6 +44,13 @@ def yearly_sales(fact: DataFrame) -> DataFrame:
             .agg(revenue().alias("revenue"), F.count(F.lit(1)).alias("order_count")))
 
 
+def daily_sales(fact: DataFrame) -> DataFrame:
+    """Revenue, orders and distinct buyers per UTC day of the order time."""
+    return (fact.groupBy(F.to_date("order_timestamp").alias("order_date"))
+            .agg(revenue().alias("revenue"), F.count(F.lit(1)).alias("order_count"),
+                 F.countDistinct("customer_id").alias("buyers")))
+
+
 def sales_by_province(fact: DataFrame, dim_store: DataFrame) -> DataFrame:
     """Per store province, standardised like customer provinces; unmatched
     sales and NULL provinces form one NULL group."""

@@ -344,6 +344,10 @@ def yearly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.yearly_sales(_fact(tables(spark, tables_dir)))
 
 
+def daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.daily_sales(_fact(tables(spark, tables_dir)))
+
+
 def monthly_sales_by_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.monthly_sales_by_store(_fact(tables(spark, tables_dir)))
 
@@ -470,6 +474,12 @@ def landing_volume_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitoring.landing_volume_by_day(feeds(tables(spark, tables_dir)))
 
 
+def reject_reason_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ts = tables(spark, tables_dir)
+    return quality.reject_reason_summary(
+        feeds(ts), {s.source_name: stored_mark(ts, s.source_name) for s in ALL_SPECS})
+
+
 def bronze_quality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.bronze_quality_profile(feeds(tables(spark, tables_dir)))
 
