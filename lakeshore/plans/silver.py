@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.functions.rules import REASONS, with_reasons
 from lakeshore.operators.incremental import (
-    VERSIONS, any_null, keep_latest, mark_literal, since_watermark)
+    LANDING_ORDER, VERSIONS, keep_latest, mark_literal, since_watermark)
 from lakeshore.operators.merge import upsert
 from lakeshore.plans.control import current_mark, next_control_rows
 from lakeshore.plans.entities import EntitySpec
@@ -87,14 +87,28 @@ def rejected_rows(judged: DataFrame, spec: EntitySpec) -> DataFrame:
     return silver_order(rejected, spec, extra=(REASONS, *raws))
 
 
-def silver_table(bronze: DataFrame, spec: EntitySpec, mark: dt.datetime | None = None) -> DataFrame:
-    """Silver after one load into an empty target, as a pure plan."""
-    return valid_rows(judged_increment(since_watermark(bronze, mark), spec), spec)
+def needed_columns(bronze: DataFrame, spec: EntitySpec, wanted) -> list[str]:
+    """The bronze columns a plan over ``wanted`` silver columns must read:
+    keys, the columns the rules judge, the landing order, and ``wanted``."""
+    need = {*spec.keys, *(r.name for r in spec.rules()), *LANDING_ORDER, *wanted}
+    return [c for c in bronze.columns if c in need]
 
 
-def full_silver(bronze: DataFrame, spec: EntitySpec) -> DataFrame:
+def silver_table(bronze: DataFrame, spec: EntitySpec, mark: dt.datetime | None = None,
+                 columns=None) -> DataFrame:
+    """Silver after one load into an empty target, as a pure plan.  With
+    ``columns``, only those silver columns are produced, and bronze is
+    pruned to what they and the rules need before the dedup shuffle."""
+    if columns is not None:
+        bronze = bronze.select(*needed_columns(bronze, spec, columns))
+    silver = valid_rows(judged_increment(since_watermark(bronze, mark), spec), spec)
+    return silver if columns is None else silver.select(*[c for c in columns
+                                                          if c in silver.columns])
+
+
+def full_silver(bronze: DataFrame, spec: EntitySpec, columns=None) -> DataFrame:
     """Silver built from all of bronze (mark 1900-01-01)."""
-    return silver_table(bronze, spec, None)
+    return silver_table(bronze, spec, None, columns)
 
 
 def batch_id_for(spec: EntitySpec, mark: dt.datetime | None) -> str:

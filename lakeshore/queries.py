@@ -269,18 +269,24 @@ def upsert_dim_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- gold -----------------------------------------------------------------------
 
+def _dim(ts: TableSet, spec) -> DataFrame:
+    return full_silver(ts.read(spec.bronze_table), spec, spec.dim_columns)
+
+
 def _dims(ts: TableSet) -> tuple[DataFrame, DataFrame, DataFrame]:
-    return (gold.dimension(full_silver(ts.read("bronze_customers"), CUSTOMERS), CUSTOMERS),
-            gold.dimension(full_silver(ts.read("bronze_products"), PRODUCTS), PRODUCTS),
-            gold.dimension(full_silver(ts.read("bronze_stores"), STORES), STORES))
+    return _dim(ts, CUSTOMERS), _dim(ts, PRODUCTS), _dim(ts, STORES)
 
 
-def _fact(ts: TableSet) -> DataFrame:
-    return gold.fact_rows(full_silver(ts.read("bronze_sales"), SALES))
+def _fact(ts: TableSet, columns=None) -> DataFrame:
+    """The sales fact built from bronze; ``columns`` narrows it (and the
+    bronze scan) to what a report uses."""
+    wanted = list(columns or (*gold.FACT_COLUMNS, *gold.OPTIONAL_FACT_COLUMNS))
+    return full_silver(ts.read("bronze_sales"), SALES, wanted)
 
 
 def _inventory(ts: TableSet) -> DataFrame:
-    return full_silver(ts.read("bronze_inventory"), INVENTORY)
+    return full_silver(ts.read("bronze_inventory"), INVENTORY,
+                       [c for c in INVENTORY.silver_columns if c != "source_file"])
 
 
 def _build_dimension(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -341,7 +347,7 @@ def top_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def yearly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.yearly_sales(_fact(tables(spark, tables_dir)))
+    return reports.yearly_sales(_fact(tables(spark, tables_dir), gold.FACT_COLUMNS))
 
 
 def daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
