@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeshore.operators.incremental import any_null
+from lakeshore.operators.sequence import next_event_after
 from lakeshore.plans.control import current_marks, effective_marks
 from lakeshore.plans.entities import SPECS
 
@@ -146,9 +147,9 @@ def run_summary(audit: DataFrame) -> DataFrame:
 def failed_runs(audit: DataFrame) -> DataFrame:
     """Failed runs, their last error, and when their source next succeeded.
 
-    The next success is found with one window per source over the audit
-    events (a log sized by the number of runs, not by data volume), ordered
-    by time with a frame that starts strictly after each failure.
+    The next success is searched within the failure's day, then in the
+    nearest later day with a success, so no task holds a source's whole
+    history.
     """
     events = audit.distinct()
     st = _status()
@@ -157,15 +158,9 @@ def failed_runs(audit: DataFrame) -> DataFrame:
                    F.max("pipeline_name").alias("pipeline_name"),
                    F.max("event_time").alias("failed_at"),
                    F.max_by("error_message", "event_time").alias("error_message")))
-    success = events.where(st == "success").select(
-        "source_name", F.lit(None).cast("string").alias("run_id"),
-        F.col("event_time").alias("t"), F.lit(True).alias("_s"))
-    marks = failed.select("source_name", "run_id", F.col("failed_at").alias("t"),
-                          F.lit(False).alias("_s"))
-    after = (Window.partitionBy("source_name").orderBy(F.unix_micros("t"))
-             .rangeBetween(1, Window.unboundedFollowing))
-    nxt = (marks.unionByName(success)
-           .withColumn("next_success_at", F.min(F.when(F.col("_s"), F.col("t"))).over(after))
-           .where(~F.col("_s")).select("run_id", "next_success_at"))
-    return failed.join(nxt, "run_id", "left").select(
-        "run_id", "source_name", "pipeline_name", "failed_at", "error_message", "next_success_at")
+    success = events.where(st == "success").select("source_name", "event_time")
+    marks = failed.withColumn("event_time", F.col("failed_at"))
+    nxt = next_event_after(marks, success, ["source_name"], "event_time", F.to_date,
+                           "next_success_at", "run_id")
+    return nxt.select("run_id", "source_name", "pipeline_name", "failed_at", "error_message",
+                      "next_success_at")

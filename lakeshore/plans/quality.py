@@ -9,11 +9,12 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeshore.functions.rules import EMAIL_PATTERN, REASONS
 from lakeshore.operators.incremental import any_null, keep_latest, since_watermark
+from lakeshore.operators.sequence import previous_value
 from lakeshore.operators.setops import rejected_by_difference
 from lakeshore.plans.entities import (
     CUSTOMERS, LANDING_COLUMNS, PRODUCTS, SALES, SPECS, EntitySpec)
@@ -188,8 +189,9 @@ def price_change_history(bronze_products: DataFrame) -> DataFrame:
               .where(F.col("product_id").isNotNull() & F.col("unit_price").isNotNull())
               .select("product_id", "ingestion_time", "ingest_seq", "unit_price")
               .distinct())
-    w = Window.partitionBy("product_id").orderBy("ingestion_time", "ingest_seq")
-    prev = priced.withColumn("old_price", F.lag("unit_price").over(w))
+    prev = previous_value(priced.withColumn("_day", F.to_date("ingestion_time")),
+                          ["product_id"], ["ingestion_time", "ingest_seq"], "unit_price",
+                          "_day", "old_price")
     changed = prev.where(F.col("old_price").isNotNull() & (F.col("old_price") != F.col("unit_price")))
     return changed.select(
         "product_id", F.col("ingestion_time").alias("changed_at"), "ingest_seq", "old_price",

@@ -105,3 +105,32 @@ def test_count_below_matches_brute_force(spark):
             else:
                 want = sum(1 for w in values if w is not None and (w > v if descending else w < v))
                 assert got[i] == want
+
+
+def test_previous_value_matches_a_plain_lag(spark):
+    from pyspark.sql import Window
+    from lakeshore.operators.sequence import previous_value
+    rnd = random.Random(11)
+    data = []
+    for k in ("hot", "a", "b"):
+        for i in range(200 if k == "hot" else 15):
+            data.append((k, ts(rnd.randint(0, 24 * 6)), i, rnd.choice([1.0, 2.0, 3.0])))
+    df = spark.createDataFrame(data, "k string, t timestamp, seq int, v double")
+    got = previous_value(df.withColumn("day", F.to_date("t")), ["k"], ["t", "seq"], "v",
+                         "day", "prev")
+    want = df.withColumn("prev", F.lag("v").over(Window.partitionBy("k").orderBy("t", "seq")))
+    assert rows(got, "k", "t", "seq", "prev") == rows(want, "k", "t", "seq", "prev")
+
+
+def test_next_event_after_matches_brute_force(spark):
+    from lakeshore.operators.sequence import next_event_after
+    rnd = random.Random(5)
+    events = [(rnd.choice("xy"), ts(rnd.randint(0, 24 * 5))) for _ in range(60)]
+    marks = [(f"m{i}", rnd.choice("xyz"), ts(rnd.randint(0, 24 * 6))) for i in range(40)]
+    e = spark.createDataFrame(events, "k string, t timestamp")
+    m = spark.createDataFrame(marks, "id string, k string, t timestamp")
+    got = {r.id: r.nxt for r in next_event_after(m, e, ["k"], "t", F.to_date, "nxt", "id").collect()}
+    for i, k, t in marks:
+        later = [et for ek, et in events if ek == k and et > t]
+        want = min(later).replace(tzinfo=None) if later else None
+        assert got[i] == want, (i, k, t)
