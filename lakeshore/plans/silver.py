@@ -229,6 +229,26 @@ class SilverLoad:
         return self.counts
 
 
+def run_loads(lake: Lakehouse, loads: list[tuple[EntitySpec, DataFrame]],
+              parallel: int = 5) -> list[tuple[SilverLoad, Exception | None]]:
+    """Run independent loads of different sources side by side (their Spark
+    jobs share the cluster); a failing load is audited and reported without
+    stopping the others, and its mark stays where it was."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    def one(item):
+        spec, bronze = item
+        load = SilverLoad(lake, spec, bronze)
+        try:
+            load.run()
+        except Exception as exc:
+            return load, exc
+        return load, None
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        return list(pool.map(one, loads))
+
+
 def run_silver_load(lake: Lakehouse, spec: EntitySpec, bronze: DataFrame,
                     mark: dt.datetime | None = None) -> SilverLoad:
     """Run one complete load; returns the finished load with its counts."""

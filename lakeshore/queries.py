@@ -10,7 +10,6 @@ reports are pure plans over the silver and gold layers built from bronze.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lakeshore import session
 from lakeshore.operators.incremental import DEFAULT_WATERMARK, since_watermark, up_to_watermark
@@ -20,7 +19,7 @@ from lakeshore.plans import warehouse
 from lakeshore.plans.control import current_mark
 from lakeshore.plans.entities import ALL_SPECS, CUSTOMERS, INVENTORY, PRODUCTS, SALES, SPECS, STORES
 from lakeshore.plans.silver import (
-    SilverLoad, cleansed_rows, full_silver, judged_increment, silver_table, valid_rows)
+    SilverLoad, cleansed_rows, full_silver, run_loads, silver_table)
 from lakeshore.sources.landing import land_bronze
 from lakeshore.sources.store import Lakehouse, flat_schema, local_rows
 from lakeshore.sources.tables import TableSet
@@ -83,15 +82,13 @@ def metadata_driven_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     ts = tables(spark, tables_dir)
     lake = new_lakehouse(spark, ts, "all-sources")
     rows = []
-    for spec in ALL_SPECS:
-        load = SilverLoad(lake, spec, ts.read(spec.bronze_table))
-        try:
-            c = load.run()
-        except Exception:
-            rows.append((spec.source_name, load.mark, None, None, None, None, load.mark))
-            continue
-        rows.append((spec.source_name, load.mark, c.rows_read, c.rows_after_dedup,
-                     c.rows_valid, c.rows_rejected, c.new_mark))
+    for load, error in run_loads(lake, [(s, ts.read(s.bronze_table)) for s in ALL_SPECS]):
+        c = load.counts
+        if error is not None:
+            rows.append((load.spec.source_name, load.mark, None, None, None, None, load.mark))
+        else:
+            rows.append((load.spec.source_name, load.mark, c.rows_read, c.rows_after_dedup,
+                         c.rows_valid, c.rows_rejected, c.new_mark))
     return local_rows(spark, rows, flat_schema(
         "source_name string, previous_mark timestamp, rows_read bigint, rows_after_dedup bigint, "
         "rows_valid bigint, rows_rejected bigint, new_mark timestamp"))
@@ -102,8 +99,9 @@ def advance_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
     return the control history."""
     ts = tables(spark, tables_dir)
     lake = new_lakehouse(spark, ts, "advance")
-    for spec in ALL_SPECS:
-        SilverLoad(lake, spec, ts.read(spec.bronze_table)).run()
+    for _, error in run_loads(lake, [(s, ts.read(s.bronze_table)) for s in ALL_SPECS]):
+        if error is not None:
+            raise error
     return lake.control.read()
 
 

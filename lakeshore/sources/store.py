@@ -131,7 +131,10 @@ class AppendLog:
         return out
 
     def append(self, df: DataFrame) -> None:
-        conform(df, self.schema).write.mode("append").parquet(self.path)
+        """Add rows in a folder of their own, so appends from concurrent jobs
+        never share a commit directory."""
+        folder = f"{self.path}/{utc_now():%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:12]}"
+        conform(df, self.schema).write.parquet(folder)
 
     def put(self, df: DataFrame, batch: str) -> None:
         """Write the rows of one named batch, replacing an earlier write of

@@ -9,13 +9,6 @@ ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 sys.path.insert(0, ROOT)
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
-DATA = os.environ["TEST_DATA_DIR"]
-
-
-def tables_dir(name: str) -> str:
-    return os.path.join(DATA, name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = (SparkSession.builder.master("local[*]")

@@ -6,7 +6,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import tables_dir
+from tabledirs import tables_dir
 from lakeshore import queries as Q
 from lakeshore.plans import catchup
 from lakeshore.plans.entities import SALES

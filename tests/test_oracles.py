@@ -6,7 +6,7 @@ import os
 import pytest
 
 import compare
-from conftest import tables_dir
+from tabledirs import tables_dir
 from lakeshore import queries as Q
 from lakeshore.oracles import ORACLE_SQL
 

@@ -3,7 +3,7 @@ top-k combine before they shuffle."""
 
 import pytest
 
-from conftest import tables_dir
+from tabledirs import tables_dir
 from lakeshore import queries as Q
 
 SF = tables_dir("sf0.01")

@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from lakeshore.plans.entities import INVENTORY, SALES
 from lakeshore.plans.silver import SilverLoad
@@ -110,7 +109,7 @@ def test_retry_after_failure_replaces_its_quarantine_batch(spark, lake):
 
 
 def test_silver_keys_unique_and_counts_add_up(spark, lake):
-    from conftest import tables_dir
+    from tabledirs import tables_dir
     from lakeshore.sources.tables import TableSet
     ts = TableSet(spark, tables_dir("sf0.01"))
     load = SilverLoad(lake, INVENTORY, ts.read("bronze_inventory"))
