@@ -183,18 +183,16 @@ def rfm_customer_segments(fact: DataFrame) -> DataFrame:
     ``1 + floor(5 * L / N)``, with L the customers strictly worse on that
     measure, so ties share a score."""
     buyers = fact.where(F.col("customer_id").isNotNull())
-    as_of_row = buyers.agg(F.unix_date(F.max(F.to_date("order_timestamp")))).collect()[0][0]
-    if as_of_row is None:
-        as_of = dt.date(1970, 1, 1)
-    else:
-        as_of = dt.date(1970, 1, 1) + dt.timedelta(days=int(as_of_row))
-    per = (buyers.groupBy("customer_id")
-           .agg(F.max(F.to_date("order_timestamp")).alias("_last"),
-                F.count(F.lit(1)).alias("frequency"), revenue().alias("monetary"))
-           .withColumn("recency_days",
-                       F.datediff(F.lit(as_of), F.col("_last")).cast("int"))
+    # The per-customer measures are written once; the as-of date, the count
+    # and the three rank passes all read them instead of recomputing the fact.
+    per = materialize(buyers.groupBy("customer_id")
+                      .agg(F.max(F.to_date("order_timestamp")).alias("_last"),
+                           F.count(F.lit(1)).alias("frequency"), revenue().alias("monetary")),
+                      "rfm-measures")
+    as_of_days = per.agg(F.unix_date(F.max("_last"))).collect()[0][0]
+    as_of = dt.date(1970, 1, 1) + dt.timedelta(days=int(as_of_days or 0))
+    per = (per.withColumn("recency_days", F.datediff(F.lit(as_of), F.col("_last")).cast("int"))
            .drop("_last"))
-    per = materialize(per, "rfm-measures")
     n = per.count()
     per = count_below(per, "recency_days", "_lr", descending=True)
     per = count_below(per, "frequency", "_lf")
