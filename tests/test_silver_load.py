@@ -118,3 +118,44 @@ def test_silver_keys_unique_and_counts_add_up(spark, lake):
     assert s.count() == s.select("product_id", "store_id").distinct().count() == c.rows_valid
     assert c.rows_valid + c.rows_rejected == c.rows_after_dedup
     assert load.quarantine().count() == c.rows_rejected
+
+
+def test_padded_and_plain_keys_are_one_key(spark, lake):
+    load = SilverLoad(lake, SALES, bronze(spark, sale("7", 1, 1), sale(" 7", 2, 2, "20.00"),
+                                          sale("7 ", 3, 3, "30.00")))
+    counts = load.run()
+    assert silver(load) == {"7": (30.0, 3)}
+    assert (counts.rows_read, counts.rows_after_dedup) == (3, 1)
+
+
+def test_silver_has_only_its_own_columns(spark, lake):
+    load = SilverLoad(lake, SALES, bronze(spark, sale("1", 1, 1)))
+    load.run()
+    assert load.silver().columns == list(SALES.silver_columns)
+    quarantine_cols = load.quarantine().columns
+    assert "versions" not in quarantine_cols and "is_valid" not in quarantine_cols
+    assert {"reject_reasons", "raw_order_amount", "batch_id"} <= set(quarantine_cols)
+
+
+def test_overflowing_epoch_and_non_finite_amounts_are_rejected(spark, lake):
+    rows = [sale("1", 1, 1, "NaN"), sale("2", 1, 2, "Infinity")]
+    big = list(sale("3", 1, 3))
+    big[6] = "9223372036854775807"
+    load = SilverLoad(lake, SALES, bronze(spark, *rows, tuple(big)))
+    load.run()
+    reasons = {r.order_id: r.reject_reasons for r in load.quarantine().collect()}
+    assert reasons == {"1": ["order_amount"], "2": ["order_amount"], "3": ["order_timestamp"]}
+
+
+def test_dimension_holds_only_its_columns_and_null_updates_win(spark, lake):
+    from lakeshore.plans import gold
+    from lakeshore.plans.entities import STORES
+    schema = ("store_id string, store_name string, store_type string, city string, "
+              "province string, store_manager_name string, ingestion_time timestamp, "
+              "ingest_seq bigint, source_file string")
+    first = spark.createDataFrame([("1", "A", "mall", "X", "ON", "M", T0, 1, "f")], schema)
+    gold.build_dimension(lake, "dim_store", first)
+    second = spark.createDataFrame([("1", "A", "mall", None, "ON", "M", T0, 2, "f")], schema)
+    out = gold.build_dimension(lake, "dim_store", second)
+    assert out.columns == list(STORES.dim_columns)
+    assert [tuple(r) for r in out.collect()] == [("1", "A", "mall", None, "ON", "M")]
