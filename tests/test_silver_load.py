@@ -159,3 +159,21 @@ def test_dimension_holds_only_its_columns_and_null_updates_win(spark, lake):
     out = gold.build_dimension(lake, "dim_store", second)
     assert out.columns == list(STORES.dim_columns)
     assert [tuple(r) for r in out.collect()] == [("1", "A", "mall", None, "ON", "M")]
+
+
+def test_a_failing_source_does_not_stop_the_others(spark, lake):
+    from lakeshore.plans.entities import STORES
+    from lakeshore.plans.silver import run_loads
+    good = bronze(spark, sale("1", 1, 1))
+    # A made-up store feed without its landing stamp: the load cannot run.
+    broken = spark.createDataFrame([("s1", "A", "mall")], "store_id string, store_name string, "
+                                                          "store_type string")
+    results = {load.spec.source_name: error for load, error in
+               run_loads(lake, [(SALES, good), (STORES, broken)])}
+    assert results["sales"] is None and results["stores"] is not None
+    marks = {r.source_name for r in lake.control.read().collect()}
+    assert marks == {"sales"}
+    audit = {(r.source_name, r.status) for r in lake.audit.read().collect()}
+    assert ("stores", "Failed") in audit and ("sales", "Success") in audit
+    failed = [r for r in lake.audit.read().collect() if r.status == "Failed"]
+    assert failed[0].error_message
