@@ -40,6 +40,12 @@ def _trim(c: str) -> str:
     return f"trim({c}, ' ')"
 
 
+def _utc(ts: str) -> str:
+    """A TIMESTAMPTZ as naive UTC wall time, so dates, months and years do
+    not depend on the DuckDB session time zone."""
+    return f"timezone('UTC', {ts})"
+
+
 SALES_CLEANSE = f"""
     {_trim('order_id')} AS order_id,
     {_trim('customer_id')} AS customer_id,
@@ -51,7 +57,10 @@ SALES_CLEANSE = f"""
     {_EPOCH.format(c='order_timestamp')}
          WHEN regexp_matches({_trim('order_timestamp')},
               '^[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}([ T][0-9]{{1,2}}:[0-9]{{2}}(:[0-9]{{2}}(\\.[0-9]+)?)?(Z|[+-][0-9]{{2}}:?[0-9]{{2}})?)?$')
-         THEN TRY_CAST({_trim('order_timestamp')} AS TIMESTAMPTZ) END AS order_timestamp,
+         THEN CASE WHEN regexp_matches({_trim('order_timestamp')}, '(Z|[+-][0-9]{{2}}:?[0-9]{{2}})$')
+                   THEN TRY_CAST({_trim('order_timestamp')} AS TIMESTAMPTZ)
+                   ELSE timezone('UTC', TRY_CAST({_trim('order_timestamp')} AS TIMESTAMP)) END
+         END AS order_timestamp,
     channel_type, ingestion_time, ingest_seq, source_file"""
 
 SALES_VALID = """order_id IS NOT NULL AND customer_id IS NOT NULL AND product_id IS NOT NULL
@@ -114,7 +123,8 @@ INVENTORY_CLEANSE = f"""
     lower({_trim('inventory_status')}) AS inventory_status,
     {_EPOCH.format(c='last_restock_date')}
          WHEN regexp_matches({_trim('last_restock_date')}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$')
-         THEN TRY_CAST({_trim('last_restock_date')} AS DATE)::TIMESTAMPTZ END AS last_restock_date,
+         THEN timezone('UTC', CAST(TRY_CAST({_trim('last_restock_date')} AS DATE) AS TIMESTAMP))
+         END AS last_restock_date,
     ingestion_time, ingest_seq, source_file"""
 
 INVENTORY_VALID = """inventory_id IS NOT NULL AND product_id IS NOT NULL AND store_id IS NOT NULL
@@ -183,7 +193,7 @@ def money_ratio(num: str, den: str) -> str:
             f"AS DECIMAL(18,0)) * 0.01 AS DECIMAL(18,2))")
 
 YEARLY_SALES_SQL = f"""
-SELECT CAST(year(order_timestamp) AS INTEGER) AS year, {REVENUE} AS revenue,
+SELECT CAST(year({_utc('order_timestamp')}) AS INTEGER) AS year, {REVENUE} AS revenue,
        count(*) AS order_count
 FROM ({FACT_SQL}) GROUP BY 1"""
 
@@ -220,7 +230,7 @@ SELECT sales_channel, {REVENUE} AS revenue, count(*) AS order_count,
 FROM ({FACT_SQL}) GROUP BY 1"""
 
 MONTHLY_SALES_BY_STORE_SQL = f"""
-SELECT store_id, CAST(date_trunc('month', order_timestamp) AS DATE) AS month,
+SELECT store_id, CAST(date_trunc('month', {_utc('order_timestamp')}) AS DATE) AS month,
        {REVENUE} AS revenue, count(*) AS order_count,
        count(DISTINCT customer_id) AS distinct_customers
 FROM ({FACT_SQL}) GROUP BY 1, 2"""
@@ -403,8 +413,8 @@ CUSTOMER_LIFETIME_VALUE_SQL = f"""
 SELECT customer_id, min(order_timestamp) AS first_order_at, max(order_timestamp) AS last_order_at,
        count(*) AS order_count, {REVENUE} AS revenue,
        {money_ratio(REVENUE, 'count(*)')} AS avg_order_value,
-       CAST(date_diff('day', CAST(min(order_timestamp) AS DATE),
-                      CAST(max(order_timestamp) AS DATE)) AS INTEGER) AS active_days
+       CAST(date_diff('day', CAST(min({_utc('order_timestamp')}) AS DATE),
+                      CAST(max({_utc('order_timestamp')}) AS DATE)) AS INTEGER) AS active_days
 FROM ({FACT_SQL}) WHERE customer_id IS NOT NULL GROUP BY 1"""
 
 NEW_CUSTOMERS_BY_MONTH_SQL = f"""
@@ -414,7 +424,8 @@ SELECT CAST(date_trunc('month', registration_date) AS DATE) AS month,
 FROM ({DIM_CUSTOMER_SQL}) GROUP BY 1"""
 
 REPEAT_CUSTOMER_RATE_SQL = f"""
-WITH b AS (SELECT CAST(year(order_timestamp) AS INTEGER) AS year, customer_id, count(*) AS n
+WITH b AS (SELECT CAST(year({_utc('order_timestamp')}) AS INTEGER) AS year, customer_id,
+                  count(*) AS n
            FROM ({FACT_SQL}) WHERE customer_id IS NOT NULL GROUP BY 1, 2)
 SELECT year, count(*) AS buyers, count(*) FILTER (WHERE n >= 2) AS repeat_buyers,
        CAST(count(*) FILTER (WHERE n >= 2) AS DOUBLE) / count(*) AS repeat_rate
@@ -441,9 +452,9 @@ FROM ({DIM_CUSTOMER_SQL}) d LEFT JOIN t USING (customer_id) LEFT JOIN fav USING
 
 RFM_CUSTOMER_SEGMENTS_SQL = f"""
 WITH f AS (SELECT * FROM ({FACT_SQL}) WHERE customer_id IS NOT NULL),
-a AS (SELECT max(CAST(order_timestamp AS DATE)) AS as_of FROM f),
+a AS (SELECT max(CAST({_utc('order_timestamp')} AS DATE)) AS as_of FROM f),
 c AS (SELECT customer_id,
-             CAST(date_diff('day', max(CAST(order_timestamp AS DATE)), (SELECT as_of FROM a))
+             CAST(date_diff('day', max(CAST({_utc('order_timestamp')} AS DATE)), (SELECT as_of FROM a))
                   AS INTEGER) AS recency_days,
              count(*) AS frequency, {REVENUE} AS monetary FROM f GROUP BY 1),
 n AS (SELECT count(*) AS n FROM c)
@@ -567,7 +578,7 @@ def _keys_sql(keys: list[str]) -> tuple[str, str]:
 
 
 LANDING_VOLUME_BY_DAY_SQL = " UNION ALL ".join(
-    f"""SELECT '{name}' AS source_name, CAST(ingestion_time AS DATE) AS landing_date,
+    f"""SELECT '{name}' AS source_name, CAST({_utc('ingestion_time')} AS DATE) AS landing_date,
         count(*) AS landed_rows,
         count(DISTINCT CASE WHEN NOT ({_keys_sql(keys)[1]}) THEN {_keys_sql(keys)[0]} END)
           AS distinct_keys,
@@ -609,9 +620,9 @@ FROM l WHERE old_price IS NOT NULL AND old_price <> unit_price"""
 MULTI_BATCH_CATCH_UP_SQL = f"""
 WITH inc AS (
   SELECT * REPLACE (trim(order_id, ' ') AS order_id),
-         CASE WHEN date_trunc('day', ingestion_time) = ingestion_time
-              THEN date_trunc('day', ingestion_time)
-              ELSE date_trunc('day', ingestion_time) + INTERVAL 1 DAY END AS batch_end
+         CASE WHEN date_trunc('day', {_utc('ingestion_time')}) = {_utc('ingestion_time')}
+              THEN date_trunc('day', {_utc('ingestion_time')})
+              ELSE date_trunc('day', {_utc('ingestion_time')}) + INTERVAL 1 DAY END AS batch_end
   FROM bronze_sales WHERE ingestion_time > {_mark('sales')}),
 winners AS (
   SELECT * FROM (
@@ -659,7 +670,7 @@ SELECT r.source_name, r.rule_name, count(*) AS rejected_rows, t.judged_rows,
 FROM r JOIN t USING (source_name) GROUP BY r.source_name, r.rule_name, t.judged_rows"""
 
 DAILY_SALES_SQL = f"""
-SELECT CAST(order_timestamp AS DATE) AS order_date, {REVENUE} AS revenue,
+SELECT CAST({_utc('order_timestamp')} AS DATE) AS order_date, {REVENUE} AS revenue,
        count(*) AS order_count, count(DISTINCT customer_id) AS buyers
 FROM ({FACT_SQL}) GROUP BY 1"""
 
