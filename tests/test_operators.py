@@ -134,3 +134,21 @@ def test_next_event_after_matches_brute_force(spark):
         later = [et for ek, et in events if ek == k and et > t]
         want = min(later).replace(tzinfo=None) if later else None
         assert got[i] == want, (i, k, t)
+
+
+def test_rejected_by_difference_is_distinct_and_null_safe(spark):
+    from lakeshore.operators.setops import rejected_by_difference
+    rows = spark.createDataFrame([(1, None), (1, None), (2, "b"), (3, "c")], "k int, v string")
+    valid = spark.createDataFrame([(2, "b"), (None, None)], "k int, v string")
+    out = sorted(map(tuple, rejected_by_difference(rows, valid).collect()))
+    assert out == [(1, None), (3, "c")]
+    assert rejected_by_difference(rows, rows).count() == 0
+
+
+def test_read_control_filters_a_parquet_history(spark, tmp_path):
+    from lakeshore.sources.tables import read_control
+    path = str(tmp_path / "control")
+    spark.createDataFrame([("sales", "p1"), ("stores", "p2"), ("sales", "p3")],
+                          "source_name string, pipeline_name string").write.parquet(path)
+    got = sorted(r.pipeline_name for r in read_control(spark, path, source_name="sales").collect())
+    assert got == ["p1", "p3"]
