@@ -216,7 +216,8 @@ class ByteBpe:
             encode = encoder_of(ranks.value).encode
             return lists(encode(t.as_py() or "") for t in texts)
 
-        return ids(text)
+        # Else a plan that uses the ids twice would compute them twice.
+        return ids.asNondeterministic()(text)
 
     def decode(self, ids: Column) -> Column:
         """The bytes that the ids stand for."""
