@@ -147,7 +147,7 @@ def price_from_text(c: Column | str, prefix: str = PRICE_PREFIX) -> Column:
     """Remove every ``prefix``; the untrimmed rest must consist of digits and
     dots only and read as a double, else NULL."""
     rest = F.replace(_c(c).cast("string"), F.lit(prefix), F.lit(""))
-    return F.when(rest.rlike(r"^[0-9.]+$"), rest.try_cast("double"))
+    return F.when(rest.rlike(r"^[0-9.]+\z"), rest.try_cast("double"))
 
 
 def int_or_null(c: Column | str) -> Column:
@@ -166,9 +166,10 @@ def _epoch_or(text: Column, otherwise: Column) -> Column:
 def epoch_or_timestamp(c: Column | str) -> Column:
     """Epoch milliseconds if the text is a whole integer (NULL outside years
     1 to 9999), else the trimmed text read as an ISO date or date-time with
-    offsets converted to UTC, else NULL."""
-    text = _c(c).cast("string")
-    return _epoch_or(text, F.try_to_timestamp(F.trim(text)))
+    offsets converted to UTC, else NULL.  A time without a date is NULL too."""
+    text = F.trim(_c(c).cast("string"))
+    dated = F.when(text.rlike(r"^\d{4}-"), text)
+    return _epoch_or(_c(c).cast("string"), F.try_to_timestamp(dated))
 
 
 def epoch_or_date(c: Column | str, fmt: str = "yyyy-MM-dd") -> Column:
@@ -181,5 +182,6 @@ def epoch_or_date(c: Column | str, fmt: str = "yyyy-MM-dd") -> Column:
 
 def money(c: Column | str) -> Column:
     """An amount as ``decimal(18,2)``, rounded half up: the unit every revenue
-    figure sums in, so totals do not depend on the order rows are added."""
-    return _c(c).try_cast("decimal(18,2)")
+    figure sums in, so totals do not depend on the order rows are added.  An
+    amount that does not fit stops the job instead of missing from its total."""
+    return _c(c).cast("decimal(18,2)")

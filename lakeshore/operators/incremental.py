@@ -84,7 +84,8 @@ def keep_latest(
         # (96 bits), which merges only exact copies; the count then restores
         # every occurrence.  Rows with a key get NULL hashes and group by key.
         null_key = any_null(keys)
-        every = [F.col(c) for c in cols]
+        # Hashes skip NULLs, so their positions are hashed too.
+        every = [F.col(c) for c in cols] + [F.col(c).isNull() for c in cols]
         grouped = (df.groupBy(*[F.col(k) for k in keys],
                               F.when(null_key, F.xxhash64(*every)).alias("_h1"),
                               F.when(null_key, F.hash(*every)).alias("_h2"))

@@ -64,7 +64,7 @@ def run_catch_up(lake: Lakehouse, spec: EntitySpec, bronze: DataFrame,
     """Catch ``spec``'s silver table up from ``mark``; returns the silver
     table.  Writes silver, every batch's quarantine partition, then one
     control row per batch."""
-    judged = lake.stage(spec.source_name, f"catch-up-{mark:%Y%m%d%H%M%S%f}", "days",
+    judged = lake.stage(spec.source_name, f"catch-up-{mark:%Y%m%d%H%M%S%f}", new_run_id(),
                         judged_by_day(since_watermark(bronze, mark), spec))
     name = f"silver_{spec.source_name}"
     target = lake.read_table(name)

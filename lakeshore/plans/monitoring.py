@@ -78,10 +78,12 @@ def late_rows_skipped(feeds: Mapping[str, DataFrame], control: DataFrame,
 
 
 def watermark_lag(feeds: Mapping[str, DataFrame], control: DataFrame) -> DataFrame:
-    rows = _with_marks(_landing(feeds), control, list(feeds))
-    per = (rows.groupBy("source_name", "current_mark")
-           .agg(F.max("ingestion_time").alias("newest_ingestion_time"),
-                F.count_if(F.col("ingestion_time") > F.col("current_mark")).alias("waiting_rows")))
+    """One row per source, also for a feed that has no rows yet."""
+    landed = (_with_marks(_landing(feeds), control, list(feeds)).groupBy("source_name")
+              .agg(F.max("ingestion_time").alias("newest_ingestion_time"),
+                   F.count_if(F.col("ingestion_time") > F.col("current_mark")).alias("waiting")))
+    per = effective_marks(control, list(feeds)).join(landed, "source_name", "left").withColumn(
+        "waiting_rows", F.coalesce("waiting", F.lit(0)))
     lag = (F.unix_micros("newest_ingestion_time") - F.unix_micros("current_mark")) / F.lit(3.6e9)
     return per.select("source_name", "current_mark", "newest_ingestion_time", "waiting_rows",
                       F.greatest(lag, F.lit(0.0)).cast("double").alias("lag_hours"))

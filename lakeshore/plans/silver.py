@@ -34,7 +34,9 @@ from lakeshore.sources.store import Lakehouse, from_micros, new_run_id, utc_now
 
 
 def trim_keys(df: DataFrame, spec: EntitySpec) -> DataFrame:
-    return df.withColumns({k: spec.cleansers[k](F.col(k)) for k in spec.keys})
+    """Trim the keys in place; their text as it landed stays as ``raw_<key>``."""
+    raw = {f"raw_{k}": F.col(k) for k in spec.keys if k in spec.raw_columns}
+    return df.withColumns(raw).withColumns({k: spec.cleansers[k](F.col(k)) for k in spec.keys})
 
 
 def cleanse(df: DataFrame, spec: EntitySpec) -> DataFrame:
@@ -44,15 +46,19 @@ def cleanse(df: DataFrame, spec: EntitySpec) -> DataFrame:
 
 
 def silver_order(df: DataFrame, spec: EntitySpec, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Silver column order, then columns the spec does not name."""
+    """Silver column order, then columns the spec does not name.  Only the
+    load's own helper columns are left out, by their exact names."""
+    helpers = {f"raw_{c}" for c in spec.raw_columns} | {REASONS, VERSIONS, "is_valid"}
     named = [c for c in spec.silver_columns if c in df.columns]
-    others = [c for c in df.columns if c not in named and c not in extra
-              and not c.startswith("raw_") and c not in (REASONS, VERSIONS, "is_valid")]
+    others = [c for c in df.columns if c not in named and c not in extra and c not in helpers]
     return df.select(*named, *others, *[c for c in extra if c in df.columns])
 
 
 def raw_copies(df: DataFrame, spec: EntitySpec) -> DataFrame:
-    return df.withColumns({f"raw_{c}": F.col(c) for c in spec.raw_columns if c in df.columns})
+    """Keep the text of each column that will be cleansed; the keys' text was
+    kept when they were trimmed."""
+    return df.withColumns({f"raw_{c}": F.col(c) for c in spec.raw_columns if c in df.columns
+                           and not (c in spec.keys and f"raw_{c}" in df.columns)})
 
 
 def judge(df: DataFrame, spec: EntitySpec) -> DataFrame:
@@ -102,7 +108,10 @@ def silver_table(bronze: DataFrame, spec: EntitySpec, mark: dt.datetime | None =
     pruned to what they and the rules need before the dedup shuffle."""
     if columns is not None:
         bronze = bronze.select(*needed_columns(bronze, spec, columns))
-    silver = valid_rows(judged_increment(since_watermark(bronze, mark), spec), spec)
+    # Rows without a key are never valid, so they are dropped before the dedup,
+    # which then groups by the key alone and leaves rows where joins want them.
+    latest = keep_latest(trim_keys(since_watermark(bronze, mark), spec), spec.keys)
+    silver = valid_rows(judge(latest, spec), spec)
     return silver if columns is None else silver.select(*[c for c in columns
                                                           if c in silver.columns])
 
@@ -139,7 +148,7 @@ class SilverLoad:
 
     lake: Lakehouse
     spec: EntitySpec
-    bronze: DataFrame
+    bronze: DataFrame | None
     run_id: str = field(default_factory=new_run_id)
     mark: dt.datetime | None = None
     upper: dt.datetime | None = None
@@ -217,8 +226,8 @@ class SilverLoad:
         self.audit("Failed", error=error)
 
     def run(self) -> LoadCounts:
-        self.start()
         try:
+            self.start()
             self.stage()
             self.write_silver()
             self.write_quarantine()

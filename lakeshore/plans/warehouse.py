@@ -49,10 +49,10 @@ def staged_export(lake: Lakehouse, spec: EntitySpec, bronze_path: str,
                   mark: dt.datetime | None = None) -> DataFrame:
     """Run the warehouse route for ``spec``; returns the typed export."""
     mapping = EXPORTS[spec.source_name]
-    staging = reload_staging(lake, spec.source_name, bronze_path)
-    load = SilverLoad(lake, spec, staging, mark=mark)
-    load.start()
+    load = SilverLoad(lake, spec, None, mark=mark)
     try:
+        load.start()
+        load.bronze = reload_staging(lake, spec.source_name, bronze_path)
         load.stage()
         silver = load.write_silver()
         load.write_quarantine()

@@ -12,6 +12,7 @@ newest existing stamp.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,9 +27,10 @@ def landing_file(feed: str, day: dt.datetime, tag: str) -> str:
 
 
 def land_bronze(spark: SparkSession, extract: DataFrame, bronze_path: str, feed: str,
-                ingested_at: dt.datetime | None = None, tag: str = "p000_0") -> DataFrame:
+                ingested_at: dt.datetime | None = None, tag: str | None = None) -> DataFrame:
     """Append ``extract`` to the feed's bronze folder with landing columns,
-    and return the landed rows as read back."""
+    and return the landed rows as read back.  Every landing has a file name of
+    its own, also the second of a day, unless ``tag`` names it."""
     business = [c for c in extract.columns if c not in LANDING]
     existing = read_optional(spark, bronze_path, extract.select(
         *business, F.lit(None).cast("timestamp").alias("ingestion_time"),
@@ -41,7 +43,7 @@ def land_bronze(spark: SparkSession, extract: DataFrame, bronze_path: str, feed:
     if newest is not None and stamp <= newest:
         stamp = newest + dt.timedelta(microseconds=1)
     first_seq = (top.s + 1) if top.s is not None else 0
-    path = landing_file(feed, stamp, tag)
+    path = landing_file(feed, stamp, tag or uuid.uuid4().hex[:12])
     # Landing order: unique and increasing within the landing (partition
     # index in the high bits), offset past every earlier landing; no task
     # ever needs to see the whole extract.

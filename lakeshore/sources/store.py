@@ -220,10 +220,10 @@ class Lakehouse:
 
     def write_quarantine(self, source: str, rejected: DataFrame, batch_id: str) -> None:
         """Replace the quarantine partition of ``batch_id``; other batches stay.
-        A retry of the same batch therefore replaces its own rejects."""
-        (rejected.withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(self.quarantine_path(source)))
+        A retry of the same batch therefore replaces its own rejects, and one
+        that rejects nothing leaves none."""
+        rejected.drop("batch_id").write.mode("overwrite").parquet(
+            f"{self.quarantine_path(source)}/batch_id={batch_id}")
 
     def write_quarantine_batches(self, source: str, rejected: DataFrame,
                                  keys: Sequence[str]) -> None:

@@ -3,9 +3,10 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakeshore.plans.entities import INVENTORY, SALES
-from lakeshore.plans.silver import SilverLoad
+from lakeshore.plans.silver import SilverLoad, judged_increment, rejected_rows
 from lakeshore.sources.store import Lakehouse
 
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
@@ -177,3 +178,22 @@ def test_a_failing_source_does_not_stop_the_others(spark, lake):
     assert ("stores", "Failed") in audit and ("sales", "Success") in audit
     failed = [r for r in lake.audit.read().collect() if r.status == "Failed"]
     assert failed[0].error_message
+
+
+def test_raw_text_survives_and_an_empty_retry_empties_its_batch(spark, lake_root):
+    rows = [(" 7 ", "1", "1", "1", "bad", "note", dt.datetime(2024, 1, 1), 1, "f")]
+    columns = ("order_id string, customer_id string, product_id string, store_id string, "
+               "order_amount string, raw_payload string, ingestion_time timestamp, "
+               "ingest_seq bigint, source_file string")
+    bronze = (spark.createDataFrame(rows, columns)
+              .withColumn("sales_channel", F.lit("web")).withColumn("order_timestamp", F.lit("12:30"))
+              .withColumn("channel_type", F.lit(None).cast("string")))
+    judged = judged_increment(bronze, SALES)
+    row = rejected_rows(judged, SALES).first()
+    assert (row.order_id, row.raw_order_id, row.raw_payload) == ("7", " 7 ", "note")
+    assert row.order_timestamp is None
+    lake = Lakehouse(spark, lake_root)
+    lake.write_quarantine("sales", rejected_rows(judged, SALES), "b")
+    assert lake.read_quarantine("sales").count() == 1
+    lake.write_quarantine("sales", rejected_rows(judged, SALES).limit(0), "b")
+    assert lake.read_quarantine("sales").count() == 0
