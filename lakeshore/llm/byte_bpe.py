@@ -28,6 +28,7 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
 find_pieces = regex.compile(SPLIT_PATTERN).findall
 #: Entries after which a worker's memory of pieces or token pairs starts anew.
 CACHE_ENTRIES = 300_000
+CACHED_PIECES = 600_000
 SHARED_BYTES = 6
 CACHED_CHARS = 64
 NEVER = 1 << 62
@@ -150,7 +151,7 @@ class PrefixEncoder:
         for piece in find_pieces(text):
             found = known.get(piece)
             if found is None:
-                if len(known) >= CACHE_ENTRIES:
+                if len(known) >= CACHED_PIECES:
                     known.clear()
                 found = self.read_ids(self.table(piece.encode()))
                 if len(piece) <= CACHED_CHARS:
