@@ -15,6 +15,8 @@ from __future__ import annotations
 import base64
 import functools
 import os
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +27,10 @@ from pyspark.sql import functions as F
 #: How the vocabulary's authors cut text into pieces before merging bytes.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
-find_pieces = regex.compile(SPLIT_PATTERN).findall
+#: The same cuts, found faster: only a piece that starts with an apostrophe can be
+#: a contraction, so letters and digits are tried first.
+find_pieces = regex.compile(r" ?\p{L}+| ?\p{N}+|'(?:[stmd]|re|ve|ll)| ?[^\s\p{L}\p{N}]+"
+                            r"|\s+(?!\S)|\s+").findall
 #: Entries after which a worker's memory of pieces or token pairs starts anew.
 CACHE_ENTRIES = 300_000
 CACHED_PIECES = 600_000
@@ -34,6 +39,22 @@ CACHED_CHARS = 64
 NEVER = 1 << 62
 
 
+class PieceIds(dict):
+    """The ids of pieces met before; a new piece is encoded when it is looked up."""
+
+    def __init__(self, encode_piece: Callable[[bytes], list[int]]):
+        super().__init__()
+        self.encode_piece = encode_piece
+
+    def __missing__(self, piece: str) -> list[int]:
+        if len(self) >= CACHED_PIECES:
+            self.clear()
+        ids = self.encode_piece(piece.encode())
+        if len(piece) <= CACHED_CHARS:
+            self[piece] = ids
+        return ids
+
+
 class PrefixEncoder:
     """Encodes with a vocabulary given as {token bytes: rank}; ranks are the ids."""
 
@@ -43,7 +64,7 @@ class PrefixEncoder:
         self.longest = max(map(len, ranks))
         self._edges: dict[int, tuple[list[int], list[int]]] = {}
         self._fits: dict[tuple[int, int], bool] = {}
-        self._pieces: dict[str, list[int]] = {}
+        self._pieces = PieceIds(lambda piece: self.read_ids(self.table(piece)))
         self._heads: dict[bytes, list[int]] = {}
 
     def merge(self, piece: bytes) -> list[int]:
@@ -147,17 +168,7 @@ class PrefixEncoder:
 
     def encode(self, text: str) -> list[int]:
         """The ids of a whole text; pieces met before are looked up."""
-        known, ids = self._pieces, []
-        for piece in find_pieces(text):
-            found = known.get(piece)
-            if found is None:
-                if len(known) >= CACHED_PIECES:
-                    known.clear()
-                found = self.read_ids(self.table(piece.encode()))
-                if len(piece) <= CACHED_CHARS:
-                    known[piece] = found
-            ids += found
-        return ids
+        return list(chain.from_iterable(map(self._pieces.__getitem__, find_pieces(text))))
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
@@ -227,7 +238,7 @@ class ByteBpe:
         @F.arrow_udf("binary")
         def decoded(lists_of_ids: pa.Array) -> pa.Array:
             decode = encoder_of(ranks.value).decode
-            return pa.array([decode(i.as_py() or []) for i in lists_of_ids], pa.binary())
+            return pa.array([decode(ids) for ids in rows_of(lists_of_ids)], pa.binary())
 
         return decoded(ids)
 
@@ -250,8 +261,8 @@ class ByteBpe:
         @F.arrow_udf("array<int>")
         def table(texts: pa.Array, tables: pa.Array, new_texts: pa.Array) -> pa.Array:
             update = encoder_of(ranks.value).update
-            return lists(update(t.as_py() or "", x.as_py() or [], n.as_py() or "")
-                         for t, x, n in zip(texts, tables, new_texts, strict=True))
+            return lists(update(t.as_py() or "", x, n.as_py() or "")
+                         for t, x, n in zip(texts, rows_of(tables), new_texts, strict=True))
 
         return table(text, last, new_text)
 
@@ -262,12 +273,17 @@ class ByteBpe:
         @F.arrow_udf("array<int>")
         def ids(tables: pa.Array) -> pa.Array:
             read_ids = encoder_of(ranks.value).read_ids
-            return lists(read_ids(t.as_py() or []) for t in tables)
+            return lists(read_ids(table) for table in rows_of(tables))
 
         return ids(last)
 
 
-def lists(rows) -> pa.ListArray:
+def rows_of(numbers: pa.ListArray) -> Iterator[list[int]]:
+    """The rows of an Arrow list column, NULL as an empty one."""
+    return ([] if row.values is None else row.values.to_numpy().tolist() for row in numbers)
+
+
+def lists(rows: Iterable[list[int]]) -> pa.ListArray:
     """An Arrow list column, without a Python object per number kept around."""
     arrays = [np.array(row, np.int32) for row in rows]
     ends = np.cumsum([0, *map(len, arrays)])
