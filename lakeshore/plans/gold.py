@@ -113,6 +113,14 @@ def build_dimension(lake: Lakehouse, name: str, silver: DataFrame) -> DataFrame:
     return lake.export(name, lake.read_table(name))
 
 
+def refresh_gold(lake: Lakehouse) -> dict[str, DataFrame]:
+    """Bring the whole star schema up to date with the stored silver tables and
+    return its stored tables by name.  Bronze is not read again."""
+    tables = {name: build_dimension(lake, name, lake.read_table(f"silver_{spec.source_name}"))
+              for name, spec in DIMENSION_SPECS.items()}
+    return {**tables, "fact_sales": build_fact(lake, lake.read_table("silver_sales"))}
+
+
 def build_fact(lake: Lakehouse, silver_sales: DataFrame) -> DataFrame:
     """Rebuild the fact in full, making sure the three dimensions exist (empty
     if no dimension job has run yet), and replace its extract."""

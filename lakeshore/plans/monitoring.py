@@ -68,13 +68,16 @@ def late_rows_skipped(feeds: Mapping[str, DataFrame], control: DataFrame,
     """Rows at or below their source's mark in files no load recorded."""
     loaded = ledger.select("source_name", F.col("file_path").alias("source_file")).distinct()
     rows = _with_marks(_landing(feeds), control, list(feeds))
-    late = (rows.where(F.col("ingestion_time") <= F.col("current_mark"))
-            .join(loaded, ["source_name", "source_file"], "left_anti"))
-    return (late.groupBy("source_name")
-            .agg(F.count(F.lit(1)).alias("late_rows"),
-                 F.countDistinct("source_file").alias("late_files"),
-                 F.min("ingestion_time").alias("oldest_ingestion_time"),
-                 F.max("ingestion_time").alias("newest_ingestion_time")))
+    # Most of bronze is at or below the mark, so files are summed up first.
+    files = (rows.where(F.col("ingestion_time") <= F.col("current_mark"))
+             .groupBy("source_name", "source_file")
+             .agg(F.count(F.lit(1)).alias("rows"), F.min("ingestion_time").alias("oldest"),
+                  F.max("ingestion_time").alias("newest")))
+    return (files.join(loaded, ["source_name", "source_file"], "left_anti")
+            .groupBy("source_name")
+            .agg(F.sum("rows").alias("late_rows"), F.count("source_file").alias("late_files"),
+                 F.min("oldest").alias("oldest_ingestion_time"),
+                 F.max("newest").alias("newest_ingestion_time")))
 
 
 def watermark_lag(feeds: Mapping[str, DataFrame], control: DataFrame) -> DataFrame:

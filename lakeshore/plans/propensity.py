@@ -18,6 +18,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeshore.session import materialize
+
 FEATURES = ("order_count", "revenue", "avg_order_value", "active_days", "distinct_stores",
             "distinct_products", "online_share", "days_since_last")
 HOLDOUT_PERCENT = 20
@@ -56,8 +58,10 @@ class PropensityModel:
 
 
 def fit_propensity(fact: DataFrame, dim_customer: DataFrame) -> PropensityModel:
-    features = customer_features(fact).join(
-        dim_customer.select("customer_id", "is_loyalty_member"), "customer_id", "left")
+    # Stored once: fitting, checking and scoring all read these rows.
+    features = materialize(customer_features(fact).join(
+        dim_customer.select("customer_id", "is_loyalty_member"), "customer_id", "left"),
+        "propensity-features")
     labelled = (features.where(F.col("is_loyalty_member").isNotNull())
                 .withColumn("label", F.col("is_loyalty_member").cast("double")))
     train = labelled.where(~is_holdout())

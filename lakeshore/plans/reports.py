@@ -10,6 +10,7 @@ the web shop) is pre-reduced in every task.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -51,6 +52,18 @@ def daily_sales(fact: DataFrame) -> DataFrame:
                  F.countDistinct("customer_id").alias("buyers")))
 
 
+def per_customer(fact: DataFrame) -> DataFrame:
+    """Sales summed up before they meet the customers, so that a customer with
+    very many sales (the guest) is one row in the join."""
+    return fact.groupBy("customer_id").agg(F.sum(money("order_amount")).alias("_revenue"),
+                                           F.count(F.lit(1)).alias("_orders"))
+
+
+def totals() -> list[Column]:
+    """Revenue and orders of rows that :func:`per_customer` made."""
+    return [F.sum("_revenue").cast(MONEY).alias("revenue"), F.sum("_orders").alias("order_count")]
+
+
 def sales_by_province(fact: DataFrame, dim_store: DataFrame) -> DataFrame:
     """Per store province, standardised like customer provinces; unmatched
     sales and NULL provinces form one NULL group."""
@@ -61,9 +74,8 @@ def sales_by_province(fact: DataFrame, dim_store: DataFrame) -> DataFrame:
 
 
 def sales_by_customer_province(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
-    joined = lookup(fact, dim_customer, ["customer_id"], ["province"])
-    grouped = (joined.groupBy("province")
-               .agg(revenue().alias("revenue"), F.count(F.lit(1)).alias("order_count")))
+    joined = lookup(per_customer(fact), dim_customer, ["customer_id"], ["province"])
+    grouped = joined.groupBy("province").agg(*totals())
     return with_share(grouped)
 
 
@@ -74,9 +86,13 @@ def _top(fact: DataFrame, dim: DataFrame, key: str, name: str, k: int) -> DataFr
     top = per_key.orderBy(F.col("revenue").desc(), F.col(key).asc()).limit(k)
     ranked = top.withColumn("rank", F.row_number().over(
         Window.orderBy(F.col("revenue").desc(), F.col(key).asc())).cast("int"))
-    # At most k rows: broadcasting them is bounded by k.
-    named = dim.select(key, name).join(F.broadcast(ranked), key, "right")
-    return named.select("rank", key, name, "revenue", "order_count")
+    # At most k rows: broadcasting them is bounded by k, and the dimension stays
+    # where it is.  Rows without a name are added back from the ranking itself.
+    columns = ["rank", key, "revenue", "order_count"]
+    named = dim.select(key, name).join(F.broadcast(ranked), key).select(*columns, name)
+    unnamed = ranked.select(*columns, F.lit(None).cast("string").alias(name))
+    return (named.unionByName(unnamed).groupBy(*columns).agg(F.max(name).alias(name))
+            .select("rank", key, name, "revenue", "order_count"))
 
 
 def top_customers(fact: DataFrame, dim_customer: DataFrame, k: int = 10) -> DataFrame:
@@ -108,10 +124,9 @@ def revenue_by_category_brand(fact: DataFrame, dim_product: DataFrame) -> DataFr
 
 
 def loyalty_revenue_split(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
-    joined = lookup(fact, dim_customer, ["customer_id"], ["is_loyalty_member"])
+    joined = lookup(per_customer(fact), dim_customer, ["customer_id"], ["is_loyalty_member"])
     grouped = (joined.groupBy("is_loyalty_member")
-               .agg(F.countDistinct("customer_id").alias("buyers"),
-                    revenue().alias("revenue"), F.count(F.lit(1)).alias("order_count")))
+               .agg(F.count("customer_id").alias("buyers"), *totals()))
     return with_share(grouped).select("is_loyalty_member", "buyers", "revenue",
                                       "order_count", "revenue_share")
 
@@ -252,3 +267,16 @@ def inventory_status_conflicts(inventory: DataFrame) -> DataFrame:
                 | (status.isin("in_stock", "low") & (qty == 0)))
     return inventory.where(conflict).select(
         "product_id", "store_id", "available_quantity", "inventory_status", "ingestion_time")
+
+
+def dashboard(fact_sales: DataFrame, dim_customer: DataFrame, dim_store: DataFrame,
+              **others: DataFrame) -> DataFrame:
+    """The four dashboard reports in one table: ``report``, ``item`` (the group's
+    name or id), ``revenue`` and ``order_count``."""
+    parts = {"sales_by_province": (sales_by_province(fact_sales, dim_store), "province"),
+             "top_customers": (top_customers(fact_sales, dim_customer), "customer_id"),
+             "top_stores": (top_stores(fact_sales, dim_store), "store_id"),
+             "yearly_sales": (yearly_sales(fact_sales), "year")}
+    return reduce(DataFrame.unionByName, [
+        rows.select(F.lit(name).alias("report"), F.col(item).cast("string").alias("item"),
+                    "revenue", "order_count") for name, (rows, item) in parts.items()])

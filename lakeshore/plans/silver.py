@@ -177,14 +177,17 @@ class SilverLoad:
         if self.batch_id is None:
             self.batch_id = batch_id_for(self.spec, self.mark)
 
+    def increment(self) -> DataFrame:
+        """The bronze rows that this run loads."""
+        rows = since_watermark(self.bronze, self.mark)
+        return rows if self.upper is None else rows.where(
+            F.col("ingestion_time") <= mark_literal(self.upper))
+
     def stage(self) -> DataFrame:
         """Judge the increment once and materialise it; counts, silver,
         quarantine and the new mark all come from these rows."""
-        increment = since_watermark(self.bronze, self.mark)
-        if self.upper is not None:
-            increment = increment.where(F.col("ingestion_time") <= mark_literal(self.upper))
         self.staged = self.lake.stage(self.spec.source_name, self.batch_id, self.run_id,
-                                      judged_increment(increment, self.spec))
+                                      judged_increment(self.increment(), self.spec))
         row = self.staged.agg(
             F.coalesce(F.sum(VERSIONS), F.lit(0)).alias("rows_read"),
             F.count(F.lit(1)).alias("rows_after_dedup"),
@@ -222,6 +225,22 @@ class SilverLoad:
             self.lake.control.read(), {self.spec.source_name: self.counts.new_mark},
             run_ids={self.spec.source_name: self.run_id}))
 
+    def record_files(self) -> None:
+        """Note the files that the loaded rows came from in the ledger, so that
+        file tracking no longer lists them."""
+        if "source_file" not in self.bronze.columns:
+            return
+        files = (self.increment().where(F.col("source_file").isNotNull())
+                 .groupBy(F.col("source_file").alias("file_path"))
+                 .agg(F.count(F.lit(1)).alias("row_count"),
+                      F.max("ingestion_time").alias("last_ingestion_time"))
+                 .withColumns({"source_name": F.lit(self.spec.source_name),
+                               "file_size": F.lit(None).cast("bigint"),
+                               "modified_at": F.lit(None).cast("timestamp"),
+                               "run_id": F.lit(self.run_id),
+                               "loaded_at": F.lit(utc_now()).cast("timestamp")}))
+        self.lake.ledger.append(files)
+
     def fail(self, error: str) -> None:
         self.audit("Failed", error=error)
 
@@ -232,6 +251,7 @@ class SilverLoad:
             self.write_silver()
             self.write_quarantine()
             self.commit_mark()
+            self.record_files()
         except Exception as exc:
             self.fail(f"{type(exc).__name__}: {exc}")
             raise

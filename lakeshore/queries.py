@@ -324,6 +324,18 @@ def orphan_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- reports ----------------------------------------------------------------------
 
+def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load silver once, refresh gold from it, and answer the four dashboard
+    reports from the stored tables: one row per report and group."""
+    ts = tables(spark, tables_dir)
+    lake = Lakehouse(spark, session.run_folder(spark, "dashboard"))
+    for _, error in run_loads(lake, [(spec, ts.read(spec.bronze_table))
+                                     for spec in (CUSTOMERS, PRODUCTS, STORES, SALES)]):
+        if error is not None:
+            raise error
+    return reports.dashboard(**gold.refresh_gold(lake))
+
+
 def sales_by_province(spark: SparkSession, tables_dir: str) -> DataFrame:
     ts = tables(spark, tables_dir)
     return reports.sales_by_province(_fact(ts), _dims(ts)[2])

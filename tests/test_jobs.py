@@ -206,3 +206,16 @@ def test_landing_round_trip_keeps_every_row(spark):
     assert landed.select(*business).exceptAll(src).count() == 0
     assert landed.select("ingest_seq").distinct().count() == landed.count()
     assert landed.select("source_file").distinct().count() == 1
+
+
+def test_dashboard_from_stored_gold_equals_the_reports_from_bronze(spark):
+    refreshed = Q.dashboard_refresh(spark, SF)
+    assert not any("bronze_" in path for path in refreshed.inputFiles())
+    got = {(r.report, r.item): (r.revenue, r.order_count) for r in refreshed.collect()}
+    expected = {}
+    for name, item in (("sales_by_province", "province"), ("top_customers", "customer_id"),
+                       ("top_stores", "store_id"), ("yearly_sales", "year")):
+        for r in getattr(Q, name)(spark, SF).collect():
+            key = None if r[item] is None else str(r[item])
+            expected[name, key] = r.revenue, r.order_count
+    assert got == expected

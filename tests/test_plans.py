@@ -62,3 +62,13 @@ def test_dedup_aggregates_before_the_shuffle(spark):
 def test_top_k_is_a_per_partition_top_k(spark):
     text = plan(Q.top_customers(spark, SF))
     assert "TakeOrderedAndProject" in text
+
+
+def test_top_k_never_shuffles_the_dimension(spark):
+    # Without automatic broadcasts, only the k ranked rows may travel.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan(Q.top_customers(spark, SF))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text

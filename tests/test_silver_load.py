@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeshore.plans.entities import INVENTORY, SALES
+from lakeshore.plans.monitoring import track_files
 from lakeshore.plans.silver import SilverLoad, judged_increment, rejected_rows
 from lakeshore.sources.store import Lakehouse
 
@@ -197,3 +198,15 @@ def test_raw_text_survives_and_an_empty_retry_empties_its_batch(spark, lake_root
     assert lake.read_quarantine("sales").count() == 1
     lake.write_quarantine("sales", rejected_rows(judged, SALES).limit(0), "b")
     assert lake.read_quarantine("sales").count() == 0
+
+
+def test_a_load_records_its_files_once_it_succeeded(spark, lake, monkeypatch):
+    feed = {"sales": bronze(spark, sale("1", 1, 1), sale("2", 2, 2))}
+    broken = SilverLoad(lake, SALES, feed["sales"])
+    monkeypatch.setattr(broken, "write_quarantine", lambda: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        broken.run()
+    assert track_files(feed, lake.ledger.read()).count() == 1
+    SilverLoad(lake, SALES, feed["sales"]).run()
+    assert track_files(feed, lake.ledger.read()).count() == 0
+    assert [r.row_count for r in lake.ledger.read().collect()] == [2]
