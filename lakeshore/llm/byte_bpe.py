@@ -33,7 +33,6 @@ find_pieces = regex.compile(r" ?\p{L}+| ?\p{N}+|'(?:[stmd]|re|ve|ll)| ?[^\s\p{L}
                             r"|\s+(?!\S)|\s+").findall
 #: Entries after which a worker's memory of pieces or token pairs starts anew.
 CACHE_ENTRIES = 300_000
-CACHED_PIECES = 600_000
 SHARED_BYTES = 6
 CACHED_CHARS = 64
 NEVER = 1 << 62
@@ -47,7 +46,7 @@ class PieceIds(dict):
         self.encode_piece = encode_piece
 
     def __missing__(self, piece: str) -> list[int]:
-        if len(self) >= CACHED_PIECES:
+        if len(self) >= CACHE_ENTRIES:
             self.clear()
         ids = self.encode_piece(piece.encode())
         if len(piece) <= CACHED_CHARS:
