@@ -23,7 +23,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Remove chunks of lines that an earlier document holds; documents stay,
+    """Remove runs of lines that an earlier document holds; documents stay,
     even those of which nothing is left."""
     return line_chunks.clean_documents(docs)
 

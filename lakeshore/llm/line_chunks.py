@@ -1,13 +1,12 @@
-"""Line deduplication by content-defined chunks.
+"""Line deduplication by pairs of neighbouring lines.
 
-Texts are cut into chunks of lines where a rolling hash over the hashes of two
-lines ends in zeros, so the cuts depend on the lines around them alone and meet
-again after lines were added or removed.  A chunk of several lines that occurs
-anywhere before is removed, after its text was compared with the first one.
+A run of several lines that occurs anywhere before is removed, wherever it begins
+and ends: each line is looked up together with the one before it, and both go if
+the same two lines stand together earlier.  A single line that repeats between
+others stays.  Blank lines are not compared; they go with the line before them.
 
-Only hashes are grouped over the whole corpus.  Text is moved for the chunks
-whose hash repeats, and once more for all documents to remove what was found.
-Everything is a DataFrame expression.
+Only hashes leave the documents, two of 64 bits for each pair, so a false match is
+out of the question for any corpus.  Everything is a DataFrame expression.
 """
 
 from __future__ import annotations
@@ -17,9 +16,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeshore.session import materialize
+from lakeshore.llm.words import SPACES
 
-MEAN_LINES = 4
+#: A line end before a line that is not blank.
+LINE_START = r"\n(?=[\x20\x09\x0B-\x0D]*[^\x20\x09-\x0D])"
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -27,28 +27,32 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def chunks_of(text: Column) -> Column:
-    """The text as an array of (lines, text): ``lines`` counts those that are
-    not blank, and the chunks joined by line ends are the text again."""
-    def cut(lines: Column, codes: Column, ends: Column) -> Column:
-        return F.transform(ends, lambda end, k: let(
-            F.coalesce(F.get(ends, k - 1), F.lit(0)),
-            lambda start: let(F.slice(lines, start + 1, end - start), lambda part: F.struct(
-                F.size(F.filter(part, lambda line: F.length(F.trim(line)) > 0)).alias("lines"),
-                F.array_join(part, "\n").alias("text")))))
+def lines_of(text: Column) -> Column:
+    """The lines that are not blank, each with the blank lines after it; blank
+    lines at the start of the text come first, as one more."""
+    return F.split(text, LINE_START, -1)
 
-    def ends_of(codes: Column) -> Column:
-        return F.filter(F.sequence(F.lit(1), F.size(codes)), lambda i: (i == F.size(codes)) | (
-            F.pmod(F.xxhash64(F.get(codes, i - 2), F.get(codes, i - 1)), F.lit(MEAN_LINES)) == 0))
 
-    return let(F.split(F.coalesce(text, F.lit("")), "\n", -1), lambda lines: let(
-        F.transform(lines, lambda line: F.xxhash64(line)), lambda codes: let(
-            ends_of(codes), lambda ends: cut(lines, codes, ends))))
+def pairs_of(text: Column) -> Column:
+    """Two hashes for each line of :func:`lines_of` and the one before it, NULL
+    where there is none to compare with."""
+    def pair(codes: Column, code: Column, k: Column) -> Column:
+        return let(F.get(codes, k - 1), lambda before: F.when(before.isNotNull(), F.struct(
+            F.xxhash64(before["a"], code["a"]).alias("a"),
+            F.xxhash64(before["b"], code["b"]).alias("b"))))
+
+    def code_of(line: Column, k: Column) -> Column:
+        return F.when((k > 0) | (F.ltrim(line, F.lit(SPACES)) != ""), let(
+            F.substring_index(line, "\n", 1), lambda words: F.struct(
+                F.xxhash64(words).alias("a"), F.xxhash64(F.lit(1), words).alias("b"))))
+
+    return let(F.transform(lines_of(text), code_of), lambda codes: F.transform(
+        codes, lambda code, k: pair(codes, code, k)))
 
 
 def clean_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                     n_chars: str = "n_chars") -> DataFrame:
-    """The documents with all their columns, their text without repeated chunks,
+    """The documents with all their columns, their text without repeated lines,
     and its new length in ``n_chars`` if there is such a column."""
     cleaned = _without_repeats(docs, doc_id, text)
     new = {text: F.col("_text")}
@@ -61,11 +65,11 @@ def clean_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 def remove_repeated_chunks(docs: DataFrame, doc_id: str = "doc_id",
                            text: str = "text") -> DataFrame:
     """Return one row per document: ``doc_id``, ``n_removed_lines`` and ``text``
-    without the chunks of two or more lines that occur in an earlier document or
+    without the runs of two or more lines that occur in an earlier document or
     earlier in it.  Documents are ordered by ``doc_id``, NULL first.
 
     A NULL text stays NULL.  Rows that repeat whole count as one document and
-    keep or lose the same chunks.  Other columns are ignored.
+    keep or lose the same lines.  Other columns are ignored.
     """
     return _without_repeats(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
                             ).select("doc_id", F.col("_lines").alias("n_removed_lines"),
@@ -74,27 +78,27 @@ def remove_repeated_chunks(docs: DataFrame, doc_id: str = "doc_id",
 
 def _without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with ``_lines``, the number of removed lines, and ``_text``."""
-    chunks = (docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_code"),
-                          F.posexplode(chunks_of(F.col(text))).alias("at", "chunk"))
-              .where("chunk.lines > 1")
-              .select(F.struct("doc_id", "text_code", "at").alias("where"), "chunk.text")
-              .withColumn("code", F.xxhash64("text")))
-    repeated = (chunks.groupBy("code").agg(F.min("where").alias("first"),
-                                           F.count(F.lit(1)).alias("n"))
-                .where("n > 1").select("code", "first"))
-    found = materialize(chunks.join(repeated, "code").select(
-        "code", "where", "text", F.col("where").eqNullSafe(F.col("first")).alias("is_first")),
-        "chunks")
-    first = found.where("is_first").groupBy("code").agg(F.first("text").alias("first_text"))
-    remove = (found.where("NOT is_first").join(first, "code").where("text = first_text")
+    pairs = (docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_code"),
+                         F.posexplode(pairs_of(F.col(text))).alias("at", "pair"))
+             .where("pair IS NOT NULL")
+             .select("pair.a", "pair.b", F.struct("doc_id", "text_code", "at").alias("where")))
+    repeated = (pairs.groupBy("a", "b").agg(F.min("where").alias("first"),
+                                            F.max("where").alias("last"))
+                .where("first < last").select("a", "b", "first"))
+    # In three equal lines, the second pair shares a line with the first.
+    apart = (~F.col("where.doc_id").eqNullSafe(F.col("first.doc_id"))
+             | (F.col("where.text_code") != F.col("first.text_code"))
+             | (F.col("where.at") > F.col("first.at") + 1))
+    remove = (pairs.join(repeated, ["a", "b"]).where(apart)
               .groupBy("where.doc_id", "where.text_code")
               .agg(F.collect_set("where.at").alias("_gone"))
               .withColumnsRenamed({"doc_id": "_id", "text_code": "_code"}))
-    kept = let(chunks_of(F.col(text)), lambda chunks: F.struct(
-        F.aggregate(F.filter(chunks, lambda c, i: F.array_contains("_gone", i)), F.lit(0),
-                    lambda lines, chunk: lines + chunk["lines"]).alias("lines"),
-        F.array_join(F.transform(F.filter(chunks, lambda c, i: ~F.array_contains("_gone", i)),
-                                 lambda c: c["text"]), "\n").alias("text")))
+    gone = F.array_union("_gone", F.transform("_gone", lambda at: at - 1))
+    kept = let(lines_of(F.col(text)), lambda lines: F.struct(
+        F.size(gone).alias("lines"),
+        F.array_join(F.transform(
+            F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone),
+            lambda at: F.get(lines, at)), "\n").alias("text")))
     return (docs.join(remove, docs[doc_id].eqNullSafe(F.col("_id"))
                       & (F.xxhash64(docs[text]) == F.col("_code")), "left")
             .withColumn("_kept", F.when(F.col("_gone").isNotNull(), kept))

@@ -63,7 +63,7 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Documents without the chunks of lines that occurred before."""
+    """Documents without the runs of lines that occurred before."""
     return line_chunks.remove_repeated_chunks(table(spark, tables_dir, "documents"))
 
 
