@@ -29,8 +29,9 @@ SEED = 20_240
 def plan_mix(docs: DataFrame, doc_id: str = "doc_id", source: str = "source", text: str = "text",
              weights: tuple[int, ...] = WEIGHTS, seed: int = SEED) -> DataFrame:
     """Return one row per document: ``doc_id``, ``source``, ``size`` in words,
-    ``source_size``, ``target`` of its source and ``taken``, the words that the
-    mix takes from it, counted as often as they are repeated.
+    ``source_size``, ``target`` of its source, ``taken``, the words that the mix
+    takes from it, counted as often as they are repeated, and ``copies``, how
+    often it takes the word in the middle.
 
     Sources take the weights in turn, in code point order with NULL last, and
     share as many words as there are in total.  No source gives more than
@@ -65,6 +66,9 @@ def plan_mix(docs: DataFrame, doc_id: str = "doc_id", source: str = "source", te
         return F.greatest(F.least("end", last) - F.greatest(F.col("end") - F.col("size"), first),
                           F.lit(0))
 
+    middle = F.col("end") - F.ceil(F.col("size") / 2)
+    held = ((middle >= F.col("start")) & (middle < F.col("stop"))) | (
+        middle < F.col("stop") - F.col("cell"))
     return (placed.join(cells, ["place", "shard"])
             .withColumn("end", end)
             .withColumn("times", F.when(F.col("cell") > 0, F.floor(words / F.col("cell")))
@@ -73,7 +77,9 @@ def plan_mix(docs: DataFrame, doc_id: str = "doc_id", source: str = "source", te
             .withColumn("stop", F.col("start") + words - F.col("times") * F.col("cell"))
             .select("doc_id", "source", "size", "source_size", "target",
                     (F.col("times") * F.col("size") + inside(F.col("start"), F.col("stop"))
-                     + inside(F.lit(0), F.col("stop") - F.col("cell"))).alias("taken")))
+                     + inside(F.lit(0), F.col("stop") - F.col("cell"))).alias("taken"),
+                    F.when(F.col("size") > 0, F.col("times") + held.cast("int")).otherwise(0)
+                    .alias("copies")))
 
 
 def targets(sources: DataFrame, weights: tuple[int, ...]) -> DataFrame:
@@ -130,11 +136,11 @@ def quotas(cells: DataFrame) -> DataFrame:
 def mix_documents(docs: DataFrame, doc_id: str = "doc_id", source: str = "source",
                   text: str = "text", **options) -> DataFrame:
     """The documents of the mix, with all their columns: each is repeated as
-    often as the mix takes its words, rounded to whole documents.  ``doc_id``
-    must name one text; a document without words is left out."""
+    often as the mix takes the word in its middle.  So documents of any length
+    are taken at the rate of their source, also those longer than a quota.
+    ``doc_id`` must name one text; a document without words is left out."""
     times = (plan_mix(docs, doc_id, source, text, **options)
-             .where("size > 0").groupBy("doc_id")
-             .agg(F.max(F.round(F.col("taken") / F.col("size"))).cast("int").alias("_times"))
+             .groupBy("doc_id").agg(F.max("copies").cast("int").alias("_times"))
              .where("_times > 0").withColumnRenamed("doc_id", "_taken_id"))
     return (docs.join(times, F.col(doc_id).eqNullSafe(F.col("_taken_id")))
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times"))).select(*docs.columns))
