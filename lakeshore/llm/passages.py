@@ -1,20 +1,16 @@
 """Substring deduplication: remove passages that occur anywhere else.
 
-The repeats of at least ``window`` words are the nodes of that depth in the
-suffix tree of the whole corpus that have two leaves or more.  The tree is never
-built as one: the suffixes are split by their first words into groups that fit
-into memory, and each group's subtree is built on its own.
+Every run of ``window`` words is known by a fingerprint of 64 bits, and runs with
+equal fingerprints are repeats.  They are compared in groups that fit into memory,
+chosen by the first words of the run.
 
 * A prefix is a few words long, and goes on until it holds a long word.  Frequent
   short words therefore never gather a large group of their own.
-* A subtree is needed only down to ``window`` words, so a suffix travels as the
-  fingerprint of its path to that depth, and sorted fingerprints that are equal
-  are the leaves of one node.
-* Tasks build the part of the tree that their own documents span first.  A suffix
-  that repeats there is settled, and one of its copies speaks for all.  So a
-  passage that a third of all documents share reaches its group once per task.
-
-Suffixes leave as packed arrays of eight bytes each and a position of one or
+* Tasks compare the runs of their own documents first.  A run that repeats there is
+  settled, and one of its copies speaks for all.  So a passage that a third of all
+  documents share reaches its group once per task.
+
+Fingerprints leave as packed arrays of eight bytes each and a position of one or
 two; the texts move once, to meet the words to remove.
 """
 
@@ -142,8 +138,8 @@ def settle(codes: list[np.ndarray], keys: list[bytes], groups: int,
 
 
 def join_leaves(group: pa.Table) -> pa.Table:
-    """Build one group's subtree and return the positions of every suffix whose
-    node has other leaves; rows without paths pass through."""
+    """Sort one group's fingerprints and return the positions of every run that
+    occurs more than once; rows without paths pass through."""
     paths = [np.frombuffer(p.as_py() or b"", np.uint64) for p in group["path"]]
     leaves = np.sort(np.concatenate(paths))
     nodes = np.unique(leaves[1:][leaves[1:] == leaves[:-1]])
