@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.llm import (chats, line_chunks, mixing, passages, quality_model, quality_rules,
-                           secrets, simhash, vectors)
+from lakeshore.llm import (chats, exact_copies, line_chunks, mixing, passages, periodic_runs,
+                           phrases, quality_model, quality_rules, secrets, simhash, vectors)
 from lakeshore.llm.byte_bpe import ByteBpe
 from lakeshore.session import prepare
 
@@ -94,3 +94,34 @@ def rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality_rules.apply_rules(table(spark, tables_dir, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "kept", "n_bad_lines")
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.collocations(table(spark, tables_dir, "documents"))
+
+
+def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents with the same text but for capitals, and which one stays."""
+    return exact_copies.find_copies(table(spark, tables_dir, "documents")).select(
+        "doc_id", "keep_id", "group_size", "kept",
+        F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """How periodic each document is: its number of runs, the one with most periods,
+    and digests of all runs and of the text without them, to compare corpora by."""
+    found = periodic_runs.find_runs(docs)
+
+    def stronger(best: Column, run: Column) -> Column:
+        more = run["length"] * best["period"] - best["length"] * run["period"]
+        return F.when(best.isNull() | (more > 0), run).otherwise(best)
+
+    best = F.reduce("runs", F.get("runs", F.lit(0)), stronger)
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    return found.withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), "best.*",
+        F.floor(1000 * F.col("best.length") / F.col("best.period")).alias("exponent_milli"),
+        digest(F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), "")
+               ).alias("runs_sha256"),
+        digest(F.col("kept")).alias("collapsed_sha256"), "n_words")
