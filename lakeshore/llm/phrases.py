@@ -4,8 +4,7 @@ Every count comes from one tree of all suffixes of all sentences, cut off after
 words: a phrase occurs as often as the leaves below it say.  The tree is built in parts,
 each by one task in bounded memory.  A part holds the suffixes that start with certain
 prefixes.  One word is prefix enough if few leaves lie below it; the prefixes of frequent
-words are longer.  They are found as the tree grows down: all texts are read once for
-each length, and only prefixes that are still too large get another word.
+words are longer.  A first reading of all texts finds the prefixes that need another word.
 
 Tasks count equal suffixes before they send them, so a phrase that a third of all texts
 hold reaches its part once per task.
@@ -20,6 +19,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,8 +35,8 @@ SCALE = 1_000_000
 
 #: Words whose suffixes a task holds at once before it sends them on.
 TASK_WORDS = 2_000_000
-#: Leaves per part of the tree, and the least number of parts.
-PART_LEAVES = 2_000_000
+#: Bytes of text whose suffixes make one part of the tree, and the least number of parts.
+PART_BYTES = 16_000_000
 LEAST_PARTS = 32
 
 #: Sentences end at these characters.  The byte that stands for them is in no UTF-8.
@@ -86,10 +86,16 @@ class Suffixes:
 
 
 def merged(rows: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Equal rows as one, in order, with the sum of their counts."""
-    order = np.lexsort(rows.T[::-1])
+    """Rows that are equal in their words as one, in order, with the sum of their
+    counts.  The words of a row nearly always fit one number, which sorts faster."""
+    words = rows[:, :DEPTH]
+    bits = int(words.max(initial=1)).bit_length()
+    if DEPTH * bits < 64:
+        order = np.argsort(words.astype(np.int64) @ (1 << bits * np.arange(DEPTH)[::-1]))
+    else:
+        order = np.lexsort(words.T[::-1])
     rows = rows[order]
-    first = np.flatnonzero(np.any(np.diff(rows, axis=0, prepend=-1), axis=1))
+    first = np.flatnonzero(np.any(np.diff(rows[:, :DEPTH], axis=0, prepend=-1), axis=1))
     return rows[first], np.add.reduceat(n[order], first) if len(first) else n[:0]
 
 
@@ -114,30 +120,26 @@ def prefix_lengths(prefixes: np.ndarray, large: np.ndarray) -> np.ndarray:
     return 1 + np.isin(prefixes[:, :-1], large).cumprod(axis=1).sum(axis=1)
 
 
-def large_prefixes(texts: DataFrame) -> tuple[int, np.ndarray]:
-    """The number of parts, and the prefixes below which lies more than half a part.
-    There are at most two for each part and length."""
-    large, parts = np.empty(0, np.uint64), None
-    for length in range(1, DEPTH):
-        def weigh(batches, length=length, large=large):
-            for lang, suffixes in grown(batches):
-                leaves, _ = suffixes.leaves()
-                prefixes = suffixes.prefixes(lang, leaves)
-                mine = prefixes[prefix_lengths(prefixes, large) == length, length - 1]
-                prefix, n = np.unique(mine, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(prefix.view(np.int64)), pa.array(n)],
-                                                 ["prefix", "n"])
-
-        weights = materialize(texts.mapInArrow(weigh, "prefix bigint, n bigint")
-                              .groupBy("prefix").agg(F.sum("n").alias("n")), "prefixes")
-        if parts is None:
-            leaves = weights.agg(F.sum("n")).first()[0] or 0
-            parts = max(LEAST_PARTS, math.ceil(leaves / PART_LEAVES))
-        found = weights.where(F.col("n") > leaves / parts / 2).select("prefix").collect()
-        if not found:
-            break
-        large = np.concatenate([large, np.array([r[0] for r in found], np.int64).view(np.uint64)])
-    return parts, large
+def large_prefixes(texts: DataFrame, parts: int) -> np.ndarray:
+    """The prefixes below which lies more than half a part's share of all leaves: at most
+    two for each part and length.  A task leaves out prefixes below a sixteenth of that
+    in its own texts, so all such rests together stay small."""
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, suffixes in grown(batches):
+            leaves, _ = suffixes.leaves()
+            yield pa.RecordBatch.from_arrays([pa.array([None], pa.int64()),
+                                              pa.array([len(leaves)])], ["prefix", "n"])
+            for paths in suffixes.prefixes(lang, leaves).T[:-1]:
+                prefix, n = np.unique(paths, return_counts=True)
+                use = n * 32 * parts >= len(leaves)
+                yield pa.RecordBatch.from_arrays([pa.array(prefix[use].view(np.int64)),
+                                                  pa.array(n[use])], ["prefix", "n"])
+
+    weights = materialize(texts.mapInArrow(weigh, "prefix bigint, n bigint")
+                          .groupBy("prefix").agg(F.sum("n").alias("n")), "prefixes")
+    leaves = weights.where("prefix is null").agg(F.sum("n")).first()[0] or 0
+    large = weights.where(F.col("prefix").isNotNull() & (F.col("n") > leaves / parts / 2))
+    return np.array([r[0] for r in large.select("prefix").collect()], np.int64).view(np.uint64)
 
 
 def send_branches(batches: Iterator[pa.RecordBatch], parts: int,
@@ -167,32 +169,38 @@ def branch_counts(sent: pa.Table, min_count: int) -> pa.Table:
     """Build one part of the tree and return its nodes with their leaf totals.  A node
     above the prefix that chose the part continues in other parts, so it is returned
     however small it is; others only from ``min_count`` on."""
-    found = []
-    for lang in sent["lang"].unique():
-        numbers: dict[bytes, int] = defaultdict(count().__next__)
-        numbers[END]
-        rows, counts = [], []
-        for owner, words, leaves, n in zip(*(sent[c] for c in ("lang", "words", "leaves", "n")),
-                                           strict=True):
-            if owner == lang:
-                mine = np.frombuffer(leaves.as_py(), np.int32).reshape(DEPTH + 1, -1)
-                number = np.array([numbers[w] for w in words.as_py()], np.int32)
-                rows.append(np.concatenate([number[mine[:DEPTH]], mine[DEPTH:]]).T)
-                counts.append(np.frombuffer(n.as_py(), np.int64))
-        leaves, n = merged(np.concatenate(rows), np.concatenate(counts))
-        words = list(numbers)
-        found.append((lang.as_py(), "", 0, int(n.sum())))
-        for depth in range(1, DEPTH + 1):
-            node = np.flatnonzero(np.any(np.diff(leaves[:, :depth], axis=0, prepend=-1), axis=1))
-            total = np.add.reduceat(n, node)
-            use = (leaves[node, depth - 1] > 0) & (
-                (total >= min_count) | (leaves[node, DEPTH] > depth))
-            found += [(lang.as_py(), b" ".join([words[w] for w in path]).decode(), depth, size)
-                      for path, size in zip(leaves[node[use], :depth].tolist(),
-                                            total[use].tolist(), strict=True)]
-    langs, phrases, lengths, totals = zip(*found, strict=True)
-    return pa.table({"lang": pa.array(langs, pa.string()), "phrase": pa.array(phrases, pa.string()),
-                     "n_words": pa.array(lengths, pa.int32()), "n": pa.array(totals, pa.int64())})
+    return pa.concat_tables([nodes_of(lang, sent.filter(pc.equal(sent["lang"], lang)), min_count)
+                             for lang in sent["lang"].unique()])
+
+
+def nodes_of(lang: pa.StringScalar, sent: pa.Table, min_count: int) -> pa.Table:
+    # Every message numbers its own words; one numbering of all, with the end of a
+    # sentence as zero, replaces theirs.
+    words = pa.chunked_array([pa.array([END]), *(c.flatten() for c in sent["words"].chunks)])
+    words = words.combine_chunks().dictionary_encode()
+    number = words.indices.to_numpy()[1:]
+    rows, counts, first = [], [], 0
+    for size, leaves, n in zip(pc.list_value_length(sent["words"]).to_pylist(), sent["leaves"],
+                               sent["n"], strict=True):
+        mine = np.frombuffer(leaves.as_py(), np.int32).reshape(DEPTH + 1, -1)
+        rows.append(np.concatenate([number[first:first + size][mine[:DEPTH]], mine[DEPTH:]]).T)
+        counts.append(np.frombuffer(n.as_py(), np.int64))
+        first += size
+    leaves, n = merged(np.concatenate(rows), np.concatenate(counts))
+    phrases, lengths, totals = [pa.array([b""])], [np.array([0])], [n.sum(keepdims=True)]
+    for depth in range(1, DEPTH + 1):
+        node = np.flatnonzero(np.any(np.diff(leaves[:, :depth], axis=0, prepend=-1), axis=1))
+        total = np.add.reduceat(n, node)
+        use = (leaves[node, depth - 1] > 0) & (
+            (total >= min_count) | (leaves[node, DEPTH] > depth))
+        path = [words.dictionary.take(pa.array(column)) for column in leaves[node[use], :depth].T]
+        phrases.append(pc.binary_join_element_wise(*path, b" "))
+        lengths.append(np.full(use.sum(), depth))
+        totals.append(total[use])
+    phrase = pa.concat_arrays(phrases).cast(pa.string())
+    return pa.table({"lang": pa.repeat(lang, len(phrase)), "phrase": phrase,
+                     "n_words": pa.array(np.concatenate(lengths), pa.int32()),
+                     "n": pa.array(np.concatenate(totals), pa.int64())})
 
 
 def count_phrases(docs: DataFrame, text: str = "text", lang: str = "lang",
@@ -202,7 +210,9 @@ def count_phrases(docs: DataFrame, text: str = "text", lang: str = "lang",
     empty phrase stands for all words."""
     texts = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"),
                         F.col(text).alias("text"))
-    parts, large = large_prefixes(texts)
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(LEAST_PARTS, math.ceil(size / PART_BYTES))
+    large = large_prefixes(texts, parts)
     return (texts.mapInArrow(lambda batches: send_branches(batches, parts, large), BRANCHES)
             .groupBy("part").applyInArrow(lambda sent: branch_counts(sent, min_count), NODES)
             .groupBy("lang", "phrase", "n_words").agg(F.sum("n").alias("n"))
