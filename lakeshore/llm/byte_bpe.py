@@ -16,6 +16,7 @@ import base64
 import functools
 import os
 from collections.abc import Callable, Iterable, Iterator
+from hashlib import sha256
 from itertools import chain
 
 import numpy as np
@@ -60,6 +61,7 @@ class PrefixEncoder:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
+        self.decimals = {rank: str(rank) for rank in self.tokens}
         self.longest = max(map(len, ranks))
         self._edges: dict[int, tuple[list[int], list[int]]] = {}
         self._fits: dict[tuple[int, int], bool] = {}
@@ -241,6 +243,28 @@ class ByteBpe:
 
         return decoded(ids)
 
+    def round_trip(self, text: Column) -> Column:
+        """What encoding and decoding make of a text, as ``n_tokens`` and the SHA-256 of
+        the ids (decimal, joined by one space) and of the decoded bytes.  The ids stay
+        in the worker, which therefore needs memory for one text's ids only."""
+        ranks = self.ranks
+
+        @F.arrow_udf("n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+        def digests(texts: pa.Array) -> pa.Array:
+            encoder = encoder_of(ranks.value)
+            rows = []
+            for text in texts:
+                ids = encoder.encode(text.as_py() or "")
+                rows.append((len(ids), sha256(" ".join(map(encoder.decimals.__getitem__, ids))
+                                              .encode()).hexdigest(),
+                             sha256(encoder.decode(ids)).hexdigest()))
+            n, coded, decoded = zip(*rows, strict=True) if rows else ((), (), ())
+            return pa.StructArray.from_arrays(
+                [pa.array(n, pa.int64()), pa.array(coded, pa.string()),
+                 pa.array(decoded, pa.string())], ["n_tokens", "ids_sha256", "decoded_sha256"])
+
+        return digests(text)
+
     def last_tokens(self, text: Column) -> Column:
         """``array<int>`` with one token per byte, to store beside a text that
         will be appended to or edited."""

@@ -22,13 +22,8 @@ def digest(text: Column) -> Column:
 def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode every document and decode it again: token counts, and digests of
     the ids and of the decoded bytes, to compare tokenizer builds by."""
-    bpe = ByteBpe(spark)
-    encoded = table(spark, tables_dir, "documents").select(
-        "doc_id", bpe.encode(F.col("text")).alias("ids"))
-    return encoded.select(
-        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
-        digest(F.array_join(F.col("ids").cast("array<string>"), " ")).alias("ids_sha256"),
-        digest(bpe.decode(F.col("ids"))).alias("decoded_sha256"))
+    return table(spark, tables_dir, "documents").select(
+        "doc_id", ByteBpe(spark).round_trip(F.col("text")).alias("trip")).select("doc_id", "trip.*")
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
