@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 DEFAULT_WATERMARK = dt.datetime(1900, 1, 1, tzinfo=dt.timezone.utc)
 
 LANDING_ORDER = ("ingestion_time", "ingest_seq")
-VERSIONS = "versions"
+#: Helper column of a load; feeds do not use names of this form.
+VERSIONS = "_load_versions"
 
 
 def mark_literal(mark: dt.datetime | None) -> Column:
@@ -63,7 +64,7 @@ def keep_latest(
     shuffle, and no task ever has to sort one key's whole history.
 
     Rows with a NULL key part are dropped, or with ``keep_null_keys`` kept as
-    often as they occur.  With ``count_versions`` a ``versions`` column tells
+    often as they occur.  With ``count_versions`` the column :data:`VERSIONS` tells
     how many input rows each output row stands for (1 for NULL-key rows).
     """
     keys = list(keys)

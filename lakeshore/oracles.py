@@ -396,10 +396,89 @@ WITH g AS (
 SELECT province, revenue, order_count,
        CAST(revenue AS DOUBLE) / CAST(sum(revenue) OVER () AS DOUBLE) AS revenue_share FROM g"""
 
+ORDER_UNITS_SQL = f"""
+SELECT order_id, greatest(0, coalesce(CASE WHEN {_INT_TEXT.format(c='units_sold')}
+       THEN TRY_CAST(trim(units_sold) AS INTEGER) END, 0)) AS units
+FROM (SELECT trim(order_id, ' ') AS order_id, units_sold, row_number() OVER (
+        PARTITION BY trim(order_id, ' ') ORDER BY ingestion_time DESC, ingest_seq DESC) AS rn
+      FROM bronze_sales_units WHERE order_id IS NOT NULL) WHERE rn = 1"""
+
 REVENUE_BY_CATEGORY_BRAND_SQL = f"""
-SELECT p.product_category, p.brand, {REVENUE} AS revenue, count(*) AS order_count,
+SELECT p.product_category, p.brand, {REVENUE} AS revenue,
+       CAST(sum(coalesce(u.units, 0)) AS BIGINT) AS units_sold, count(*) AS order_count,
        count(DISTINCT f.product_id) AS distinct_products
-FROM ({FACT_SQL}) f LEFT JOIN ({DIM_PRODUCT_SQL}) p USING (product_id) GROUP BY 1, 2"""
+FROM ({FACT_SQL}) f LEFT JOIN ({DIM_PRODUCT_SQL}) p USING (product_id)
+LEFT JOIN ({ORDER_UNITS_SQL}) u USING (order_id) GROUP BY 1, 2"""
+
+STOCK_COVER_DAYS_SQL = f"""
+WITH fact AS MATERIALIZED (SELECT order_id, product_id, store_id,
+                             CAST({_utc('order_timestamp')} AS DATE) AS day FROM ({FACT_SQL})),
+sold AS (
+  SELECT product_id, store_id, CAST(sum(coalesce(units, 0)) AS BIGINT) AS n
+  FROM fact LEFT JOIN ({ORDER_UNITS_SQL}) USING (order_id)
+  WHERE day > (SELECT max(day) FROM fact) - 30 GROUP BY ALL)
+SELECT product_id, store_id, available_quantity, coalesce(n, 0) AS units_sold,
+       coalesce(n, 0) / 30.0 AS avg_daily_units,
+       CASE WHEN n > 0 THEN available_quantity / (n / 30.0) END AS cover_days
+FROM ({silver_sql('inventory', FULL_MARK)}) LEFT JOIN sold USING (product_id, store_id)"""
+
+COMPANION_PRODUCTS_SQL = f"""
+WITH bought AS MATERIALIZED (SELECT DISTINCT customer_id, product_id FROM ({FACT_SQL})
+                             WHERE customer_id <> '9000001'),
+pairs AS (SELECT a.product_id, b.product_id AS companion_id, count(*) AS shared_buyers
+          FROM bought a JOIN bought b USING (customer_id)
+          WHERE a.product_id <> b.product_id GROUP BY 1, 2),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY product_id
+                                        ORDER BY shared_buyers DESC, companion_id) AS rank FROM pairs)
+SELECT product_id, CAST(rank AS INTEGER) AS rank, companion_id, shared_buyers,
+       shared_buyers / (SELECT count(*) FROM bought b WHERE b.product_id = r.product_id)
+       AS buyer_share
+FROM ranked r WHERE rank <= 10"""
+
+CUSTOMER_HISTORY_SQL = f"""
+WITH versions AS (
+  SELECT DISTINCT * EXCLUDE (source_file) FROM (SELECT {CUSTOMERS_CLEANSE} FROM bronze_customers)
+  WHERE {CUSTOMERS_VALID}),
+changes AS (
+  SELECT *, row(full_name, email_address, city, province, registration_date, is_loyalty_member)
+              AS now, lag(now) OVER (PARTITION BY customer_id ORDER BY ingestion_time, ingest_seq)
+              AS before, row_number() OVER (PARTITION BY customer_id
+                                            ORDER BY ingestion_time, ingest_seq) AS n
+  FROM versions)
+SELECT customer_id, CAST(row_number() OVER w AS INTEGER) AS period, full_name, email_address,
+       city, province, registration_date, is_loyalty_member, ingestion_time AS valid_from,
+       lead(ingestion_time) OVER w AS valid_to, valid_to IS NULL AS is_current
+FROM changes WHERE n = 1 OR now IS DISTINCT FROM before
+WINDOW w AS (PARTITION BY customer_id ORDER BY ingestion_time, ingest_seq)"""
+
+CUSTOMER_IDENTITIES_SQL = f"""
+WITH RECURSIVE c AS MATERIALIZED (SELECT customer_id, nullif(trim(email_address), '') AS email,
+    nullif(trim(full_name), '') AS name, nullif(trim(city), '') AS city FROM ({DIM_CUSTOMER_SQL})),
+links AS MATERIALIZED (
+  SELECT a.customer_id AS a, b.customer_id AS b FROM c a JOIN c b ON a.email = b.email
+  UNION SELECT a.customer_id, b.customer_id FROM c a JOIN c b ON a.name = b.name AND a.city = b.city
+  UNION SELECT customer_id, customer_id FROM c),
+reached AS (SELECT a, b FROM links UNION SELECT r.a, l.b FROM reached r JOIN links l ON r.b = l.a)
+SELECT a AS customer_id, min(b) AS person_id, count(*) AS accounts FROM reached GROUP BY a"""
+
+LATE_SALES_RECOVERY_SQL = f"""
+WITH seen AS MATERIALIZED (
+  SELECT DISTINCT * REPLACE (trim(order_id, ' ') AS order_id),
+         source_file NOT IN (SELECT file_path FROM file_ledger WHERE source_name = 'sales') AS late
+  FROM bronze_sales WHERE ingestion_time <= {_mark('sales')} AND order_id IS NOT NULL),
+stored AS (
+  SELECT * FROM (SELECT {SALES_CLEANSE} FROM (
+    SELECT * FROM seen WHERE NOT late QUALIFY row_number() OVER (
+      PARTITION BY order_id ORDER BY ingestion_time DESC, ingest_seq DESC) = 1)) WHERE {SALES_VALID}),
+found AS (
+  SELECT * FROM (SELECT {SALES_CLEANSE} FROM seen WHERE late) WHERE {SALES_VALID}
+  QUALIFY row_number() OVER (PARTITION BY order_id
+                             ORDER BY ingestion_time DESC, ingest_seq DESC) = 1)
+SELECT f.order_id, CASE WHEN s.order_id IS NULL THEN 'added' ELSE 'replaced' END AS action,
+       f.* EXCLUDE (order_id)
+FROM found f LEFT JOIN stored s USING (order_id)
+WHERE s.order_id IS NULL
+   OR (f.ingestion_time, f.ingest_seq) > (s.ingestion_time, s.ingest_seq)"""
 
 LOYALTY_REVENUE_SPLIT_SQL = f"""
 WITH g AS (
@@ -737,4 +816,9 @@ ORACLE_SQL: dict[str, str] = {
     "multi_batch_catch_up": MULTI_BATCH_CATCH_UP_SQL,
     "reject_reason_summary": REJECT_REASON_SUMMARY_SQL,
     "daily_sales": DAILY_SALES_SQL,
+    "stock_cover_days": STOCK_COVER_DAYS_SQL,
+    "companion_products": COMPANION_PRODUCTS_SQL,
+    "customer_history": CUSTOMER_HISTORY_SQL,
+    "customer_identities": CUSTOMER_IDENTITIES_SQL,
+    "late_sales_recovery": LATE_SALES_RECOVERY_SQL,
 }

@@ -23,10 +23,11 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeshore.operators.incremental import keep_latest, mark_literal, since_watermark
+from lakeshore.operators.incremental import keep_latest, mark_literal
 from lakeshore.operators.merge import upsert
 from lakeshore.plans.entities import EntitySpec
-from lakeshore.plans.silver import judge, rejected_rows, trim_keys, valid_rows
+from lakeshore.plans.silver import (
+    IS_VALID, LoadCounts, SilverLoad, batch_id_for, judge, rejected_rows, trim_keys, valid_rows)
 from lakeshore.sources.store import (
     CONTROL_SCHEMA, Lakehouse, from_micros, local_rows, new_run_id, utc_now)
 
@@ -62,19 +63,37 @@ def batch_ids(spec: EntitySpec, mark: dt.datetime) -> Column:
 def run_catch_up(lake: Lakehouse, spec: EntitySpec, bronze: DataFrame,
                  mark: dt.datetime) -> DataFrame:
     """Catch ``spec``'s silver table up from ``mark``; returns the silver
-    table.  Writes silver, every batch's quarantine partition, then one
-    control row per batch."""
-    judged = lake.stage(spec.source_name, f"catch-up-{mark:%Y%m%d%H%M%S%f}", new_run_id(),
-                        judged_by_day(since_watermark(bronze, mark), spec))
-    name = f"silver_{spec.source_name}"
-    target = lake.read_table(name)
+    table.  Writes silver, every batch's quarantine partition, the files in the
+    ledger, then one control row per batch; a rerun replaces all of it."""
+    load = SilverLoad(lake, spec, bronze, mark=mark, batch_id=f"catch-up-{mark:%Y%m%d%H%M%S%f}")
+    load.start()
+    try:
+        _catch_up(load)
+    except Exception as exc:
+        load.fail(f"{type(exc).__name__}: {exc}")
+        raise
+    load.audit("Success", with_counts=True)
+    return load.silver()
+
+
+def _catch_up(load: SilverLoad) -> None:
+    lake, spec, mark = load.lake, load.spec, load.mark
+    judged = lake.stage(spec.source_name, load.batch_id, load.run_id,
+                        judged_by_day(load.increment(), spec))
+    target = load.silver()
     result = catch_up_silver(judged, spec)
-    lake.commit_table(name, result if target is None else upsert(target, result, spec.keys))
+    lake.commit_table(load.table_name,
+                      result if target is None else upsert(target, result, spec.keys))
     rejected = rejected_rows(
         judged.withColumn("batch_id", batch_ids(spec, mark)).drop(BATCH), spec)
-    lake.write_quarantine_batches(spec.source_name, rejected, spec.keys)
-    ends = (judged.groupBy(BATCH).agg(F.unix_micros(F.max("ingestion_time")).alias("m"))
+    lake.write_quarantine_batches(spec.source_name, rejected, spec.keys,
+                                  since=batch_id_for(spec, mark))
+    load.record_files()
+    ends = (judged.groupBy(BATCH).agg(F.unix_micros(F.max("ingestion_time")).alias("m"),
+                                      F.count(F.lit(1)).alias("n"), F.count_if(IS_VALID).alias("v"))
             .orderBy(BATCH).collect())
+    load.counts = LoadCounts(load.increment().count(), sum(r.n for r in ends),
+                             sum(r.v for r in ends), sum(r.n - r.v for r in ends))
     # One control row per day batch (as many as there are days), stamped in
     # batch order so the last batch's row is current; appended in one write.
     latest = from_micros(lake.control.read().agg(F.unix_micros(F.max("updated_at")))
@@ -84,4 +103,3 @@ def run_catch_up(lake: Lakehouse, spec: EntitySpec, bronze: DataFrame,
              base + dt.timedelta(milliseconds=i)) for i, r in enumerate(ends)]
     if rows:
         lake.control.append(local_rows(lake.spark, rows, CONTROL_SCHEMA))
-    return lake.read_table(name)

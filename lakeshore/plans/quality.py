@@ -19,7 +19,8 @@ from lakeshore.operators.setops import rejected_by_difference
 from lakeshore.plans.entities import (
     CUSTOMERS, LANDING_COLUMNS, PRODUCTS, SALES, SPECS, EntitySpec)
 from lakeshore.plans.silver import (
-    cleanse, cleansed_rows, judge, judged_increment, rejected_rows, silver_order, trim_keys)
+    IS_VALID, cleanse, cleansed_rows, judge, judged_increment, rejected_rows, silver_order,
+    trim_keys)
 
 
 def sales_reject_reasons(bronze_sales: DataFrame, mark: dt.datetime | None) -> DataFrame:
@@ -40,9 +41,9 @@ def hidden_valid_versions(bronze_sales: DataFrame, mark: dt.datetime | None) ->
     versions = versions.where(F.col("order_id").isNotNull())
     order = [F.col("ingestion_time"), F.col("ingest_seq")]
     per = versions.groupBy("order_id").agg(
-        F.max(F.struct(*order, F.col("is_valid"), F.col(REASONS))).alias("_newest"),
-        F.max(F.when(F.col("is_valid"), F.struct(*order))).alias("_valid"))
-    return (per.where(~F.col("_newest.is_valid") & F.col("_valid").isNotNull())
+        F.max(F.struct(*order, F.col(IS_VALID), F.col(REASONS))).alias("_newest"),
+        F.max(F.when(F.col(IS_VALID), F.struct(*order))).alias("_valid"))
+    return (per.where(~F.col(f"_newest.{IS_VALID}") & F.col("_valid").isNotNull())
             .select("order_id",
                     F.col("_newest.ingest_seq").alias("newest_ingest_seq"),
                     F.col(f"_newest.{REASONS}").alias("newest_reasons"),

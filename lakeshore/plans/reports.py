@@ -117,9 +117,11 @@ def sales_by_channel(fact: DataFrame) -> DataFrame:
 
 
 def revenue_by_category_brand(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Over a fact with the ``units`` of each sale."""
     joined = lookup(fact, dim_product, ["product_id"], ["product_category", "brand"])
     return (joined.groupBy("product_category", "brand")
-            .agg(revenue().alias("revenue"), F.count(F.lit(1)).alias("order_count"),
+            .agg(revenue().alias("revenue"), F.sum("units").alias("units_sold"),
+                 F.count(F.lit(1)).alias("order_count"),
                  F.countDistinct("product_id").alias("distinct_products")))
 
 
@@ -269,14 +271,23 @@ def inventory_status_conflicts(inventory: DataFrame) -> DataFrame:
         "product_id", "store_id", "available_quantity", "inventory_status", "ingestion_time")
 
 
-def dashboard(fact_sales: DataFrame, dim_customer: DataFrame, dim_store: DataFrame,
-              **others: DataFrame) -> DataFrame:
-    """The four dashboard reports in one table: ``report``, ``item`` (the group's
-    name or id), ``revenue`` and ``order_count``."""
-    parts = {"sales_by_province": (sales_by_province(fact_sales, dim_store), "province"),
-             "top_customers": (top_customers(fact_sales, dim_customer), "customer_id"),
-             "top_stores": (top_stores(fact_sales, dim_store), "store_id"),
-             "yearly_sales": (yearly_sales(fact_sales), "year")}
+def dashboards(fact_sales: DataFrame, dim_customer: DataFrame, dim_store: DataFrame,
+               **others: DataFrame) -> DataFrame:
+    """The four dashboard reports in one table: ``dashboard`` (the report's name),
+    ``item`` (the group's id or name as text), ``item_name``, and the reports' own
+    columns, NULL where a report has none."""
+    parts = {"sales_by_province": (sales_by_province(fact_sales, dim_store), "province", None),
+             "top_customers": (top_customers(fact_sales, dim_customer), "customer_id", "full_name"),
+             "top_stores": (top_stores(fact_sales, dim_store), "store_id", "store_name"),
+             "yearly_sales": (yearly_sales(fact_sales), "year", None)}
+
+    def own(rows: DataFrame, c: str, kind: str) -> Column:
+        return (F.col(c) if c in rows.columns else F.lit(None)).cast(kind).alias(c)
+
     return reduce(DataFrame.unionByName, [
-        rows.select(F.lit(name).alias("report"), F.col(item).cast("string").alias("item"),
-                    "revenue", "order_count") for name, (rows, item) in parts.items()])
+        rows.select(F.lit(name).alias("dashboard"), F.col(item).cast("string").alias("item"),
+                    F.lit(None).cast("string").alias("item_name") if label is None
+                    else F.col(label).alias("item_name"),
+                    own(rows, "rank", "int"), "revenue", "order_count",
+                    own(rows, "revenue_share", "double"))
+        for name, (rows, item, label) in parts.items()])

@@ -32,6 +32,9 @@ from lakeshore.plans.control import current_mark, next_control_rows
 from lakeshore.plans.entities import EntitySpec
 from lakeshore.sources.store import Lakehouse, from_micros, new_run_id, utc_now
 
+#: Helper column of judged rows; like VERSIONS it never reaches a stored table.
+IS_VALID = "_load_is_valid"
+
 
 def trim_keys(df: DataFrame, spec: EntitySpec) -> DataFrame:
     """Trim the keys in place; their text as it landed stays as ``raw_<key>``."""
@@ -48,7 +51,7 @@ def cleanse(df: DataFrame, spec: EntitySpec) -> DataFrame:
 def silver_order(df: DataFrame, spec: EntitySpec, extra: tuple[str, ...] = ()) -> DataFrame:
     """Silver column order, then columns the spec does not name.  Only the
     load's own helper columns are left out, by their exact names."""
-    helpers = {f"raw_{c}" for c in spec.raw_columns} | {REASONS, VERSIONS, "is_valid"}
+    helpers = {f"raw_{c}" for c in spec.raw_columns} | {REASONS, VERSIONS, IS_VALID}
     named = [c for c in spec.silver_columns if c in df.columns]
     others = [c for c in df.columns if c not in named and c not in extra and c not in helpers]
     return df.select(*named, *others, *[c for c in extra if c in df.columns])
@@ -64,14 +67,14 @@ def raw_copies(df: DataFrame, spec: EntitySpec) -> DataFrame:
 def judge(df: DataFrame, spec: EntitySpec) -> DataFrame:
     """Cleanse and judge rows as they are (no dedup): cleansed columns, the
     raw text of each cleansed column as ``raw_<column>``, ``reject_reasons``
-    and ``is_valid``."""
+    and :data:`IS_VALID`."""
     judged = with_reasons(cleanse(raw_copies(df, spec), spec), spec.rules())
-    return judged.withColumn("is_valid", F.size(REASONS) == 0)
+    return judged.withColumn(IS_VALID, F.size(REASONS) == 0)
 
 
 def judged_increment(increment: DataFrame, spec: EntitySpec) -> DataFrame:
     """The rows a load judges: the newest version of every non-NULL trimmed
-    key, plus every NULL-key row as often as it occurs.  ``versions`` counts
+    key, plus every NULL-key row as often as it occurs.  :data:`VERSIONS` counts
     the increment rows each judged row stands for."""
     latest = keep_latest(trim_keys(increment, spec), spec.keys,
                          keep_null_keys=True, count_versions=True)
@@ -84,12 +87,12 @@ def cleansed_rows(bronze: DataFrame, spec: EntitySpec) -> DataFrame:
 
 
 def valid_rows(judged: DataFrame, spec: EntitySpec) -> DataFrame:
-    return silver_order(judged.where("is_valid"), spec)
+    return silver_order(judged.where(IS_VALID), spec)
 
 
 def rejected_rows(judged: DataFrame, spec: EntitySpec) -> DataFrame:
     """Rejected rows with cleansed values, reasons and raw text."""
-    rejected = judged.where(~F.col("is_valid"))
+    rejected = judged.where(~F.col(IS_VALID))
     raws = tuple(f"raw_{c}" for c in spec.raw_columns if f"raw_{c}" in judged.columns)
     return silver_order(rejected, spec, extra=(REASONS, *raws))
 
@@ -152,6 +155,7 @@ class SilverLoad:
     run_id: str = field(default_factory=new_run_id)
     mark: dt.datetime | None = None
     upper: dt.datetime | None = None
+    covered_from: dt.datetime | None = None
     batch_id: str | None = None
     staged: DataFrame | None = None
     counts: LoadCounts = field(default_factory=LoadCounts)
@@ -191,8 +195,8 @@ class SilverLoad:
         row = self.staged.agg(
             F.coalesce(F.sum(VERSIONS), F.lit(0)).alias("rows_read"),
             F.count(F.lit(1)).alias("rows_after_dedup"),
-            F.count_if("is_valid").alias("rows_valid"),
-            F.count_if(~F.col("is_valid")).alias("rows_rejected"),
+            F.count_if(IS_VALID).alias("rows_valid"),
+            F.count_if(~F.col(IS_VALID)).alias("rows_rejected"),
             F.unix_micros(F.greatest(F.max("ingestion_time"), mark_literal(self.mark)))
             .alias("new_mark"),
         ).collect()[0]
@@ -221,25 +225,29 @@ class SilverLoad:
         return self.lake.read_table(self.table_name)
 
     def commit_mark(self) -> None:
-        self.lake.control.append(next_control_rows(
-            self.lake.control.read(), {self.spec.source_name: self.counts.new_mark},
-            run_ids={self.spec.source_name: self.run_id}))
+        """Store the new mark; a mark never moves back."""
+        control = self.lake.control.read()
+        source = self.spec.source_name
+        mark = max(self.counts.new_mark, current_mark(control, source))
+        self.lake.control.append(next_control_rows(control, {source: mark},
+                                                   run_ids={source: self.run_id}))
 
     def record_files(self) -> None:
-        """Note the files that the loaded rows came from in the ledger, so that
-        file tracking no longer lists them."""
+        """Note the files of which every row is now loaded in the ledger, so that file
+        tracking no longer lists them.  A file with a row behind the mark, which this
+        load skips, stays off the ledger.  Reads two narrow columns of the feed."""
         if "source_file" not in self.bronze.columns:
             return
-        files = (self.increment().where(F.col("source_file").isNotNull())
+        stamp = F.col("ingestion_time")
+        upper = F.lit(True) if self.upper is None else stamp <= mark_literal(self.upper)
+        taken = F.coalesce((stamp > mark_literal(self.covered_from or self.mark)) & upper,
+                           F.lit(False))
+        files = (self.bronze.where(F.col("source_file").isNotNull())
                  .groupBy(F.col("source_file").alias("file_path"))
                  .agg(F.count(F.lit(1)).alias("row_count"),
-                      F.max("ingestion_time").alias("last_ingestion_time"))
-                 .withColumns({"source_name": F.lit(self.spec.source_name),
-                               "file_size": F.lit(None).cast("bigint"),
-                               "modified_at": F.lit(None).cast("timestamp"),
-                               "run_id": F.lit(self.run_id),
-                               "loaded_at": F.lit(utc_now()).cast("timestamp")}))
-        self.lake.ledger.append(files)
+                      F.max(stamp).alias("last_ingestion_time"), F.bool_and(taken).alias("whole"))
+                 .where(F.col("whole") & (F.col("last_ingestion_time") > mark_literal(self.mark))))
+        self.lake.record_files(self.spec.source_name, files, self.run_id, self.batch_id)
 
     def fail(self, error: str) -> None:
         self.audit("Failed", error=error)
@@ -250,8 +258,8 @@ class SilverLoad:
             self.stage()
             self.write_silver()
             self.write_quarantine()
-            self.commit_mark()
             self.record_files()
+            self.commit_mark()
         except Exception as exc:
             self.fail(f"{type(exc).__name__}: {exc}")
             raise

@@ -58,6 +58,7 @@ def staged_export(lake: Lakehouse, spec: EntitySpec, bronze_path: str,
         load.write_quarantine()
         exported = lake.export(f"{spec.source_name}_typed", typed(silver, mapping))
         lake.export(f"{spec.source_name}_rejected", load.quarantine())
+        load.record_files()
         load.commit_mark()
     except Exception as exc:
         load.fail(f"{type(exc).__name__}: {exc}")

@@ -10,12 +10,14 @@ reports are pure plans over the silver and gold layers built from bronze.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakeshore import session
 from lakeshore.operators.incremental import DEFAULT_WATERMARK, since_watermark, up_to_watermark
 from lakeshore.operators.merge import upsert, upsert_columns
-from lakeshore.plans import approx, catchup, gold, monitoring, propensity, quality, reports
-from lakeshore.plans import warehouse
+from lakeshore.plans import (
+    approx, catchup, companions, customers, gold, monitoring, propensity, quality, recovery, refresh,
+    reports, stock, warehouse)
 from lakeshore.plans.control import current_mark
 from lakeshore.plans.entities import ALL_SPECS, CUSTOMERS, INVENTORY, PRODUCTS, SALES, SPECS, STORES
 from lakeshore.plans.silver import (
@@ -147,6 +149,17 @@ def quarantine_batch_replace(spark: SparkSession, tables_dir: str) -> DataFrame:
         "raw_available_quantity")
 
 
+def late_sales_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the sales that earlier loads saw, then recover those they missed; returns
+    the orders that this added or replaced."""
+    ts = tables(spark, tables_dir)
+    lake = new_lakehouse(spark, ts, "late-sales")
+    bronze, mark = ts.read("bronze_sales"), stored_mark(ts, "sales")
+    seen, _ = recovery.split_by_ledger(bronze, lake.ledger.read(), "sales", mark)
+    lake.commit_table("silver_sales", full_silver(seen, SALES))
+    return recovery.recover_late_rows(lake, SALES, bronze, mark)
+
+
 def multi_batch_catch_up(spark: SparkSession, tables_dir: str) -> DataFrame:
     ts = tables(spark, tables_dir)
     lake = new_lakehouse(spark, ts, "catch-up")
@@ -287,6 +300,10 @@ def _inventory(ts: TableSet) -> DataFrame:
                        [c for c in INVENTORY.silver_columns if c != "source_file"])
 
 
+def _units(ts: TableSet) -> DataFrame:
+    return stock.order_units(ts.read("bronze_sales_units"))
+
+
 def _build_dimension(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     ts = tables(spark, tables_dir)
     spec = gold.DIMENSION_SPECS[name]
@@ -333,7 +350,15 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
                                      for spec in (CUSTOMERS, PRODUCTS, STORES, SALES)]):
         if error is not None:
             raise error
-    return reports.dashboard(**gold.refresh_gold(lake))
+    return reports.dashboards(**gold.refresh_gold(lake)).select(
+        F.col("dashboard").alias("report"), "item", "revenue", "order_count")
+
+
+def warehouse_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole nightly run over all five feeds, into an empty warehouse: what the
+    stored marks cover, then what is new, then gold and the four dashboards."""
+    ts = tables(spark, tables_dir)
+    return refresh.refresh_warehouse(new_lakehouse(spark, ts, "warehouse"), feeds(ts))
 
 
 def sales_by_province(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -374,7 +399,25 @@ def sales_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def revenue_by_category_brand(spark: SparkSession, tables_dir: str) -> DataFrame:
     ts = tables(spark, tables_dir)
-    return reports.revenue_by_category_brand(_fact(ts), _dims(ts)[1])
+    return reports.revenue_by_category_brand(stock.with_units(_fact(ts), _units(ts)), _dims(ts)[1])
+
+
+def stock_cover_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ts = tables(spark, tables_dir)
+    return stock.stock_cover_days(_inventory(ts), _fact(ts, gold.FACT_COLUMNS), _units(ts))
+
+
+def companion_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return companions.companion_products(_fact(tables(spark, tables_dir),
+                                               ["order_id", "customer_id", "product_id"]))
+
+
+def customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.history(tables(spark, tables_dir).read("bronze_customers"), CUSTOMERS)
+
+
+def customer_identities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.identities(_dim(tables(spark, tables_dir), CUSTOMERS))
 
 
 def loyalty_revenue_split(spark: SparkSession, tables_dir: str) -> DataFrame:

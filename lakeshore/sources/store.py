@@ -98,7 +98,9 @@ def read_optional(spark: SparkSession, path: str, schema: StructType,
         if recursive:
             reader = reader.option("recursiveFileLookup", "true")
         return reader.parquet(path)
-    except AnalysisException:
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
         return local_rows(spark, [], schema)
 
 
@@ -123,13 +125,17 @@ class AppendLog:
 
     def read(self) -> DataFrame:
         parts = [conform(self.spark.read.parquet(p), self.schema) for p in self.seeds]
-        parts.append(conform(read_optional(self.spark, self.path, self.schema,
-                                           recursive=True), self.schema))
+        parts.append(self.appended())
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
         return out
 
+    def appended(self) -> DataFrame:
+        """The rows this lakehouse added, without the given history."""
+        return conform(read_optional(self.spark, self.path, self.schema, recursive=True),
+                       self.schema)
+
     def append(self, df: DataFrame) -> None:
         """Add rows in a folder of their own, so appends from concurrent jobs
         never share a commit directory."""
@@ -214,6 +220,14 @@ class Lakehouse:
         df.write.parquet(path)
         return self.spark.read.parquet(path)
 
+    # -- ledger ----------------------------------------------------------
+    def record_files(self, source: str, files: DataFrame, run_id: str, batch: str) -> None:
+        """Add ``files`` (``file_path``, ``row_count``, ``last_ingestion_time``) to the
+        ledger, replacing what an earlier attempt at the same batch recorded."""
+        self.ledger.put(files.withColumns({
+            "source_name": F.lit(source), "run_id": F.lit(run_id),
+            "loaded_at": F.lit(utc_now()).cast("timestamp")}), batch)
+
     # -- quarantine ------------------------------------------------------
     def quarantine_path(self, source: str) -> str:
         return f"{self.root}/quarantine/{source}"
@@ -226,14 +240,20 @@ class Lakehouse:
             f"{self.quarantine_path(source)}/batch_id={batch_id}")
 
     def write_quarantine_batches(self, source: str, rejected: DataFrame,
-                                 keys: Sequence[str]) -> None:
-        """Replace the quarantine partitions of every ``batch_id`` present in
-        ``rejected``.  Rows are range-partitioned by batch and key first, so
+                                 keys: Sequence[str], since: str) -> None:
+        """Replace the quarantine partitions of every batch of one run: those present
+        in ``rejected``, and earlier ones from ``since`` on (ids of a source sort by
+        time), which are emptied.  Rows are range-partitioned by batch and key first, so
         each task writes a run of whole small batches (few files) while a
         very large batch is split across several tasks."""
         (rejected.repartitionByRange("batch_id", *keys)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(self.quarantine_path(source)))
+        stale = self.read_quarantine(source, rejected.schema).where(
+            F.col("batch_id") >= since).select("batch_id").distinct().join(
+            rejected.select("batch_id").distinct(), "batch_id", "left_anti")
+        for row in stale.collect():  # one per day at most
+            self.write_quarantine(source, rejected.limit(0), row.batch_id)
 
     def read_quarantine(self, source: str, schema: StructType | None = None) -> DataFrame:
         """All batches of a source's quarantine.  With ``schema`` (which must

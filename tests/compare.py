@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("bronze_sales", "bronze_inventory", "bronze_customers", "bronze_products",
+TABLES = ("bronze_sales", "bronze_sales_units", "bronze_inventory", "bronze_customers", "bronze_products",
           "bronze_stores", "watermark_control", "run_audit", "file_ledger")
 
 

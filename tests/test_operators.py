@@ -6,7 +6,8 @@ import random
 
 from pyspark.sql import functions as F
 
-from lakeshore.operators.incremental import keep_latest, next_watermark, since_watermark
+from lakeshore.operators.incremental import (
+    VERSIONS, keep_latest, next_watermark, since_watermark)
 from lakeshore.operators.merge import upsert, upsert_columns, upsert_if_newer
 from lakeshore.operators.ranking import count_below
 
@@ -45,7 +46,7 @@ def test_keep_latest_orders_and_keeps_null_keys(spark):
         (None, ts(3), 8, "n2"),
     ], "k string, ingestion_time timestamp, ingest_seq long, v string")
     latest = keep_latest(df, ["k"], keep_null_keys=True, count_versions=True)
-    assert rows(latest, "k", "v", "versions") == sorted([
+    assert rows(latest, "k", "v", VERSIONS) == sorted([
         ("a", "new", 3), ("b", "only", 1), (None, "n1", 1), (None, "n1", 1), (None, "n2", 1)],
         key=_sort_key)
     assert rows(keep_latest(df, ["k"]), "k", "v") == [("a", "new"), ("b", "only")]
