@@ -70,3 +70,30 @@ def next_event_after(marks: DataFrame, events: DataFrame, keys: Sequence[str], t
     return (marked.join(same, "_mark", "left").join(carried, [*keys, "_b"], "left")
             .withColumn(out, F.coalesce("_same", "_later"))
             .drop("_mark", "_same", "_later", "_b"))
+
+
+def value_in_force(events: DataFrame, versions: DataFrame, keys: Sequence[str], time: str,
+                   order_by: Sequence[str], value: str, out: str) -> DataFrame:
+    """Add ``out`` to ``events``: the ``value`` of the newest version of the event's key
+    stamped at or before its ``time``, or of the oldest one if all are later, or NULL
+    without any.  ``order_by`` orders versions and starts with their stamp.
+
+    Events meet versions by key and day: each (key, day) row holds that day's versions
+    and the one in force when it began.  A key with a third of all events is thus spread
+    over its days, and events and versions are never paired.  ``events`` keeps its rows,
+    also those without a key or time."""
+    keys, stamp = list(keys), order_by[0]
+    version = F.struct(*order_by, F.col(value).alias("_value"))
+    days = (versions.groupBy(*keys, F.to_date(stamp).alias("_day"))
+            .agg(F.array_sort(F.collect_list(version)).alias("_today")))
+    asked = events.select(*keys, F.to_date(time).alias("_day")).distinct().withColumn(
+        "_today", F.lit(None).cast(days.schema["_today"].dataType))
+    days = days.unionByName(asked).groupBy(*keys, "_day").agg(F.max("_today").alias("_today"))
+    per_key = Window.partitionBy(*keys)
+    so_far = per_key.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = (days.withColumn("_before", F.last(F.get("_today", F.size("_today") - 1), True).over(so_far))
+            .withColumn("_oldest", F.min(F.get("_today", F.lit(0))).over(per_key)))
+    passed = F.filter("_today", lambda v: v[stamp] <= F.col(time))
+    found = F.coalesce(F.get(passed, F.size(passed) - 1), F.col("_before"), F.col("_oldest"))
+    return (events.withColumn("_day", F.to_date(time)).join(days, [*keys, "_day"], "left")
+            .withColumn(out, found["_value"]).drop("_day", "_today", "_before", "_oldest"))

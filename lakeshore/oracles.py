@@ -422,6 +422,36 @@ SELECT product_id, store_id, available_quantity, coalesce(n, 0) AS units_sold,
        CASE WHEN n > 0 THEN available_quantity / (n / 30.0) END AS cover_days
 FROM ({silver_sql('inventory', FULL_MARK)}) LEFT JOIN sold USING (product_id, store_id)"""
 
+
+
+def _versions_sql(source: str, columns: str) -> str:
+    """Every valid version of a feed's ids, each judged on its own."""
+    table, keys, cleanse, valid = _ENTITIES[source]
+    return f"""SELECT DISTINCT {keys[0]}, {columns}, ingestion_time, ingest_seq
+        FROM (SELECT {cleanse} FROM {table}) WHERE {valid}"""
+
+
+def _in_force_sql(source: str, key: str, columns: str) -> str:
+    return f"""SELECT f.order_id, v.* FROM fact f JOIN ({_versions_sql(source, columns)}) v USING ({key})
+        QUALIFY row_number() OVER (PARTITION BY f.order_id ORDER BY
+            v.ingestion_time <= f.order_timestamp DESC,
+            CASE WHEN v.ingestion_time <= f.order_timestamp THEN v.ingestion_time END DESC,
+            CASE WHEN v.ingestion_time <= f.order_timestamp THEN v.ingest_seq END DESC,
+            v.ingestion_time, v.ingest_seq) = 1"""
+
+
+SALES_AT_ORDER_TIME_SQL = f"""
+WITH fact AS MATERIALIZED ({FACT_SQL})
+SELECT f.order_id, f.customer_id, f.product_id, f.store_id, f.order_timestamp, f.order_amount,
+       c.province AS customer_province, c.is_loyalty_member, p.product_category, p.unit_price,
+       s.store_type, s.province AS store_province
+FROM fact f
+LEFT JOIN ({_in_force_sql('customers', 'customer_id', 'province, is_loyalty_member')}) c
+  USING (order_id)
+LEFT JOIN ({_in_force_sql('products', 'product_id', 'product_category, unit_price')}) p
+  USING (order_id)
+LEFT JOIN ({_in_force_sql('stores', 'store_id', 'store_type, province')}) s USING (order_id)"""
+
 COMPANION_PRODUCTS_SQL = f"""
 WITH bought AS MATERIALIZED (SELECT DISTINCT customer_id, product_id FROM ({FACT_SQL})
                              WHERE customer_id <> '9000001'),
@@ -817,6 +847,7 @@ ORACLE_SQL: dict[str, str] = {
     "reject_reason_summary": REJECT_REASON_SUMMARY_SQL,
     "daily_sales": DAILY_SALES_SQL,
     "stock_cover_days": STOCK_COVER_DAYS_SQL,
+    "sales_at_order_time": SALES_AT_ORDER_TIME_SQL,
     "companion_products": COMPANION_PRODUCTS_SQL,
     "customer_history": CUSTOMER_HISTORY_SQL,
     "customer_identities": CUSTOMER_IDENTITIES_SQL,

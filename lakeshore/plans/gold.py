@@ -20,7 +20,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeshore.operators.incremental import LANDING_ORDER
 from lakeshore.operators.merge import upsert_columns
+from lakeshore.operators.sequence import value_in_force
 from lakeshore.plans.entities import CUSTOMERS, PRODUCTS, STORES, EntitySpec
 from lakeshore.sources.store import Lakehouse, flat_schema, local_rows
 
@@ -90,6 +92,24 @@ def orphan_sales(fact: DataFrame, dim_customer: DataFrame, dim_product: DataFram
                     "missing_customer", "missing_product", "missing_store"))
 
 
+def fact_at_order_time(fact: DataFrame, customers: DataFrame, products: DataFrame,
+                       stores: DataFrame) -> DataFrame:
+    """The fact with the attributes its customer, product and store had when the order
+    was placed.  The others hold every valid version of each id, with its landing order."""
+    out = fact.select(*FACT_COLUMNS)
+    for versions, key, names in (
+            (customers, "customer_id", {"province": "customer_province",
+                                        "is_loyalty_member": "is_loyalty_member"}),
+            (products, "product_id", {"product_category": "product_category",
+                                      "unit_price": "unit_price"}),
+            (stores, "store_id", {"store_type": "store_type", "province": "store_province"})):
+        held = versions.select(key, *LANDING_ORDER, F.struct(
+            *[F.col(c).alias(name) for c, name in names.items()]).alias("_held"))
+        out = (value_in_force(out, held, [key], "order_timestamp", LANDING_ORDER, "_held", "_then")
+               .select(*out.columns, *[F.col(f"_then.{n}").alias(n) for n in names.values()]))
+    return out
+
+
 def empty_dimension(lake: Lakehouse, name: str) -> DataFrame:
     spec = DIMENSION_SPECS[name]
     schema = flat_schema(", ".join(f"{c} {t}" for c, t in _dim_types(spec)))

@@ -16,7 +16,7 @@ from lakeshore import session
 from lakeshore.operators.incremental import DEFAULT_WATERMARK, since_watermark, up_to_watermark
 from lakeshore.operators.merge import upsert, upsert_columns
 from lakeshore.plans import (
-    approx, catchup, companions, customers, gold, monitoring, propensity, quality, recovery, refresh,
+    approx, catchup, companions, customers, forecast, gold, monitoring, propensity, quality, recovery, refresh,
     reports, stock, warehouse)
 from lakeshore.plans.control import current_mark
 from lakeshore.plans.entities import ALL_SPECS, CUSTOMERS, INVENTORY, PRODUCTS, SALES, SPECS, STORES
@@ -334,6 +334,18 @@ def enriched_fact_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gold.enriched_fact(_fact(ts), *_dims(ts))
 
 
+def sales_at_order_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fact as it was when its orders were placed: later moves and price changes
+    don't change it."""
+    ts = tables(spark, tables_dir)
+    versions = [customers.valid_versions(ts.read(spec.bronze_table), spec, columns)
+                for spec, columns in (
+                    (CUSTOMERS, ["customer_id", "province", "is_loyalty_member"]),
+                    (PRODUCTS, ["product_id", "product_category", "unit_price"]),
+                    (STORES, ["store_id", "store_type", "province"]))]
+    return gold.fact_at_order_time(_fact(ts, gold.FACT_COLUMNS), *versions)
+
+
 def orphan_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     ts = tables(spark, tables_dir)
     return gold.orphan_sales(_fact(ts), *_dims(ts))
@@ -407,6 +419,14 @@ def stock_cover_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stock.stock_cover_days(_inventory(ts), _fact(ts, gold.FACT_COLUMNS), _units(ts))
 
 
+def demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ts = tables(spark, tables_dir)
+    sales = session.materialize(stock.with_units(
+        _fact(ts, ["order_id", "product_id", "order_timestamp"]), _units(ts)), "sold-units")
+    newest = sales.agg(F.max(F.to_date("order_timestamp"))).first()[0]
+    return forecast.demand_forecast(sales, newest)
+
+
 def companion_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return companions.companion_products(_fact(tables(spark, tables_dir),
                                                ["order_id", "customer_id", "product_id"]))

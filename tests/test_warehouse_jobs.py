@@ -9,10 +9,12 @@ import pytest
 from test_silver_load import T0, bronze, sale
 from tabledirs import tables_dir
 from lakeshore import queries as Q
+from lakeshore.operators.sequence import value_in_force
 from lakeshore.operators.shared_values import group_by_shared_values
 from lakeshore.plans import catchup, customers, gold, recovery, refresh, reports, stock
 from lakeshore.plans.companions import companion_products
 from lakeshore.plans.entities import CUSTOMERS, SALES
+from lakeshore.plans.forecast import demand_forecast
 from lakeshore.plans.silver import SilverLoad, silver_table
 from lakeshore.sources.store import CONTROL_SCHEMA, Lakehouse
 
@@ -167,3 +169,67 @@ def test_only_the_newest_count_of_an_order_says_its_units(spark):
     found = {r.product_id: (r.units_sold, r.avg_daily_units, r.cover_days)
              for r in stock.stock_cover_days(shelf, fact, units).collect()}
     assert found == {"p": (3, 0.1, pytest.approx(60.0)), "q": (0, 0.0, None)}
+
+
+def test_a_sale_keeps_the_attributes_of_its_time(spark):
+    def at(hours):
+        return T0 + dt.timedelta(hours=hours)
+    moves = spark.createDataFrame(
+        [("a", at(10), 1, "ON"), ("a", at(10), 2, "QC"), ("a", at(12), 3, None), ("a", at(300), 4, "BC"),
+         ("b", at(50), 5, "AB")], "who string, since timestamp, seq long, place string")
+    asked = {("a", at(1)): "ON", ("a", at(10)): "QC", ("a", at(11)): "QC", ("a", at(13)): None,
+             ("a", at(200)): None, ("a", at(300)): "BC", ("a", at(999)): "BC", ("b", at(0)): "AB",
+             ("c", at(5)): None, (None, at(5)): None, ("a", None): None}
+    events = spark.createDataFrame([(w, t, str((w, t))) for w, t in asked for _ in range(2)],
+                                   "who string, time timestamp, name string")
+    found = value_in_force(events, moves, ["who"], "time", ["since", "seq"], "place", "place")
+    rows = [(r.name, r.place) for r in found.collect()]
+    assert len(rows) == 2 * len(asked) and dict(rows) == {str(k): v for k, v in asked.items()}
+
+
+def test_forecasts_follow_the_week_and_never_look_ahead(spark):
+    dice = random.Random(5)
+    last = dt.date(2024, 12, 29)
+    week = [0, 3, 3, 4, 0, 9, 20]
+    rows = []
+    for back in range(392):
+        day = last - dt.timedelta(days=back)
+        noise = dice.choice([0, 0, 0, 1, 2, 9])
+        rows += [("weekly", day, week[day.weekday()]), ("noisy", day, noise)]
+    rows += [("new", last, 5), ("once", last - dt.timedelta(days=100), 0)]
+
+    def run(rows):
+        sales = spark.createDataFrame(rows, "product_id string, day date, units long").selectExpr(
+            "product_id", "cast(day as timestamp) AS order_timestamp", "units")
+        return demand_forecast(sales, last).collect()
+
+    found = run(rows)
+    assert len(found) == 3 * 28 and {r.product_id for r in found} == {"weekly", "noisy", "once"}
+    for r in found:
+        if r.product_id == "weekly":
+            assert r.actual_units == week[r.forecast_date.weekday()]
+            assert r.forecast_units == pytest.approx(r.actual_units, rel=0.1, abs=0.1)
+    noisy = [r for r in found if r.product_id == "noisy"]
+    before = [u for p, d, u in rows if p == "noisy" and d <= last - dt.timedelta(days=28)]
+    mean = sum(before) / 364
+    assert sum((r.forecast_units - r.actual_units) ** 2 for r in noisy) <= 1.1 * sum(
+        (mean - r.actual_units) ** 2 for r in noisy) + 0.28
+    changed = run([(p, d, u + 50 if d > last - dt.timedelta(days=28) else u) for p, d, u in rows])
+    assert {(r.product_id, r.forecast_date): r.forecast_units for r in changed} == {
+        (r.product_id, r.forecast_date): r.forecast_units for r in found}
+
+
+def test_forecast_errors_stay_near_those_of_the_mean(spark):
+    tables = tables_dir("sf0.01")
+    rows = Q.demand_forecast(spark, tables).collect()
+    ts = Q.tables(spark, tables)
+    first = min(r.forecast_date for r in rows)
+    sold = stock.with_units(Q._fact(ts), Q._units(ts)).selectExpr(
+        "product_id", "to_date(order_timestamp) AS day", "units").collect()
+    means = {}
+    for r in sold:
+        if first - dt.timedelta(days=364) <= r.day < first:
+            means[r.product_id] = means.get(r.product_id, 0) + r.units / 364
+    assert {r.product_id for r in rows} == set(means)
+    assert sum((r.forecast_units - r.actual_units) ** 2 for r in rows) <= 0.01 * len(rows) + 1.1 * sum(
+        (means[r.product_id] - r.actual_units) ** 2 for r in rows)
