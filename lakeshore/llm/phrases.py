@@ -34,9 +34,9 @@ TOP_PHRASES = 2000
 SCALE = 1_000_000
 
 #: Words whose suffixes a task holds at once before it sends them on.
-TASK_WORDS = 2_000_000
+TASK_WORDS = 1_000_000
 #: Bytes of text whose suffixes make one part of the tree, and the least number of parts.
-PART_BYTES = 16_000_000
+PART_BYTES = 8_000_000
 LEAST_PARTS = 32
 
 #: Sentences end at these characters.  The byte that stands for them is in no UTF-8.
