@@ -452,6 +452,17 @@ LEFT JOIN ({_in_force_sql('products', 'product_id', 'product_category, unit_pric
   USING (order_id)
 LEFT JOIN ({_in_force_sql('stores', 'store_id', 'store_type, province')}) s USING (order_id)"""
 
+BUYER_COHORT_RETENTION_SQL = f"""
+WITH sales AS MATERIALIZED (
+  SELECT customer_id, order_amount, CAST(date_trunc('month', {_utc('order_timestamp')}) AS DATE) AS month
+  FROM ({FACT_SQL}) WHERE year({_utc('order_timestamp')}) <> 1970),
+cohorts AS MATERIALIZED (SELECT customer_id, min(month) AS cohort_month FROM sales GROUP BY 1),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM cohorts GROUP BY 1)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_since,
+       cohort_size, count(DISTINCT customer_id) AS active_buyers,
+       count(DISTINCT customer_id) / cohort_size AS retention, {REVENUE} AS revenue
+FROM sales JOIN cohorts USING (customer_id) JOIN sizes USING (cohort_month) GROUP BY ALL"""
+
 COMPANION_PRODUCTS_SQL = f"""
 WITH bought AS MATERIALIZED (SELECT DISTINCT customer_id, product_id FROM ({FACT_SQL})
                              WHERE customer_id <> '9000001'),
@@ -847,6 +858,7 @@ ORACLE_SQL: dict[str, str] = {
     "reject_reason_summary": REJECT_REASON_SUMMARY_SQL,
     "daily_sales": DAILY_SALES_SQL,
     "stock_cover_days": STOCK_COVER_DAYS_SQL,
+    "buyer_cohort_retention": BUYER_COHORT_RETENTION_SQL,
     "sales_at_order_time": SALES_AT_ORDER_TIME_SQL,
     "companion_products": COMPANION_PRODUCTS_SQL,
     "customer_history": CUSTOMER_HISTORY_SQL,

@@ -8,19 +8,21 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeshore.functions.rules import EMAIL_PATTERN, REASONS
-from lakeshore.operators.incremental import any_null, keep_latest, since_watermark
+from lakeshore.operators.incremental import (
+    LANDING_ORDER, any_null, keep_latest, since_watermark)
 from lakeshore.operators.sequence import previous_value
 from lakeshore.operators.setops import rejected_by_difference
 from lakeshore.plans.entities import (
     CUSTOMERS, LANDING_COLUMNS, PRODUCTS, SALES, SPECS, EntitySpec)
 from lakeshore.plans.silver import (
-    IS_VALID, cleanse, cleansed_rows, judge, judged_increment, rejected_rows, silver_order,
-    trim_keys)
+    IS_VALID, cleanse, cleansed_rows, judge, judged_increment, needed_columns, rejected_rows,
+    silver_order, trim_keys)
 
 
 def sales_reject_reasons(bronze_sales: DataFrame, mark: dt.datetime | None) -> DataFrame:
@@ -200,3 +202,30 @@ def price_change_history(bronze_products: DataFrame) -> DataFrame:
         F.when(F.col("old_price") != 0,
                (F.col("unit_price") - F.col("old_price")) / F.col("old_price") * 100)
         .cast("double").alias("change_pct"))
+
+
+def reject_repairs(feeds: dict[str, DataFrame]) -> DataFrame:
+    """For every key that ever landed defective, whether a later valid version repaired
+    it.  Each landed row is judged on its own and copies count once.  Only the defective
+    rows are summed up by key; valid ones are then compared with the last of those."""
+    order = F.struct(*LANDING_ORDER)
+    parts = []
+    for source, bronze in feeds.items():
+        spec = SPECS[source]
+        keys = list(spec.keys)
+        judged = judge(trim_keys(bronze.select(*needed_columns(bronze, spec, keys)), spec), spec)
+        judged = judged.where(~any_null(keys)).select(*keys, *LANDING_ORDER, IS_VALID, REASONS)
+        bad = (judged.where(~F.col(IS_VALID)).dropDuplicates(["ingest_seq"]).groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("rejected_rows"),
+            F.min("ingestion_time").alias("first_rejected_at"),
+            F.max("ingestion_time").alias("last_rejected_at"),
+            F.max_by(F.array_sort(REASONS), order).alias("last_reasons"),
+            F.max(order).alias("_last")))
+        repairs = (judged.where(IS_VALID).select(*keys, order.alias("_at"))
+                   .join(bad.select(*keys, "_last"), keys).where(F.col("_at") > F.col("_last"))
+                   .groupBy(*keys).agg(F.min("_at.ingestion_time").alias("repaired_at")))
+        parts.append(bad.join(repairs, keys, "left").select(
+            F.lit(source).alias("source_name"), F.col(keys[0]).alias("record_id"),
+            (F.col(keys[1]) if keys[1:] else F.lit(None).cast("string")).alias("record_store_id"),
+            "rejected_rows", "first_rejected_at", "last_rejected_at", "last_reasons", "repaired_at"))
+    return reduce(DataFrame.unionByName, parts)

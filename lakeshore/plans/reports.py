@@ -163,6 +163,24 @@ def repeat_customer_rate(fact: DataFrame) -> DataFrame:
     return out.withColumn("repeat_rate", (F.col("repeat_buyers") / F.col("buyers")).cast("double"))
 
 
+def buyer_cohort_retention(fact: DataFrame) -> DataFrame:
+    """How many of the customers who first bought in a month buy in later months.
+    Sales dated 1970 are misread dates and left out.  Everything after the first
+    aggregation has one row per customer and month."""
+    month = F.trunc(F.to_date("order_timestamp"), "month")
+    buys = (fact.where(F.col("customer_id").isNotNull() & (F.year("order_timestamp") != 1970))
+            .groupBy("customer_id", month.alias("month"))
+            .agg(F.sum(money("order_amount")).alias("_revenue")))
+    first = buys.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    sizes = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    since = F.months_between("month", "cohort_month").cast("int")
+    return (buys.join(first, "customer_id").groupBy("cohort_month", since.alias("months_since"))
+            .agg(F.count(F.lit(1)).alias("active_buyers"), F.sum("_revenue").cast(MONEY).alias("revenue"))
+            .join(sizes, "cohort_month")
+            .select("cohort_month", "months_since", "cohort_size", "active_buyers",
+                    (F.col("active_buyers") / F.col("cohort_size")).alias("retention"), "revenue"))
+
+
 def store_type_performance(fact: DataFrame, dim_store: DataFrame) -> DataFrame:
     joined = lookup(fact, dim_store, ["store_id"], ["store_type"])
     out = (joined.groupBy("store_type")

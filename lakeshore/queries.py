@@ -308,7 +308,8 @@ def _build_dimension(spark: SparkSession, tables_dir: str, name: str) -> DataFra
     ts = tables(spark, tables_dir)
     spec = gold.DIMENSION_SPECS[name]
     lake = new_lakehouse(spark, ts, name)
-    return gold.build_dimension(lake, name, full_silver(ts.read(spec.bronze_table), spec))
+    return gold.build_dimension(lake, name, full_silver(ts.read(spec.bronze_table), spec,
+                                                        spec.dim_columns))
 
 
 def dim_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -326,7 +327,7 @@ def dim_store(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fact_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     ts = tables(spark, tables_dir)
     lake = new_lakehouse(spark, ts, "fact")
-    return gold.build_fact(lake, full_silver(ts.read("bronze_sales"), SALES))
+    return gold.build_fact(lake, _fact(ts))
 
 
 def enriched_fact_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -457,6 +458,10 @@ def repeat_customer_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.repeat_customer_rate(_fact(tables(spark, tables_dir)))
 
 
+def buyer_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.buyer_cohort_retention(_fact(tables(spark, tables_dir), gold.FACT_COLUMNS))
+
+
 def store_type_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     ts = tables(spark, tables_dir)
     return reports.store_type_performance(_fact(ts), _dims(ts)[2])
@@ -559,6 +564,10 @@ def reject_reason_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         feeds(ts), {s.source_name: stored_mark(ts, s.source_name) for s in ALL_SPECS})
 
 
+def reject_repairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.reject_repairs(feeds(tables(spark, tables_dir)))
+
+
 def bronze_quality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.bronze_quality_profile(feeds(tables(spark, tables_dir)))
 

@@ -56,8 +56,8 @@ def test_flag_from_number(spark):
 
 def test_amount_from_text(spark):
     got = apply(spark, cl.amount_from_text, ["1,234.50", "-5", "1e3", "12,5", "N/A", "$5",
-                                             "NaN", "Infinity", "-Infinity", "", None])
-    assert got == [1234.5, -5.0, 1000.0, 125.0, None, None, None, None, None, None, None]
+                                             "NaN", "Infinity", "-Infinity", "", None, "45d", "0x1p3"])
+    assert got == [1234.5, -5.0, 1000.0, 125.0, None, None, None, None, None, None, None, 45.0, 8.0]
 
 
 def test_price_from_text(spark):

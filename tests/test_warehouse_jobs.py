@@ -11,7 +11,7 @@ from tabledirs import tables_dir
 from lakeshore import queries as Q
 from lakeshore.operators.sequence import value_in_force
 from lakeshore.operators.shared_values import group_by_shared_values
-from lakeshore.plans import catchup, customers, gold, recovery, refresh, reports, stock
+from lakeshore.plans import catchup, customers, gold, quality, recovery, refresh, reports, stock
 from lakeshore.plans.companions import companion_products
 from lakeshore.plans.entities import CUSTOMERS, SALES
 from lakeshore.plans.forecast import demand_forecast
@@ -233,3 +233,16 @@ def test_forecast_errors_stay_near_those_of_the_mean(spark):
     assert {r.product_id for r in rows} == set(means)
     assert sum((r.forecast_units - r.actual_units) ** 2 for r in rows) <= 0.01 * len(rows) + 1.1 * sum(
         (means[r.product_id] - r.actual_units) ** 2 for r in rows)
+
+
+def test_only_newer_valid_versions_repair_a_reject(spark):
+    rows = [sale("1", 1, 1), sale("1", 2, 2, "N/A"), sale(" 1", 3, 3, "-1", None), sale("1", 4, 4),
+            sale("1", 5, 5), sale("2", 1, 6), sale("2", 2, 7, "N/A"), sale("2", 2, 7, "N/A"),
+            sale("3", 1, 8), sale(None, 1, 9)]
+    found = quality.reject_repairs({"sales": bronze(spark, *rows)}).selectExpr(
+        "record_id", "record_store_id", "rejected_rows", "last_reasons",
+        *[f"timestampdiff(hour, timestamp'2024-01-01', {c})" for c in (
+            "first_rejected_at", "last_rejected_at", "repaired_at")]).collect()
+    assert sorted(map(tuple, found)) == [
+        ("1", None, 2, ["customer_id", "order_amount"], 2, 3, 4),
+        ("2", None, 1, ["order_amount"], 2, 2, None)]
