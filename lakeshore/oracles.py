@@ -461,7 +461,8 @@ sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM cohorts GROUP BY 1)
 SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_since,
        cohort_size, count(DISTINCT customer_id) AS active_buyers,
        count(DISTINCT customer_id) / cohort_size AS retention, {REVENUE} AS revenue
-FROM sales JOIN cohorts USING (customer_id) JOIN sizes USING (cohort_month) GROUP BY ALL"""
+FROM sales JOIN cohorts USING (customer_id) JOIN sizes USING (cohort_month)
+GROUP BY cohort_month, months_since, cohort_size"""
 
 COMPANION_PRODUCTS_SQL = f"""
 WITH bought AS MATERIALIZED (SELECT DISTINCT customer_id, product_id FROM ({FACT_SQL})
