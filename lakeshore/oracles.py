@@ -452,6 +452,14 @@ LEFT JOIN ({_in_force_sql('products', 'product_id', 'product_category, unit_pric
   USING (order_id)
 LEFT JOIN ({_in_force_sql('stores', 'store_id', 'store_type, province')}) s USING (order_id)"""
 
+CHANNEL_MIX_BY_MONTH_SQL = f"""
+WITH g AS (SELECT CAST(date_trunc('month', {_utc('order_timestamp')}) AS DATE) AS month,
+                  sales_channel, count(*) AS order_count, {REVENUE} AS revenue
+           FROM ({FACT_SQL}) GROUP BY 1, 2)
+SELECT *, order_count / sum(order_count) OVER (PARTITION BY month) AS order_share,
+       CAST(revenue AS DOUBLE) / nullif(CAST(sum(revenue) OVER (PARTITION BY month) AS DOUBLE), 0)
+       AS revenue_share FROM g"""
+
 BUYER_COHORT_RETENTION_SQL = f"""
 WITH sales AS MATERIALIZED (
   SELECT customer_id, order_amount, CAST(date_trunc('month', {_utc('order_timestamp')}) AS DATE) AS month
@@ -859,6 +867,7 @@ ORACLE_SQL: dict[str, str] = {
     "reject_reason_summary": REJECT_REASON_SUMMARY_SQL,
     "daily_sales": DAILY_SALES_SQL,
     "stock_cover_days": STOCK_COVER_DAYS_SQL,
+    "channel_mix_by_month": CHANNEL_MIX_BY_MONTH_SQL,
     "buyer_cohort_retention": BUYER_COHORT_RETENTION_SQL,
     "sales_at_order_time": SALES_AT_ORDER_TIME_SQL,
     "companion_products": COMPANION_PRODUCTS_SQL,

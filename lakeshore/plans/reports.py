@@ -116,6 +116,20 @@ def sales_by_channel(fact: DataFrame) -> DataFrame:
     return out.withColumn("avg_order_amount", ratio_money(F.col("revenue"), F.col("order_count")))
 
 
+def channel_mix_by_month(fact: DataFrame) -> DataFrame:
+    """Each sales channel's share of a month's orders and revenue; the window runs over
+    one row per month and channel."""
+    grouped = (fact.groupBy(F.trunc(F.to_date("order_timestamp"), "month").alias("month"),
+                            "sales_channel")
+               .agg(F.count(F.lit(1)).alias("order_count"), revenue().alias("revenue")))
+
+    def share(c: str) -> Column:
+        total = F.sum(c).over(Window.partitionBy("month"))
+        return F.try_divide(F.col(c), total).cast("double").alias(c.split("_")[0] + "_share")
+
+    return grouped.select("*", share("order_count"), share("revenue"))
+
+
 def revenue_by_category_brand(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Over a fact with the ``units`` of each sale."""
     joined = lookup(fact, dim_product, ["product_id"], ["product_category", "brand"])

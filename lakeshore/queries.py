@@ -410,6 +410,10 @@ def sales_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.sales_by_channel(_fact(tables(spark, tables_dir)))
 
 
+def channel_mix_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.channel_mix_by_month(_fact(tables(spark, tables_dir)))
+
+
 def revenue_by_category_brand(spark: SparkSession, tables_dir: str) -> DataFrame:
     ts = tables(spark, tables_dir)
     return reports.revenue_by_category_brand(stock.with_units(_fact(ts), _units(ts)), _dims(ts)[1])
