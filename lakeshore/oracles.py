@@ -511,6 +511,74 @@ links AS MATERIALIZED (
 reached AS (SELECT a, b FROM links UNION SELECT r.a, l.b FROM reached r JOIN links l ON r.b = l.a)
 SELECT a AS customer_id, min(b) AS person_id, count(*) AS accounts FROM reached GROUP BY a"""
 
+PERSON_GOLDEN_RECORDS_SQL = f"""
+WITH accounts AS MATERIALIZED (
+  SELECT c.*, i.person_id FROM ({silver_sql('customers', FULL_MARK)}) c
+  JOIN ({CUSTOMER_IDENTITIES_SQL}) i USING (customer_id)),
+bought AS (SELECT person_id, count(*) AS order_count, {REVENUE} AS revenue,
+                  max(order_timestamp) AS last_order_at
+           FROM ({FACT_SQL}) JOIN accounts USING (customer_id) GROUP BY 1)
+SELECT person_id, list(customer_id ORDER BY customer_id) AS account_ids,
+       {", ".join(f"first({c} ORDER BY a.ingestion_time DESC, a.ingest_seq DESC) FILTER (trim({c}) <> '')"
+                  for c in ("full_name", "email_address", "city", "province"))},
+       min(registration_date), bool_or(is_loyalty_member), coalesce(any_value(b.order_count), 0),
+       coalesce(any_value(b.revenue), CAST(0 AS DECIMAL(18,2))), any_value(b.last_order_at)
+FROM accounts a LEFT JOIN bought b USING (person_id) GROUP BY person_id"""
+
+STOCK_COUNT_RECONCILIATION_SQL = f"""
+WITH counts AS (
+  SELECT DISTINCT product_id, store_id, available_quantity, ingestion_time, ingest_seq
+  FROM (SELECT {INVENTORY_CLEANSE} FROM bronze_inventory) WHERE {INVENTORY_VALID}),
+pairs AS MATERIALIZED (
+  SELECT *, lag(ingestion_time) OVER w AS opened_at, lag(available_quantity) OVER w AS opening
+  FROM counts WINDOW w AS (PARTITION BY product_id, store_id ORDER BY ingestion_time, ingest_seq)),
+sold AS (SELECT product_id, store_id, order_timestamp, units
+         FROM ({FACT_SQL}) JOIN ({ORDER_UNITS_SQL}) USING (order_id))
+SELECT p.product_id, p.store_id, p.ingest_seq, p.opened_at, p.ingestion_time AS closed_at,
+       p.opening, p.available_quantity, CAST(coalesce(sum(units), 0) AS BIGINT) AS units_sold,
+       CAST(any_value(p.available_quantity - p.opening) + coalesce(sum(units), 0) AS BIGINT)
+         AS unexplained_units
+FROM pairs p LEFT JOIN sold s ON p.product_id = s.product_id AND p.store_id = s.store_id
+     AND s.order_timestamp > p.opened_at AND s.order_timestamp <= p.ingestion_time
+WHERE p.opened_at IS NOT NULL GROUP BY 1, 2, 3, 4, 5, 6, 7"""
+
+
+def _at_month_ends_sql(source: str) -> str:
+    """A feed's silver table at the end of every month in which sales landed."""
+    table, (key,), cleanse, valid = _ENTITIES[source]
+    return f"""SELECT * FROM (SELECT month, {cleanse} FROM (
+        SELECT * FROM {table} JOIN months
+          ON {_utc('ingestion_time')} < month + INTERVAL 1 MONTH AND ingestion_time > {FULL_MARK}
+        WHERE {key} IS NOT NULL QUALIFY row_number() OVER (
+          PARTITION BY month, trim({key}, ' ') ORDER BY ingestion_time DESC, ingest_seq DESC) = 1))
+        WHERE {valid}"""
+
+
+def _top_at_month_ends_sql(report: str, key: str, dim: str, name: str) -> str:
+    return f"""SELECT month, '{report}', {key}, {name}, CAST(rank AS INTEGER), revenue, order_count, NULL
+        FROM (SELECT month, {key}, {REVENUE} AS revenue, count(*) AS order_count, row_number() OVER (
+                PARTITION BY month ORDER BY revenue DESC, {key}) AS rank FROM sales GROUP BY 1, 2)
+        LEFT JOIN {dim} USING (month, {key}) WHERE rank <= 10"""
+
+
+DASHBOARD_MONTH_ENDS_SQL = f"""
+WITH months AS MATERIALIZED (
+  SELECT DISTINCT CAST(date_trunc('month', {_utc('ingestion_time')}) AS DATE) AS month FROM bronze_sales),
+sales AS MATERIALIZED ({_at_month_ends_sql('sales')}),
+customers AS ({_at_month_ends_sql('customers')}),
+stores AS MATERIALIZED ({_at_month_ends_sql('stores')}),
+provinces AS (
+  SELECT month, CASE upper(trim(province, ' ')) WHEN 'ONTARIO' THEN 'ON' WHEN '??' THEN NULL
+                     ELSE upper(trim(province, ' ')) END AS item, {REVENUE} AS revenue, count(*) AS n
+  FROM sales LEFT JOIN (SELECT month, store_id, province FROM stores) USING (month, store_id) GROUP BY 1, 2)
+SELECT month, 'sales_by_province' AS dashboard, item, NULL AS item_name, NULL AS rank, revenue,
+       n AS order_count, CAST(revenue AS DOUBLE) / CAST(sum(revenue) OVER (PARTITION BY month) AS DOUBLE)
+       AS revenue_share FROM provinces
+UNION ALL {_top_at_month_ends_sql('top_customers', 'customer_id', 'customers', 'full_name')}
+UNION ALL {_top_at_month_ends_sql('top_stores', 'store_id', 'stores', 'store_name')}
+UNION ALL SELECT month, 'yearly_sales', CAST(year({_utc('order_timestamp')}) AS VARCHAR), NULL, NULL,
+                 {REVENUE}, count(*), NULL FROM sales GROUP BY 1, 3"""
+
 LATE_SALES_RECOVERY_SQL = f"""
 WITH seen AS MATERIALIZED (
   SELECT DISTINCT * REPLACE (trim(order_id, ' ') AS order_id),
@@ -803,6 +871,14 @@ SELECT CAST({_utc('order_timestamp')} AS DATE) AS order_date, {REVENUE} AS reven
        count(*) AS order_count, count(DISTINCT customer_id) AS buyers
 FROM ({FACT_SQL}) GROUP BY 1"""
 
+SILVER_FRESHNESS_SQL = " UNION ALL ".join(f"""
+SELECT '{name}' AS source_name, loaded, landed,
+       CAST(epoch_us(landed) - epoch_us(loaded) AS DOUBLE) / 3.6e9 AS hours_behind
+FROM (SELECT (SELECT max(ingestion_time) FROM ({judged_sql(name, FULL_MARK).replace(
+                f'FROM {table} WHERE', f'FROM {table} WHERE ingestion_time <= {_mark(name)} AND')})
+              WHERE _valid) AS loaded, (SELECT max(ingestion_time) FROM {table}) AS landed)"""
+    for name, table, _ in _FEEDS)
+
 
 ORACLE_SQL: dict[str, str] = {
     "silver_sales": SILVER_SALES_SQL,
@@ -874,4 +950,8 @@ ORACLE_SQL: dict[str, str] = {
     "customer_history": CUSTOMER_HISTORY_SQL,
     "customer_identities": CUSTOMER_IDENTITIES_SQL,
     "late_sales_recovery": LATE_SALES_RECOVERY_SQL,
+    "silver_freshness": SILVER_FRESHNESS_SQL,
+    "person_golden_records": PERSON_GOLDEN_RECORDS_SQL,
+    "stock_count_reconciliation": STOCK_COUNT_RECONCILIATION_SQL,
+    "dashboard_month_ends": DASHBOARD_MONTH_ENDS_SQL,
 }

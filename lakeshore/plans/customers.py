@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lakeshore.operators.incremental import LANDING_ORDER
 from lakeshore.operators.sequence import previous_value
 from lakeshore.operators.shared_values import group_by_shared_values
+from lakeshore.functions.cleansers import money
 from lakeshore.plans.entities import EntitySpec
 from lakeshore.plans.silver import IS_VALID, judge, needed_columns, trim_keys
 
@@ -58,3 +59,26 @@ def identities(dim_customer: DataFrame) -> DataFrame:
     sizes = groups.groupBy("group").agg(F.count(F.lit(1)).alias("accounts"))
     return groups.join(sizes, "group").select(
         "customer_id", F.col("group").alias("person_id"), "accounts")
+
+
+def golden_records(accounts: DataFrame, fact: DataFrame) -> DataFrame:
+    """One row per person of :func:`identities`: the ids of all accounts, each attribute
+    from the newest account that has it, and the purchases of all accounts.  ``accounts``
+    are silver customers with their landing order.  Sales are summed up per account
+    before they meet it."""
+    bought = fact.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("_orders"), F.sum(money("order_amount")).alias("_revenue"),
+        F.max("order_timestamp").alias("_last"))
+
+    def newest(c: str):
+        return F.max_by(c, F.when(F.trim(c) != "", F.struct(*LANDING_ORDER, "customer_id"))).alias(c)
+
+    return (accounts.join(identities(accounts).select("customer_id", "person_id"), "customer_id")
+            .join(bought, "customer_id", "left").groupBy("person_id")
+            .agg(F.array_sort(F.collect_list("customer_id")).alias("account_ids"),
+                 *map(newest, ("full_name", "email_address", "city", "province")),
+                 F.min("registration_date").alias("registration_date"),
+                 F.max("is_loyalty_member").alias("is_loyalty_member"),
+                 F.coalesce(F.sum("_orders"), F.lit(0)).alias("order_count"),
+                 F.coalesce(F.sum("_revenue"), F.lit(0)).cast("decimal(18,2)").alias("revenue"),
+                 F.max("_last").alias("last_order_at")))

@@ -7,15 +7,18 @@ union them, so one aggregation (with map-side partials) serves all feeds.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeshore.operators.incremental import any_null
+from lakeshore.operators.incremental import any_null, up_to_watermark
 from lakeshore.operators.sequence import next_event_after
 from lakeshore.plans.control import current_marks, effective_marks
 from lakeshore.plans.entities import SPECS
+from lakeshore.plans.silver import silver_table
 
 
 def _landing(feeds: Mapping[str, DataFrame]) -> DataFrame:
@@ -92,6 +95,23 @@ def watermark_lag(feeds: Mapping[str, DataFrame], control: DataFrame) -> DataFra
                       F.greatest(lag, F.lit(0.0)).cast("double").alias("lag_hours"))
 
 
+def silver_freshness(feeds: Mapping[str, DataFrame], marks: Mapping[str, dt.datetime]) -> DataFrame:
+    """Per source, the newest ingestion time in its silver table as loaded up to its mark,
+    against the newest landed."""
+    def one(source: str, df: DataFrame) -> DataFrame:
+        silver = silver_table(up_to_watermark(df, marks[source]), SPECS[source], None,
+                              ["ingestion_time"])
+        never = F.lit(None).cast("timestamp")
+        stamps = silver.select(F.col("ingestion_time").alias("loaded"), never.alias("landed")).unionByName(
+            df.select(never.alias("loaded"), F.col("ingestion_time").alias("landed")))
+        return stamps.agg(F.max("loaded").alias("newest_loaded"), F.max("landed").alias("newest_landed")
+                          ).select(F.lit(source).alias("source_name"), "*")
+
+    behind = (F.unix_micros("newest_landed") - F.unix_micros("newest_loaded")) / F.lit(3.6e9)
+    return reduce(DataFrame.unionByName, [one(s, df) for s, df in feeds.items()]).withColumn(
+        "hours_behind", behind.cast("double"))
+
+
 def _key_columns(source: str) -> list[str]:
     return list(SPECS[source].keys)
 

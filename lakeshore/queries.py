@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore import session
-from lakeshore.operators.incremental import DEFAULT_WATERMARK, since_watermark, up_to_watermark
+from lakeshore.operators.incremental import (
+    DEFAULT_WATERMARK, LANDING_ORDER, since_watermark, up_to_watermark)
 from lakeshore.operators.merge import upsert, upsert_columns
 from lakeshore.plans import (
     approx, catchup, companions, customers, forecast, gold, monitoring, propensity, quality, recovery, refresh,
-    reports, stock, warehouse)
+    repurchase, reports, stock, totals, warehouse)
 from lakeshore.plans.control import current_mark
 from lakeshore.plans.entities import ALL_SPECS, CUSTOMERS, INVENTORY, PRODUCTS, SALES, SPECS, STORES
 from lakeshore.plans.silver import (
@@ -445,6 +446,29 @@ def customer_identities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customers.identities(_dim(tables(spark, tables_dir), CUSTOMERS))
 
 
+def person_golden_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ts = tables(spark, tables_dir)
+    accounts = full_silver(ts.read("bronze_customers"), CUSTOMERS, [*CUSTOMERS.dim_columns, *LANDING_ORDER])
+    return customers.golden_records(accounts, _fact(ts, gold.FACT_COLUMNS))
+
+
+def repurchase_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return repurchase.repurchase_propensity(_fact(tables(spark, tables_dir),
+                                                  ["customer_id", "order_timestamp"]))
+
+
+def dashboard_month_ends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ts = tables(spark, tables_dir)
+    return totals.dashboard_month_ends(*map(ts.read, ("bronze_sales", "bronze_customers", "bronze_stores")))
+
+
+def stock_count_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ts = tables(spark, tables_dir)
+    counts = customers.valid_versions(ts.read("bronze_inventory"), INVENTORY,
+                                      ["product_id", "store_id", "available_quantity"])
+    return stock.count_reconciliation(counts, stock.with_units(_fact(ts, gold.FACT_COLUMNS), _units(ts)))
+
+
 def loyalty_revenue_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     ts = tables(spark, tables_dir)
     return reports.loyalty_revenue_split(_fact(ts), _dims(ts)[0])
@@ -558,6 +582,12 @@ def watermark_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitoring.watermark_lag(feeds(ts), ts.read("watermark_control"))
 
 
+def silver_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ts = tables(spark, tables_dir)
+    return monitoring.silver_freshness(
+        feeds(ts), {s.source_name: stored_mark(ts, s.source_name) for s in ALL_SPECS})
+
+
 def landing_volume_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitoring.landing_volume_by_day(feeds(tables(spark, tables_dir)))
 

@@ -15,6 +15,7 @@ from lakeshore.plans import catchup, customers, gold, quality, recovery, refresh
 from lakeshore.plans.companions import companion_products
 from lakeshore.plans.entities import CUSTOMERS, SALES
 from lakeshore.plans.forecast import demand_forecast
+from lakeshore.plans.repurchase import repurchase_propensity
 from lakeshore.plans.silver import SilverLoad, silver_table
 from lakeshore.sources.store import CONTROL_SCHEMA, Lakehouse
 
@@ -246,3 +247,31 @@ def test_only_newer_valid_versions_repair_a_reject(spark):
     assert sorted(map(tuple, found)) == [
         ("1", None, 2, ["customer_id", "order_amount"], 2, 3, 4),
         ("2", None, 1, ["order_amount"], 2, 2, None)]
+
+
+def shoppers(spark, *rows):
+    return spark.createDataFrame([(c, dt.datetime(2023, 1, 1) + dt.timedelta(days=d)) for c, d in rows],
+                                 "customer_id string, order_timestamp timestamp")
+
+
+def test_weekly_buyers_are_told_from_those_who_stopped(spark):
+    rows = [(f"{'on' if i % 2 else 'off'}{i}", day + i % 7) for i in range(220)
+            for day in range(0, 720 if i % 2 else 700 - 182, 7)]
+    found = repurchase_propensity(shoppers(spark, *rows, ("9000001", 719), ("new", 719))).collect()
+    assert len(found) == 220
+    assert all(r.bought == r.customer_id.startswith("on") for r in found)
+    assert all(abs(r.buy_probability - r.bought) < 0.2 for r in found)
+
+
+def test_buying_at_random_is_predicted_by_the_common_share(spark):
+    dice = random.Random(4)
+    rows = [(f"c{i}", dice.randrange(700)) for i in range(150) for _ in range(9)] + [("c0", 699)]
+    found = repurchase_propensity(shoppers(spark, *rows)).collect()
+    before = {c for c, day in rows if 644 <= day < 672}
+    share = len(before) / len(found)
+    error = sum((r.buy_probability - r.bought) ** 2 - (share - r.bought) ** 2 for r in found)
+    assert error / len(found) <= 0.01
+    # What happens in the window changes no probability.
+    other = repurchase_propensity(shoppers(spark, *[r for r in rows if r[1] < 672], ("c7", 699)))
+    assert {tuple(r)[:2] for r in other.collect()} == {tuple(r)[:2] for r in found}
+    assert repurchase_propensity(shoppers(spark)).count() == 0
