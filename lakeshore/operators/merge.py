@@ -49,11 +49,20 @@ def upsert_columns(target: DataFrame, source: DataFrame, keys: Sequence[str],
         for c in columns])
 
 
+def only_newer(source: DataFrame, target: DataFrame, keys: Sequence[str],
+               order_by: Sequence[str] = LANDING_ORDER) -> DataFrame:
+    """The source rows that ``target`` lacks or has an older row for, by ``order_by``.
+    Merging only these makes the result independent of the order in which batches
+    arrive, and applying a batch twice changes nothing.  Of the target, only the keys and
+    ``order_by`` are read."""
+    order = F.struct(*order_by)
+    stored = target.select(*keys, order.alias("_stored"))
+    return (source.join(stored, list(keys), "left")
+            .where(F.col("_stored").isNull() | (order > F.col("_stored")))
+            .select(*source.columns))
+
+
 def upsert_if_newer(target: DataFrame, source: DataFrame, keys: Sequence[str],
                     order_by: Sequence[str] = LANDING_ORDER) -> DataFrame:
-    """Like :func:`upsert`, but a source row replaces its target row only when
-    it is newer by ``order_by``; older arrivals never overwrite newer ones.
-    The result is independent of the order batches arrive in, and applying
-    the same batch twice changes nothing."""
-    both = target.unionByName(source, allowMissingColumns=True)
-    return keep_latest(both, keys, order_by=order_by)
+    """Like :func:`upsert`, but only :func:`only_newer` rows replace or add."""
+    return upsert(target, only_newer(keep_latest(source, keys, order_by), target, keys, order_by), keys)

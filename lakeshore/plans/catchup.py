@@ -24,7 +24,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeshore.operators.incremental import keep_latest, mark_literal
-from lakeshore.operators.merge import upsert
 from lakeshore.plans.entities import EntitySpec
 from lakeshore.plans.silver import (
     IS_VALID, LoadCounts, SilverLoad, batch_id_for, judge, rejected_rows, trim_keys, valid_rows)
@@ -80,10 +79,7 @@ def _catch_up(load: SilverLoad) -> None:
     lake, spec, mark = load.lake, load.spec, load.mark
     judged = lake.stage(spec.source_name, load.batch_id, load.run_id,
                         judged_by_day(load.increment(), spec))
-    target = load.silver()
-    result = catch_up_silver(judged, spec)
-    lake.commit_table(load.table_name,
-                      result if target is None else upsert(target, result, spec.keys))
+    lake.merge_table(load.table_name, catch_up_silver(judged, spec), spec.keys)
     rejected = rejected_rows(
         judged.withColumn("batch_id", batch_ids(spec, mark)).drop(BATCH), spec)
     lake.write_quarantine_batches(spec.source_name, rejected, spec.keys,

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeshore.operators.incremental import LANDING_ORDER, keep_latest, up_to_watermark
-from lakeshore.operators.merge import upsert
 from lakeshore.plans.entities import EntitySpec
 from lakeshore.plans.silver import (
     IS_VALID, batch_id_for, judge, rejected_rows, trim_keys, valid_rows)
@@ -53,8 +52,7 @@ def recover_late_rows(lake: Lakehouse, spec: EntitySpec, bronze: DataFrame,
         .where(F.col("_stored").isNull() | (order > F.col("_stored")))
         .withColumn("action", F.when(F.col("_stored").isNull(), "added").otherwise("replaced"))
         .drop("_stored")))
-    lake.commit_table(f"silver_{spec.source_name}",
-                      upsert(silver, changed.drop("action"), spec.keys), run_id)
+    lake.merge_table(f"silver_{spec.source_name}", changed.drop("action"), spec.keys, run_id)
     lake.write_quarantine(spec.source_name, rejected_rows(judged, spec), batch_id)
     files = late.select("source_file").distinct()
     whole = (bronze.join(files, "source_file", "left_semi")

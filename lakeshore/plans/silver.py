@@ -18,6 +18,7 @@ adds the writes.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -27,7 +28,6 @@ from pyspark.sql import functions as F
 from lakeshore.functions.rules import REASONS, with_reasons
 from lakeshore.operators.incremental import (
     LANDING_ORDER, VERSIONS, keep_latest, mark_literal, since_watermark)
-from lakeshore.operators.merge import upsert
 from lakeshore.plans.control import current_mark, next_control_rows
 from lakeshore.plans.entities import EntitySpec
 from lakeshore.sources.store import Lakehouse, from_micros, new_run_id, utc_now
@@ -157,6 +157,8 @@ class SilverLoad:
     upper: dt.datetime | None = None
     covered_from: dt.datetime | None = None
     batch_id: str | None = None
+    #: Gives tables that must change with silver, from (lake, silver before, new rows).
+    derive: Callable[[Lakehouse, DataFrame | None, DataFrame], dict[str, DataFrame]] | None = None
     staged: DataFrame | None = None
     counts: LoadCounts = field(default_factory=LoadCounts)
 
@@ -206,11 +208,12 @@ class SilverLoad:
         return self.staged
 
     def write_silver(self) -> DataFrame:
+        """Merge the valid rows into silver, together with the tables that follow it."""
         valid = valid_rows(self.staged, self.spec)
-        target = self.lake.read_table(self.table_name)
-        merged = valid if target is None else upsert(target, valid, self.spec.keys)
-        self.lake.commit_table(self.table_name, merged, self.run_id)
-        return self.lake.read_table(self.table_name)
+        derived = {} if self.derive is None else self.derive(
+            self.lake, self.lake.read_table(self.table_name), valid)
+        self.lake.merge_table(self.table_name, valid, self.spec.keys, self.run_id, derived)
+        return self.silver()
 
     def write_quarantine(self) -> None:
         self.lake.write_quarantine(self.spec.source_name,

@@ -19,6 +19,7 @@ from lakeshore.plans.entities import CUSTOMERS, SALES, STORES, EntitySpec
 from lakeshore.plans.reports import MONEY
 from lakeshore.plans.silver import IS_VALID, judge, needed_columns, trim_keys
 from lakeshore.session import materialize
+from lakeshore.sources.store import Lakehouse
 
 SALE_COLUMNS = ("store_id", "customer_id", "order_timestamp", "order_amount")
 TOTALS_TABLE = "sales_totals"
@@ -55,6 +56,13 @@ def updated_totals(totals: DataFrame | None, silver: DataFrame | None, rows: Dat
     return add_up(new if totals is None else totals.unionByName(new)).where("order_count <> 0")
 
 
+def follow_sales(lake: Lakehouse, silver: DataFrame | None, rows: DataFrame) -> dict[str, DataFrame]:
+    """What a sales load passes as ``derive`` to keep the stored totals in step with
+    silver: both become current at once, so a load that is started again counts no sale
+    twice.  Only the sales it replaces are looked up."""
+    return {TOTALS_TABLE: updated_totals(lake.read_table(TOTALS_TABLE), silver, rows)}
+
+
 def dashboards(totals: DataFrame, customers: DataFrame, stores: DataFrame) -> DataFrame:
     """The dashboards of every ``month`` in ``totals``.  Customers and stores count for
     the months from ``since`` on and before ``until``."""

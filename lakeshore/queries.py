@@ -368,6 +368,18 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("dashboard").alias("report"), "item", "revenue", "order_count")
 
 
+def running_dashboards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four dashboards from totals that two sales loads kept current: what the stored
+    mark covers, then what is new."""
+    ts = tables(spark, tables_dir)
+    lake = Lakehouse(spark, session.run_folder(spark, "running-totals"))
+    bronze = ts.read("bronze_sales")
+    for upper in (stored_mark(ts, "sales"), None):
+        SilverLoad(lake, SALES, bronze, upper=upper, derive=totals.follow_sales).run()
+    dim_cust, _, dim_st = _dims(ts)
+    return totals.current_dashboards(lake.read_table(totals.TOTALS_TABLE), dim_cust, dim_st)
+
+
 def warehouse_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole nightly run over all five feeds, into an empty warehouse: what the
     stored marks cover, then what is new, then gold and the four dashboards."""

@@ -3,15 +3,17 @@
 Plain Parquet has no transactions and no ``MERGE``, and overwriting a path
 from a DataFrame that reads that same path destroys it.  So every table
 write goes to a fresh snapshot folder, and a small append-only pointer log
-(``_catalog``) names the current snapshot of each table.  A job that dies
-before appending its pointer leaves the previous snapshot current.  This
+(``_catalog``) names the current snapshot of each table.  A merge writes only
+its own rows, as an increment to the snapshot; readers see them in place of older
+rows with their keys, and every COMPACT_AFTER increments the table is written anew.
+A job that dies before appending its pointer leaves the table as it was.  This
 assumes one writer per table; a deployment with a table format would use its
 ``MERGE INTO`` instead.
 
 Layout under ``root``::
 
     _catalog/                       pointer log: table_name, snapshot_path, ...
-    tables/<name>/<snapshot>/       silver and gold snapshots
+    tables/<name>/<snapshot>/       silver and gold snapshots, and increments to them
     staging/<source>/<batch>/<run>/ judged increments, read by every later step
     quarantine/<source>/batch_id=*/ rejected rows, one partition per batch
     control/ audit/ ledger/         rows appended to the given histories
@@ -22,8 +24,9 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +35,9 @@ from pyspark.sql.types import (
     BooleanType, DataType, DateType, DoubleType, IntegerType, LongType, StringType, StructField,
     StructType, TimestampType)
 
+from lakeshore.operators.incremental import keep_latest
+from lakeshore.operators.merge import upsert
+
 _TYPES: dict[str, DataType] = {
     "string": StringType(), "timestamp": TimestampType(), "bigint": LongType(),
     "int": IntegerType(), "double": DoubleType(), "boolean": BooleanType(), "date": DateType()}
@@ -57,7 +63,10 @@ LEDGER_SCHEMA = flat_schema(
     "source_name string, file_path string, file_size bigint, modified_at timestamp, "
     "row_count bigint, run_id string, loaded_at timestamp, last_ingestion_time timestamp")
 CATALOG_SCHEMA = flat_schema(
-    "table_name string, snapshot_path string, run_id string, committed_at timestamp")
+    "table_name string, snapshot_path string, run_id string, committed_at timestamp, "
+    "merge_keys string")
+#: Increments a table gathers before a merge writes it whole again.
+COMPACT_AFTER = 16
 
 
 def new_run_id() -> str:
@@ -173,35 +182,75 @@ class Lakehouse:
         self.ledger = AppendLog(spark, f"{self.root}/ledger", LEDGER_SCHEMA,
                                 [ledger_seed] if ledger_seed else [])
         self.catalog = AppendLog(spark, f"{self.root}/_catalog", CATALOG_SCHEMA)
-        # Snapshots this object committed or looked up; it is the tables'
-        # only writer, so the pointer log need not be read again.
-        self._current: dict[str, str] = {}
-
-    # -- snapshot tables -------------------------------------------------
-    def snapshot_path(self, name: str) -> str | None:
-        """Folder of the current snapshot of ``name``, or None."""
-        if name in self._current:
-            return self._current[name]
-        latest = (self.catalog.read().where(F.col("table_name") == name)
-                  .orderBy(F.col("committed_at").desc(), F.col("snapshot_path").desc())
-                  .select("snapshot_path").limit(1).collect())
-        if latest:
-            self._current[name] = latest[0][0]
-        return latest[0][0] if latest else None
+        # What this object committed or looked up: the snapshot of each table, then
+        # its increments with their keys.  It is the tables' only writer, so the
+        # pointer log need not be read again.
+        self._parts: dict[str, list[tuple[str, str | None]]] = {}
+
+    # -- tables ------------------------------------------------------------
+    def table_parts(self, name: str) -> list[tuple[str, str | None]]:
+        """The folders that hold ``name``, oldest first: a snapshot, and each increment
+        with its comma-separated keys.  Empty if there is no such table."""
+        if name not in self._parts:
+            log = self.catalog.read().where(F.col("table_name") == name).select(
+                F.struct("committed_at", "snapshot_path").alias("at"), "merge_keys")
+            base = log.where("merge_keys IS NULL").agg(F.max("at").alias("base"))
+            # At most COMPACT_AFTER rows.
+            found = log.join(F.broadcast(base), F.col("at") >= F.col("base")).orderBy("at").select(
+                "at.snapshot_path", "merge_keys").collect()
+            if not found:
+                return []
+            self._parts[name] = [tuple(r) for r in found]
+        return self._parts[name]
 
     def read_table(self, name: str) -> DataFrame | None:
-        path = self.snapshot_path(name)
-        return None if path is None else self.spark.read.parquet(path)
-
-    def commit_table(self, name: str, df: DataFrame, run_id: str | None = None) -> str:
+        """The table as it stands, or None.  Increments are reduced to the newest row per
+        key first, and the snapshot gives up the rows that they replace."""
+        parts = self.table_parts(name)
+        if not parts:
+            return None
+        base = self.spark.read.parquet(parts[0][0])
+        if len(parts) == 1:
+            return base
+        keys = parts[1][1].split(",")
+        added = [self.spark.read.parquet(path) for path, _ in parts[1:]]
+        if len(added) == 1:
+            return upsert(base, added[0], keys)
+        numbered = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [
+            df.withColumn("_part", F.lit(i)) for i, df in enumerate(added)])
+        return upsert(base, keep_latest(numbered, keys, ["_part"]).drop("_part"), keys)
+
+    def commit_table(self, name: str, df: DataFrame, run_id: str | None = None) -> None:
         """Write ``df`` as a new snapshot of ``name`` and make it current."""
-        now = utc_now()
-        path = f"{self.root}/tables/{name}/{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-        df.write.parquet(path)
-        self.catalog.append_rows([{"table_name": name, "snapshot_path": path,
-                                   "run_id": run_id, "committed_at": now}])
-        self._current[name] = path
-        return path
+        self.commit({name: df}, run_id)
+
+    def merge_table(self, name: str, df: DataFrame, keys: Sequence[str],
+                    run_id: str | None = None, together: Mapping[str, DataFrame] | None = None) -> None:
+        """Merge ``df``, which has at most one row per key, into ``name``: its rows replace
+        those with equal keys and are added otherwise.  Only they are written.  Tables in
+        ``together`` get new snapshots, current at the same moment."""
+        parts = self.table_parts(name)
+        if 0 < len(parts) <= COMPACT_AFTER:
+            self.commit({name: df, **(together or {})}, run_id, {name: ",".join(keys)})
+        else:
+            whole = upsert(self.read_table(name), df, keys) if parts else df
+            self.commit({name: whole, **(together or {})}, run_id)
+
+    def commit(self, tables: Mapping[str, DataFrame], run_id: str | None = None,
+               increments: Mapping[str, str] | None = None) -> None:
+        """Write every table, then make all of them current with one append.  Tables named
+        in ``increments``, with their keys, add to what they have."""
+        now, rows = utc_now(), []
+        for name, df in tables.items():
+            path = f"{self.root}/tables/{name}/{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+            df.write.parquet(path)
+            rows.append({"table_name": name, "snapshot_path": path, "run_id": run_id,
+                         "committed_at": now, "merge_keys": (increments or {}).get(name)})
+        before = {r["table_name"]: self.table_parts(r["table_name"]) for r in rows if r["merge_keys"]}
+        self.catalog.append_rows(rows)
+        for r in rows:
+            self._parts[r["table_name"]] = [*before.get(r["table_name"], []),
+                                            (r["snapshot_path"], r["merge_keys"])]
 
     def ensure_table(self, name: str, like: DataFrame) -> DataFrame:
         """The current snapshot of ``name``; if there is none, create it empty

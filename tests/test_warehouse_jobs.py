@@ -11,12 +11,13 @@ from tabledirs import tables_dir
 from lakeshore import queries as Q
 from lakeshore.operators.sequence import value_in_force
 from lakeshore.operators.shared_values import group_by_shared_values
-from lakeshore.plans import catchup, customers, gold, quality, recovery, refresh, reports, stock
+from lakeshore.plans import catchup, customers, gold, quality, recovery, refresh, reports, stock, totals
 from lakeshore.plans.companions import companion_products
 from lakeshore.plans.entities import CUSTOMERS, SALES
 from lakeshore.plans.forecast import demand_forecast
 from lakeshore.plans.repurchase import repurchase_propensity
 from lakeshore.plans.silver import SilverLoad, silver_table
+from lakeshore.sources import store
 from lakeshore.sources.store import CONTROL_SCHEMA, Lakehouse
 
 
@@ -275,3 +276,62 @@ def test_buying_at_random_is_predicted_by_the_common_share(spark):
     other = repurchase_propensity(shoppers(spark, *[r for r in rows if r[1] < 672], ("c7", 699)))
     assert {tuple(r)[:2] for r in other.collect()} == {tuple(r)[:2] for r in found}
     assert repurchase_propensity(shoppers(spark)).count() == 0
+
+
+def test_stored_totals_follow_corrections_and_restarts(spark, lake_root, monkeypatch):
+    lake = Lakehouse(spark, lake_root)
+    loads = [[sale("1", 1, 1, "5"), sale("2", 1, 2, "7"), sale("3", 1, 3, "1")],
+             [sale("1", 2, 4, "6"), sale("2", 2, 5, "N/A"), sale("4", 2, 6, "2")],
+             [sale("1", 3, 7, "4"), sale("3", 3, 8, "9")]]
+    landed = []
+    for rows in loads:
+        landed += rows
+        load = SilverLoad(lake, SALES, bronze(spark, *landed), derive=totals.follow_sales)
+        with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
+            broken.setattr(SilverLoad, "commit_mark", lambda self: 1 / 0)
+            load.run()
+        SilverLoad(lake, SALES, bronze(spark, *landed), derive=totals.follow_sales).run()
+        silver = Lakehouse(spark, lake_root).read_table("silver_sales")
+        rebuilt = totals.updated_totals(None, None, silver)
+        stored = lake.read_table(totals.TOTALS_TABLE)
+        assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, rebuilt.collect()))
+    assert {r.order_id: r.order_amount for r in silver.collect()} == {
+        "1": 4.0, "2": 7.0, "3": 9.0, "4": 2.0}
+
+
+def test_running_dashboards_equal_the_reports_over_stored_sales(spark, lake_root):
+    lake = Lakehouse(spark, lake_root)
+    ts = Q.tables(spark, tables_dir("sf0.001"))
+    SilverLoad(lake, SALES, ts.read("bronze_sales"), derive=totals.follow_sales).run()
+    people, _, shops = Q._dims(ts)
+    got = totals.current_dashboards(lake.read_table(totals.TOTALS_TABLE), people, shops)
+    want = reports.dashboards(lake.read_table("silver_sales"), people, shops)
+    assert got.columns == want.columns
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+    assert Q.running_dashboards(spark, tables_dir("sf0.001")).count() > 20
+
+
+def test_a_merge_writes_only_its_rows_and_counts_once_it_is_complete(spark, lake_root, monkeypatch):
+    def table(*rows):
+        return spark.createDataFrame(rows, "k string, v int")
+
+    def content():
+        return dict(map(tuple, Lakehouse(spark, lake_root).read_table("t").collect()))
+
+    lake = Lakehouse(spark, lake_root)
+    monkeypatch.setattr(store, "COMPACT_AFTER", 3)
+    lake.merge_table("t", table(("a", 1), ("b", 1), (None, 1)), ["k"])
+    first = lake.table_parts("t")
+    lake.merge_table("t", table(("a", 2), ("c", 2)), ["k"])
+    with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
+        broken.setattr(store.AppendLog, "append_rows", lambda *args: 1 / 0)
+        lake.merge_table("t", table(("a", 9)), ["k"])
+    assert content() == {"a": 2, "b": 1, "c": 2, None: 1}
+    lake.merge_table("t", table(("a", 3)), ["k"])
+    parts = lake.table_parts("t")
+    assert parts[:1] == first and [spark.read.parquet(p).count() for p, _ in parts] == [3, 2, 1]
+    assert content() == {"a": 3, "b": 1, "c": 2, None: 1}
+    lake.merge_table("t", table(("b", 4)), ["k"])
+    lake.merge_table("t", table(("d", 5)), ["k"])
+    assert len(lake.table_parts("t")) == 1
+    assert content() == {"a": 3, "b": 4, "c": 2, "d": 5, None: 1}
