@@ -53,13 +53,16 @@ def pairs_of(text: Column) -> Column:
 def clean_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                     n_chars: str = "n_chars") -> DataFrame:
     """The documents with all their columns, their text without repeated lines,
-    and its new length in ``n_chars`` if there is such a column."""
-    cleaned = _without_repeats(docs, doc_id, text)
+    and its new length in ``n_chars`` if there is such a column.  A NULL text stays
+    NULL, and rows that repeat keep or lose the same lines."""
+    # The documents travel as one column, so theirs may have any names.
+    cleaned = _without_repeats(docs.select(F.struct("*").alias("document"), F.col(doc_id).alias("doc_id"),
+                                           F.col(text).alias("text")))
     new = {text: F.col("_text")}
     if n_chars in docs.columns:
         new[n_chars] = F.when(F.col("_lines") > 0, F.length("_text").cast(
-            docs.schema[n_chars].dataType)).otherwise(F.col(n_chars))
-    return cleaned.select(*[new.get(c, F.col(c)).alias(c) for c in docs.columns])
+            docs.schema[n_chars].dataType)).otherwise(F.col("document")[n_chars])
+    return cleaned.select(*[new.get(c, F.col("document")[c]).alias(c) for c in docs.columns])
 
 
 def remove_repeated_chunks(docs: DataFrame, doc_id: str = "doc_id",
@@ -76,10 +79,11 @@ def remove_repeated_chunks(docs: DataFrame, doc_id: str = "doc_id",
                                      F.col("_text").alias("text"))
 
 
-def _without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with ``_lines``, the number of removed lines, and ``_text``."""
-    pairs = (docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_code"),
-                         F.posexplode(pairs_of(F.col(text))).alias("at", "pair"))
+def _without_repeats(docs: DataFrame) -> DataFrame:
+    """``docs``, which have a ``doc_id`` and a ``text``, with ``_lines``, the number of
+    removed lines, and ``_text``, what is left."""
+    pairs = (docs.select("doc_id", F.xxhash64("text").alias("text_code"),
+                         F.posexplode(pairs_of(F.col("text"))).alias("at", "pair"))
              .where("pair IS NOT NULL")
              .select("pair.a", "pair.b", F.struct("doc_id", "text_code", "at").alias("where")))
     repeated = (pairs.groupBy("a", "b").agg(F.min("where").alias("first"),
@@ -94,13 +98,13 @@ def _without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
               .agg(F.collect_set("where.at").alias("_gone"))
               .withColumnsRenamed({"doc_id": "_id", "text_code": "_code"}))
     gone = F.array_union("_gone", F.transform("_gone", lambda at: at - 1))
-    kept = let(lines_of(F.col(text)), lambda lines: F.struct(
+    kept = let(lines_of(F.col("text")), lambda lines: F.struct(
         F.size(gone).alias("lines"),
         F.array_join(F.transform(
             F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone),
             lambda at: F.get(lines, at)), "\n").alias("text")))
-    return (docs.join(remove, docs[doc_id].eqNullSafe(F.col("_id"))
-                      & (F.xxhash64(docs[text]) == F.col("_code")), "left")
+    return (docs.join(remove, docs.doc_id.eqNullSafe(F.col("_id"))
+                      & (F.xxhash64(docs.text) == F.col("_code")), "left")
             .withColumn("_kept", F.when(F.col("_gone").isNotNull(), kept))
             .withColumn("_lines", F.coalesce("_kept.lines", F.lit(0)))
-            .withColumn("_text", F.coalesce("_kept.text", text)))
+            .withColumn("_text", F.coalesce("_kept.text", "text")))

@@ -140,7 +140,9 @@ def mix_documents(docs: DataFrame, doc_id: str = "doc_id", source: str = "source
     are taken at the rate of their source, also those longer than a quota.
     ``doc_id`` must name one text; a document without words is left out."""
     times = (plan_mix(docs, doc_id, source, text, **options)
-             .groupBy("doc_id").agg(F.max("copies").cast("int").alias("_times"))
-             .where("_times > 0").withColumnRenamed("doc_id", "_taken_id"))
-    return (docs.join(times, F.col(doc_id).eqNullSafe(F.col("_taken_id")))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times"))).select(*docs.columns))
+             .groupBy("doc_id").agg(F.max("copies").cast("int").alias("times"))
+             .where("times > 0"))
+    # The documents travel as one column, so theirs may have any names.
+    return (docs.select(F.struct("*").alias("document"), F.col(doc_id).alias("of"))
+            .join(times, F.col("of").eqNullSafe(F.col("doc_id")))
+            .select("document", F.explode(F.sequence(F.lit(1), "times"))).select("document.*"))

@@ -135,10 +135,12 @@ def judge(docs: DataFrame, model: TextModel, host: str = "source", path: str = "
     rate = ((F.col("_sum") - p + path_lean * F.col("_host_rate"))
             / (F.col("_n") - 1 + path_lean))
     score = probability(F.col("_odds") + log_odds(rate) - log_odds(F.lit(mean)))
-    return (docs.withColumn("_odds", evidence(F.col(text)))
-            .join(rates, docs[host].eqNullSafe(F.col("_host"))
-                  & docs[path].eqNullSafe(F.col("_path")))
-            .withColumn(out, score).select(*docs.columns, out))
+    # The documents travel as one column, so theirs may have any names.
+    return (docs.select(F.struct("*").alias("document"), F.col(host).alias("host"),
+                        F.col(path).alias("path"), evidence(F.col(text)).alias("_odds"))
+            .join(rates, F.col("host").eqNullSafe(F.col("_host"))
+                  & F.col("path").eqNullSafe(F.col("_path")))
+            .select("document.*", score.alias(out)))
 
 
 def leaning(places: DataFrame, n: str, mean: Column, above: Column, within: float) -> float:

@@ -25,8 +25,8 @@ from lakeshore.session import materialize
 
 THRESHOLD = 0.9
 BLOCK_ROWS = 2048
-#: Rounding of double and single precision sums, far above what they can reach.
-SLACK = 1e-6
+#: Rounding of double precision sums, far above what they can reach.
+SLACK = 1e-9
 
 
 def near_duplicate_vectors(vectors: DataFrame, vec_id: str = "vec_id",
@@ -91,12 +91,12 @@ def compare_blocks(left: pa.Table, right: pa.Table, threshold: float) -> pa.Tabl
 
 
 def unpack(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Row numbers and unit vectors of a packed block."""
+    """Row numbers and vectors of a packed block.  Each vector is scaled by a power of
+    two, which changes no digit, so that its squares neither overflow nor vanish."""
     rows = block["row"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
     v = block["v"].combine_chunks().flatten().to_numpy(zero_copy_only=False).astype(np.float64)
     v = v.reshape(len(rows), -1)
-    v = v / np.abs(v).max(1, keepdims=True)
-    return rows, v / np.sqrt((v * v).sum(1, keepdims=True))
+    return rows, np.ldexp(v, -np.frexp(np.abs(v).max(1, keepdims=True))[1])
 
 
 def quantise(v: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -108,24 +108,26 @@ def quantise(v: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def links(a: np.ndarray, b: np.ndarray, threshold: float) -> np.ndarray:
     """Which pairs have a cosine of at least the threshold, as a boolean matrix."""
-    (qa, scale_a, lost_a), (qb, scale_b, lost_b) = quantise(a), quantise(b)
+    squares_a, squares_b = (a * a).sum(1), (b * b).sum(1)
+    qa, scale_a, lost_a = quantise(a / np.sqrt(squares_a)[:, None])
+    qb, scale_b, lost_b = quantise(b / np.sqrt(squares_b)[:, None])
     # Products of int8 are whole numbers, exact in floats up to 2 ** 24; wider
-    # vectors need doubles.
+    # vectors need doubles.  The scales follow in double precision.
     whole = np.float32 if a.shape[1] * 127 ** 2 < 1 << 24 else np.float64
-    rough = (qa.astype(whole) * scale_a[:, None].astype(whole)) @ (
-        qb.astype(whole) * scale_b[:, None].astype(whole)).T
+    rough = (qa.astype(whole) @ qb.astype(whole).T).astype(np.float64)
+    rough *= scale_a[:, None]
+    rough *= scale_b
     # |ab - a'b'| = |(a - a')b' + a(b - b')| <= lost_a * |b'| + lost_b
-    margin_a, margin_b = lost_a.astype(whole), lost_b.astype(whole)
-    widest = float(margin_b.max())
+    widest = float(lost_b.max())
     linked = rough >= threshold
-    near = np.abs(rough - whole(threshold)) <= (margin_a * (1 + widest) + widest + SLACK)[:, None]
-    i, j = np.nonzero(near)
+    rough -= threshold
+    i, j = np.nonzero(np.abs(rough) <= (lost_a * (1 + widest) + widest + SLACK)[:, None])
     for start in range(0, len(i), 100_000):
         x, y = i[start:start + 100_000], j[start:start + 100_000]
-        doubt = np.abs(rough[x, y] - threshold) <= (
-            margin_a[x] * (1 + margin_b[y]) + margin_b[y] + SLACK)
+        doubt = np.abs(rough[x, y]) <= lost_a[x] * (1 + lost_b[y]) + lost_b[y] + SLACK
         x, y = x[doubt], y[doubt]
-        linked[x, y] = np.einsum("ij,ij->i", a[x], b[y]) >= threshold
+        linked[x, y] = np.einsum("ij,ij->i", a[x], b[y]) / np.sqrt(
+            squares_a[x] * squares_b[y]) >= threshold
     return linked
 
 
