@@ -18,8 +18,9 @@ from lakeshore.session import materialize, prepare
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
-    scored = quality_model.judge(docs, quality_model.train(docs, labels), out="_score")
-    return scored.where(F.col("_score") >= quality_model.MIN_QUALITY).drop("_score")
+    score = f"{max(docs.columns, key=len)}_score"  # longer than any name in use
+    scored = quality_model.judge(docs, quality_model.train(docs, labels), out=score)
+    return scored.where(F.col(score) >= quality_model.MIN_QUALITY).drop(score)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -29,10 +30,16 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the first document of each group of near-duplicates."""
-    first = (simhash.near_duplicates(docs).where("doc_id <=> component_id")
-             .select(F.col("doc_id").alias("_first")).distinct())
-    return docs.join(first, docs.doc_id.eqNullSafe(F.col("_first")), "left_semi")
+    """Keep the first document of each group of near-duplicates, once if its row repeats."""
+    kept = materialize(simhash.near_duplicates(docs).where("doc_id <=> component_id")
+                       .groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")), "kept-documents")
+
+    def rows(ids: DataFrame) -> DataFrame:
+        first = ids.select(F.col("doc_id").alias("first"))
+        return docs.join(first, docs.doc_id.eqNullSafe(first["first"]), "left_semi")
+
+    # Only rows that repeat are shuffled with their texts.
+    return rows(kept.where("n = 1")).unionByName(rows(kept.where("n > 1")).dropDuplicates(["doc_id"]))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
