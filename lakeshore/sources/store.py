@@ -229,12 +229,20 @@ class Lakehouse:
         """Merge ``df``, which has at most one row per key, into ``name``: its rows replace
         those with equal keys and are added otherwise.  Only they are written.  Tables in
         ``together`` get new snapshots, current at the same moment."""
-        parts = self.table_parts(name)
-        if 0 < len(parts) <= COMPACT_AFTER:
-            self.commit({name: df, **(together or {})}, run_id, {name: ",".join(keys)})
-        else:
-            whole = upsert(self.read_table(name), df, keys) if parts else df
-            self.commit({name: whole, **(together or {})}, run_id)
+        self.merge_tables({name: (df, keys)}, run_id, together)
+
+    def merge_tables(self, merges: Mapping[str, tuple[DataFrame, Sequence[str]]],
+                     run_id: str | None = None, together: Mapping[str, DataFrame] | None = None) -> None:
+        """Merge rows into several tables, each given with its keys; all merges become
+        current at the same moment."""
+        tables, increments = dict(together or {}), {}
+        for name, (df, keys) in merges.items():
+            parts = self.table_parts(name)
+            if 0 < len(parts) <= COMPACT_AFTER:
+                tables[name], increments[name] = df, ",".join(keys)
+            else:
+                tables[name] = upsert(self.read_table(name), df, keys) if parts else df
+        self.commit(tables, run_id, increments)
 
     def commit(self, tables: Mapping[str, DataFrame], run_id: str | None = None,
                increments: Mapping[str, str] | None = None) -> None:
