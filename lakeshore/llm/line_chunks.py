@@ -1,12 +1,17 @@
-"""Line deduplication by pairs of neighbouring lines.
+"""Line deduplication by content-defined chunks of lines.
 
-A run of several lines that occurs anywhere before is removed, wherever it begins
-and ends: each line is looked up together with the one before it, and both go if
-the same two lines stand together earlier.  A single line that repeats between
-others stays.  Blank lines are not compared; they go with the line before them.
+A rolling hash over every two neighbouring lines chooses where chunks begin: where it
+is lower than at both neighbours.  So chunks hold two lines or more, and lines put in
+or left out elsewhere do not shift them.  A chunk whose text occurs before is removed;
+all texts with an equal hash are compared byte by byte first.
 
-Only hashes leave the documents, two of 64 bits for each pair, so a false match is
-out of the question for any corpus.  Everything is a DataFrame expression.
+A repeated run seldom begins and ends with a chunk.  What chunks leave is therefore
+looked up by every two neighbouring lines, across cuts as well, so a run of two lines
+or more goes wherever it begins and ends.  A single line that repeats between others
+stays.  Blank lines are not compared; they go with the line before them.  The line pairs
+are compared by 128 bits of hashes.
+
+Everything is a DataFrame expression.
 """
 
 from __future__ import annotations
@@ -17,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeshore.llm.words import SPACES
+from lakeshore.session import materialize
 
 #: A line end before a line that is not blank.
 LINE_START = r"\n(?=[\x20\x09\x0B-\x0D]*[^\x20\x09-\x0D])"
@@ -33,21 +39,52 @@ def lines_of(text: Column) -> Column:
     return F.split(text, LINE_START, -1)
 
 
-def pairs_of(text: Column) -> Column:
-    """Two hashes for each line of :func:`lines_of` and the one before it, NULL
-    where there is none to compare with."""
-    def pair(codes: Column, code: Column, k: Column) -> Column:
-        return let(F.get(codes, k - 1), lambda before: F.when(before.isNotNull(), F.struct(
-            F.xxhash64(before["a"], code["a"]).alias("a"),
-            F.xxhash64(before["b"], code["b"]).alias("b"))))
+def chunks_of(text: Column) -> Column:
+    """The chunks of a text: ``start``, the number of its first line in :func:`lines_of`;
+    ``text``, its lines without blank ones; and ``pairs``, two hashes for each of its lines
+    and the one before it, NULL where there is none to compare with."""
+    def coded(line: Column, k: Column) -> Column:
+        return let(F.substring_index(line, "\n", 1), lambda words: F.struct(
+            words.alias("words"),
+            F.when((k > 0) | (F.ltrim(words, F.lit(SPACES)) != ""), F.xxhash64(words)).alias("a"),
+            F.xxhash64(F.lit(1), words).alias("b")))
+
+    def pair(lines: Column, line: Column, k: Column) -> Column:
+        return let(F.get(lines, k - 1), lambda before: F.when(before["a"].isNotNull(), F.struct(
+            F.xxhash64(before["a"], line["a"]).alias("a"),
+            F.xxhash64(before["b"], line["b"]).alias("b"))))
+
+    def starts(pairs: Column) -> Column:
+        def lowest(pair: Column, k: Column) -> Column:
+            return (pair["a"] < F.get(pairs, k - 1)["a"]) & (pair["a"] < F.get(pairs, k + 1)["a"])
+
+        return F.filter(F.transform(pairs, lambda pair, k: F.when(
+            pair.isNull() | lowest(pair, k), k)), lambda k: k.isNotNull())
+
+    def cut(lines: Column, pairs: Column, starts: Column) -> Column:
+        def chunk(start: Column, i: Column) -> Column:
+            length = F.coalesce(F.get(starts, i + 1), F.size(lines)) - start
+            return F.struct(
+                start.alias("start"),
+                F.array_join(F.transform(F.slice(lines, start + 1, length), lambda x: x["words"]),
+                             "\n").alias("text"),
+                F.slice(pairs, start + 1, length).alias("pairs"))
+
+        return F.transform(starts, chunk)
+
+    return let(F.transform(lines_of(text), coded), lambda lines: let(
+        F.transform(lines, lambda line, k: pair(lines, line, k)), lambda pairs: let(
+            starts(pairs), lambda begun: cut(lines, pairs, begun))))
 
-    def code_of(line: Column, k: Column) -> Column:
-        return F.when((k > 0) | (F.ltrim(line, F.lit(SPACES)) != ""), let(
-            F.substring_index(line, "\n", 1), lambda words: F.struct(
-                F.xxhash64(words).alias("a"), F.xxhash64(F.lit(1), words).alias("b"))))
 
-    return let(F.transform(lines_of(text), code_of), lambda codes: F.transform(
-        codes, lambda code, k: pair(codes, code, k)))
+def repeated_chunks(chunks: DataFrame) -> DataFrame:
+    """``code`` and ``first``, the earliest place, of the chunks that occur at several
+    places.  Copies are reduced where they are read, and a code counts only if the least
+    and the greatest of its texts, and so all of them, are equal."""
+    return (chunks.where(F.size("pairs") > 1)
+            .groupBy("code").agg(F.min("place").alias("first"), F.max("place").alias("last"),
+                                 F.min("text").alias("least"), F.max("text").alias("greatest"))
+            .where("first < last AND least = greatest").select("code", "first"))
 
 
 def clean_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -82,18 +119,28 @@ def remove_repeated_chunks(docs: DataFrame, doc_id: str = "doc_id",
 def _without_repeats(docs: DataFrame) -> DataFrame:
     """``docs``, which have a ``doc_id`` and a ``text``, with ``_lines``, the number of
     removed lines, and ``_text``, what is left."""
-    pairs = (docs.select("doc_id", F.xxhash64("text").alias("text_code"),
-                         F.posexplode(pairs_of(F.col("text"))).alias("at", "pair"))
-             .where("pair IS NOT NULL")
-             .select("pair.a", "pair.b", F.struct("doc_id", "text_code", "at").alias("where")))
-    repeated = (pairs.groupBy("a", "b").agg(F.min("where").alias("first"),
-                                            F.max("where").alias("last"))
+    chunks = (docs.select("doc_id", F.xxhash64("text").alias("text_code"),
+                          F.inline(chunks_of(F.col("text"))))
+              .select(F.struct("doc_id", "text_code", "start").alias("place"),
+                      F.xxhash64("text").alias("code"), "text", "pairs"))
+    # The first pair of a chunk reaches over its cut, so it never goes with the chunk.
+    pairs = materialize(
+        chunks.drop("text").join(repeated_chunks(chunks), "code", "left")
+        .select("place", F.coalesce(F.col("first") < F.col("place"), F.lit(False)).alias("copied"),
+                F.posexplode("pairs").alias("k", "pair"))
+        .where("pair IS NOT NULL")
+        .select(F.struct("place.doc_id", "place.text_code", (F.col("place.start") + F.col("k")).alias("at"))
+                .alias("where"), (F.col("copied") & (F.col("k") > 0)).alias("copied"), "pair.a", "pair.b"),
+        "line-pairs")
+    left = pairs.where("NOT copied")
+    repeated = (left.groupBy("a", "b").agg(F.min("where").alias("first"), F.max("where").alias("last"))
                 .where("first < last").select("a", "b", "first"))
     # In three equal lines, the second pair shares a line with the first.
     apart = (~F.col("where.doc_id").eqNullSafe(F.col("first.doc_id"))
              | (F.col("where.text_code") != F.col("first.text_code"))
              | (F.col("where.at") > F.col("first.at") + 1))
-    remove = (pairs.join(repeated, ["a", "b"]).where(apart)
+    remove = (left.join(repeated, ["a", "b"]).where(apart).select("where")
+              .unionAll(pairs.where("copied").select("where"))
               .groupBy("where.doc_id", "where.text_code")
               .agg(F.collect_set("where.at").alias("_gone"))
               .withColumnsRenamed({"doc_id": "_id", "text_code": "_code"}))
