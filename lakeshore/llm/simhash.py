@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeshore.llm.components import connected_components
+from lakeshore.llm.hot_keys import look_up
 from lakeshore.llm.words import words_of
 from lakeshore.session import materialize
 
@@ -70,7 +71,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """
     prints = materialize(docs.select(F.col(doc_id).alias("doc_id"), fingerprint(
         F.col(text), shingle_words).alias("fingerprint")), "fingerprints")
-    classes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
+    classes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"),
+                                                F.count(F.lit(1)).alias("n"))
     if max_bits % 2:
         raise ValueError("max_bits must be even, so that every pair has a middle")
     masks = ball_masks(max_bits // 2)
@@ -88,9 +90,10 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
              .groupBy("component").agg(F.min("first").alias("linked_first")))
     linked = groups.join(named, "component").select(
         F.col("node").alias("fingerprint"), "linked_first")
-    first = classes.join(linked, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("linked_first", "first").alias("component_id"))
-    return prints.join(first, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    first = materialize(classes.join(linked, "fingerprint", "left").select(
+        "fingerprint", F.coalesce("linked_first", "first").alias("component_id"), "n"), "classes")
+    return look_up(prints, first, "fingerprint", F.xxhash64("doc_id")).select(
+        "doc_id", "fingerprint", "found.component_id")
 
 
 def ball_masks(radius: int) -> list[int]:
