@@ -21,6 +21,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeshore.llm.hot_keys import look_up
 from lakeshore.llm.words import SPACES
 from lakeshore.session import materialize
 
@@ -78,13 +79,14 @@ def chunks_of(text: Column) -> Column:
 
 
 def repeated_chunks(chunks: DataFrame) -> DataFrame:
-    """``code`` and ``first``, the earliest place, of the chunks that occur at several
-    places.  Copies are reduced where they are read, and a code counts only if the least
+    """``code``, ``first``, the earliest place, and the number ``n`` of the chunks that occur
+    at several places.  Copies are reduced where they are read, and a code counts only if the least
     and the greatest of its texts, and so all of them, are equal."""
     return (chunks.where(F.size("pairs") > 1)
             .groupBy("code").agg(F.min("place").alias("first"), F.max("place").alias("last"),
-                                 F.min("text").alias("least"), F.max("text").alias("greatest"))
-            .where("first < last AND least = greatest").select("code", "first"))
+                                 F.min("text").alias("least"), F.max("text").alias("greatest"),
+                                 F.count(F.lit(1)).alias("n"))
+            .where("first < last AND least = greatest").select("code", "first", "n"))
 
 
 def clean_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -125,8 +127,9 @@ def _without_repeats(docs: DataFrame) -> DataFrame:
                       F.xxhash64("text").alias("code"), "text", "pairs"))
     # The first pair of a chunk reaches over its cut, so it never goes with the chunk.
     pairs = materialize(
-        chunks.drop("text").join(repeated_chunks(chunks), "code", "left")
-        .select("place", F.coalesce(F.col("first") < F.col("place"), F.lit(False)).alias("copied"),
+        look_up(chunks.drop("text"), materialize(repeated_chunks(chunks), "line-chunks"), "code",
+                F.xxhash64("place"))
+        .select("place", F.coalesce(F.col("found.first") < F.col("place"), F.lit(False)).alias("copied"),
                 F.posexplode("pairs").alias("k", "pair"))
         .where("pair IS NOT NULL")
         .select(F.struct("place.doc_id", "place.text_code", (F.col("place.start") + F.col("k")).alias("at"))
