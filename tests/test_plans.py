@@ -4,6 +4,7 @@ top-k combine before they shuffle."""
 import pytest
 
 from tabledirs import tables_dir
+from lakeshore.session import prepare
 from lakeshore import queries as Q
 
 SF = tables_dir("sf0.01")
@@ -72,3 +73,11 @@ def test_top_k_never_shuffles_the_dimension(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+
+
+def test_a_grouped_union_is_shuffled_by_itself(spark):
+    """Otherwise a join relies on a partitioning that the union can lose while it runs."""
+    prepare(spark)
+    a, b = (spark.range(n).selectExpr("id % 7 AS k").groupBy("k").count() for n in (10, 20))
+    plan = a.unionAll(b).groupBy("k").count()._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Exchange") < plan.index("Union")
