@@ -335,3 +335,24 @@ def test_a_merge_writes_only_its_rows_and_counts_once_it_is_complete(spark, lake
     lake.merge_table("t", table(("d", 5)), ["k"])
     assert len(lake.table_parts("t")) == 1
     assert content() == {"a": 3, "b": 4, "c": 2, "d": 5, None: 1}
+
+
+def test_versions_are_added_without_reading_the_table(spark, lake_root, monkeypatch):
+    def table(*rows):
+        return spark.createDataFrame(rows, "k string, v int, at int")
+
+    def content():
+        return {r.k: r.v for r in Lakehouse(spark, lake_root).read_table("t").collect()}
+
+    lake = Lakehouse(spark, lake_root)
+    monkeypatch.setattr(store, "COMPACT_AFTER", 3)
+    with monkeypatch.context() as unread:
+        unread.setattr(Lakehouse, "read_table", lambda *args: 1 / 0)
+        for rows in ([("a", 1, 5), ("b", 1, 1)], [("a", 2, 4), ("b", 2, 2)], [("c", 3, 1)]):
+            lake.add_versions("t", table(*rows), ["k"], ["at"])
+    assert content() == {"a": 1, "b": 2, "c": 3}
+    lake.add_versions("t", table(("c", 4, 0)), ["k"], ["at"])
+    assert len(lake.table_parts("t")) == 1 and content() == {"a": 1, "b": 2, "c": 3}
+    lake.add_versions("t", table(("c", 5, 2)), ["k"], ["at"])
+    lake.merge_table("t", table(("a", 6, 0)), ["k"])
+    assert content() == {"a": 6, "b": 2, "c": 5}
