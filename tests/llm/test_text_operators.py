@@ -5,6 +5,7 @@ import random
 import string
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -209,6 +210,23 @@ def test_few_random_strings_are_found_among_many_ordinary_ones(spark):
     assert len(found & set(range(3000))) <= 1
 
 
+def test_every_ordinary_word_begins_a_decoy(spark):
+    # Invented words, some with capitals and digits.
+    dice = random.Random(8)
+    texts = [" ".join("".join(dice.choices("etaoinETAOIN0123xyz", k=dice.randint(1, 9))) for _ in range(n))
+             for n in (0, 3, 40, 400)]
+    counts = secrets.decoys_of(spark.createDataFrame([(t,) for t in [*texts, None]], "text string"), [0, 7])
+    for size, length in ((0, 20), (7, 48)):
+        for j, joint in enumerate(secrets.JOINTS):
+            wanted = np.zeros(secrets.SCORE_STEPS + 1, dtype=int)
+            for words in map(str.split, texts):
+                for i in range(len(words)):
+                    piece = (joint.join(words[i:]) + joint)[:length]
+                    if len(piece) == length:
+                        wanted[secrets.scores(np.frombuffer(piece.encode(), dtype=np.uint8)[None])[0]] += 1
+            assert counts[size, j].tolist() == wanted.tolist()
+
+
 def test_rules_judge_the_whole_text_and_then_what_is_left(docs, texts):
     rows = {r.doc_id: r for r in quality_rules.apply_rules(docs).collect()}
     assert rows[6].n_repeat_words == 90 and rows[6].base_failed and not rows[6].kept
