@@ -356,3 +356,10 @@ def test_versions_are_added_without_reading_the_table(spark, lake_root, monkeypa
     lake.add_versions("t", table(("c", 5, 2)), ["k"], ["at"])
     lake.merge_table("t", table(("a", 6, 0)), ["k"])
     assert content() == {"a": 6, "b": 2, "c": 5}
+
+
+def test_companion_pairs_are_grouped_by_numbers_not_ids(spark):
+    fact = spark.createDataFrame([("1", "p"), ("1", "q"), ("2", "q")], "customer_id string, product_id string")
+    found = companion_products(fact)
+    assert "keys=[a#" in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, found.collect())) == [("p", 1, "q", 1, 1.0), ("q", 1, "p", 1, 0.5)]
