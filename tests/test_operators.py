@@ -6,6 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from lakeshore import session
 from lakeshore.operators.incremental import (
     VERSIONS, keep_latest, next_watermark, since_watermark)
 from lakeshore.operators.merge import upsert, upsert_columns, upsert_if_newer
@@ -153,3 +154,15 @@ def test_read_control_filters_a_parquet_history(spark, tmp_path):
                           "source_name string, pipeline_name string").write.parquet(path)
     got = sorted(r.pipeline_name for r in read_control(spark, path, source_name="sales").collect())
     assert got == ["p1", "p3"]
+
+
+def test_scan_tasks_stay_small_unless_the_session_wants_them_smaller(spark):
+    before = spark.conf.get(session.SCAN_SETTING)
+    try:
+        for given, kept in (("128MB", str(32 << 20)), ("134217728b", str(32 << 20)), ("1g", str(32 << 20)),
+                            ("16m", "16m"), ("4096", "4096")):
+            spark.conf.set(session.SCAN_SETTING, given)
+            session.prepare(spark)
+            assert session.size_in_bytes(spark.conf.get(session.SCAN_SETTING)) == session.size_in_bytes(kept)
+    finally:
+        spark.conf.set(session.SCAN_SETTING, before)
