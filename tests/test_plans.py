@@ -81,3 +81,19 @@ def test_a_grouped_union_is_shuffled_by_itself(spark):
     a, b = (spark.range(n).selectExpr("id % 7 AS k").groupBy("k").count() for n in (10, 20))
     plan = a.unionAll(b).groupBy("k").count()._jdf.queryExecution().executedPlan().toString()
     assert plan.index("Exchange") < plan.index("Union")
+
+
+def test_listing_many_folders_takes_few_tasks(spark, lake_root):
+    prepare(spark)
+    context = spark.sparkContext
+    folders = 3 * context.defaultParallelism + 40
+    spark.range(folders).selectExpr("id", "id AS file").write.partitionBy("file").parquet(lake_root)
+    context.setJobGroup(lake_root, "listing")
+    try:
+        assert spark.read.schema("id bigint").parquet(lake_root).columns == ["id", "file"]
+        status = context.statusTracker()
+        tasks = [status.getStageInfo(stage).numTasks for job in status.getJobIdsForGroup(lake_root)
+                 for stage in status.getJobInfo(job).stageIds]
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert tasks and max(tasks) <= 2 * context.defaultParallelism
