@@ -83,6 +83,22 @@ def test_a_grouped_union_is_shuffled_by_itself(spark):
     assert plan.index("Exchange") < plan.index("Union")
 
 
+def test_a_large_shuffle_gets_more_tasks_than_the_session_names(spark):
+    """Otherwise each task's share, and the memory to sort it, grow with the input."""
+    prepare(spark)
+    small = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+             "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"}
+    for key, value in small.items():
+        spark.conf.set(key, value)
+    try:
+        groups = spark.range(100_000).selectExpr("7 * id AS k").groupBy("k").count()
+        assert groups.rdd.getNumPartitions() > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    finally:
+        for key in small:
+            spark.conf.unset(key)
+
+
 def test_listing_many_folders_takes_few_tasks(spark, lake_root):
     prepare(spark)
     context = spark.sparkContext
