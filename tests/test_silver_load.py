@@ -200,6 +200,14 @@ def test_raw_text_survives_and_an_empty_retry_empties_its_batch(spark, lake_root
     assert lake.read_quarantine("sales").count() == 0
 
 
+def test_only_rejected_rows_are_staged_with_their_raw_text(spark, lake):
+    load = SilverLoad(lake, SALES, bronze(spark, sale("1", 1, 1, "1,000.50"), sale(" 2 ", 2, 2, "bad")))
+    load.run()
+    staged = {r.order_id: (r.order_amount, r.raw_order_id, r.raw_order_amount) for r in load.staged.collect()}
+    assert staged == {"1": (1000.5, None, None), "2": (None, " 2 ", "bad")}
+    assert [r.raw_order_id for r in load.quarantine().collect()] == [" 2 "]
+
+
 def test_a_load_records_its_files_once_it_succeeded(spark, lake, monkeypatch):
     feed = {"sales": bronze(spark, sale("1", 1, 1), sale("2", 2, 2))}
     broken = SilverLoad(lake, SALES, feed["sales"])
