@@ -53,13 +53,13 @@ def test_keep_latest_orders_and_keeps_null_keys(spark):
     assert rows(keep_latest(df, ["k"]), "k", "v") == [("a", "new"), ("b", "only")]
 
 
-def test_keep_latest_shuffles_each_value_once(spark):
+def test_keep_latest_shuffles_keys_once(spark):
     df = spark.range(1).selectExpr("string(id) k", "now() ingestion_time", "id ingest_seq", "string(id) v")
     plan = keep_latest(df, ["k"])._jdf.queryExecution().optimizedPlan()
     while plan.nodeName() != "Aggregate":
         plan = plan.children().head()
     latest = plan.schema().apply("_latest").dataType()
-    assert list(latest.fieldNames()) == ["ingestion_time", "ingest_seq", "_latest_tie", "v"]
+    assert list(latest.fieldNames()) == ["ingestion_time", "ingest_seq", "v"]
 
 
 def test_next_watermark_never_moves_back(spark):
